@@ -23,10 +23,13 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, statement: str, data_dir: str, least_rows: int = 0
+) -> None:
     """Require the same columns, types and rows, in any order; doubles may differ by rounding."""
     with duck(data_dir) as connection:
         expected = _canonical(connection.sql(statement).to_arrow_table())
+    assert expected.num_rows >= least_rows, "the tables give this job nothing to do"
     actual = _canonical(result.toArrow())
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"

@@ -7,9 +7,10 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.operators.payloads import land_payloads, validate_payloads
 from trendlens.plans.catalog import JOBS
 from trendlens.reports import Report
 from trendlens.settings import Settings
@@ -69,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     track = command("track", _track, deployment)
     track.add_argument("--once", action="store_true", help="stop when the waiting files are done")
     track.add_argument("--max-files", type=int, help="most files to take in one batch")
+    track.add_argument("--console-rows", type=int, default=20, help="rows to print of each batch")
     command("backfill", _backfill, deployment).add_argument("table", help="folder for the result")
     report = command("report", _report, deployment)
     report.add_argument("kind", choices=("moving-average", "top"))
@@ -113,14 +115,17 @@ def _announce(report: Report) -> None:
 
 def _ingest(args: argparse.Namespace) -> None:
     """Validate request bodies and land them in the input folder."""
-    outcome = _tracker(args).ingest(_payloads(args))
-    landed, rejected = outcome.select(F.count_if("accepted"), F.count("reason")).first()
-    print(f"Landed {landed} payloads and rejected {rejected}")
+    counts = Observation()
+    validated = validate_payloads(_payloads(args)).observe(
+        counts, F.count("*").alias("received"), F.count("reason").alias("rejected")
+    )
+    land_payloads(validated, args.settings.input_dir)
+    print("Received {received} payloads and rejected {rejected}".format(**counts.get))
 
 
 def _track(args: argparse.Namespace) -> None:
     """Stream the input folder into the change table until stopped."""
-    job = _tracker(args).job(args.max_files)
+    job = _tracker(args).job(args.max_files, args.console_rows)
     if args.once:
         job.catch_up()
     else:

@@ -2,45 +2,55 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-WHITE_SPACE = " \t\r\n"
-
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "'"
 
-# Line separators that JSON allows unescaped inside a string.
-_UNICODE_LINE_BREAKS = (0x0085, 0x2028, 0x2029)
+# Valid JSON has the first two line breaks only between tokens, and the others only in strings.
+_LINE_BREAKS = {
+    "\r": " ",
+    "\n": " ",
+    "\N{NEXT LINE}": "\\u0085",
+    "\N{LINE SEPARATOR}": "\\u2028",
+    "\N{PARAGRAPH SEPARATOR}": "\\u2029",
+}
 
 
-def strip_white_space(text: Column) -> Column:
-    """Remove spaces, tabs and line breaks from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def starts_like(text: Column, *tokens: str) -> Column:
+    """Tell whether ``text`` begins with these patterns, each after any white space."""
+    return text.rlike(r"\A" + "".join(rf"[ \t\r\n]*+{token}" for token in tokens))
 
 
 def is_one_json_value(text: Column) -> Column:
     """Tell whether ``text`` is exactly one standard JSON value.
 
     Spark's parsers stop after the first value and ignore the rest. So the text is parsed as the
-    head of an array that ends with the text's own digest, which the text cannot contain: the
-    digest comes out second only if there was one value and nothing after it.
+    head of an array that ends with a token no sender can guess. The token comes out second only
+    if there was one value and nothing after it.
     """
-    digest = F.sha1(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    return F.get(F.from_json(wrapped, "array<string>", _STANDARD_JSON), 1).eqNullSafe(
-        F.coalesce(digest, F.lit(""))
-    )
+    token = secrets.token_hex(16)
+
+    def second_element(ending: str, element_type: str) -> Column:
+        wrapped = F.concat(F.lit("["), text, F.lit(f",{ending}]"))
+        return F.get(F.from_json(wrapped, f"array<{element_type}>", _STANDARD_JSON), 1)
+
+    # An object is only skimmed when it is read as a struct, which is faster than copying it out.
+    after_object = second_element(f'{{"end":"{token}"}}', "struct<end:string>")["end"]
+    after_other = second_element(f'"{token}"', "string")
+    return F.when(starts_like(text, r"\{"), after_object).otherwise(after_other).eqNullSafe(token)
 
 
 def on_one_line(json: Column) -> Column:
     """Rewrite valid JSON without line breaks, leaving every value as it is."""
-    line = F.regexp_replace(strip_white_space(json), r"[\r\n]+", " ")
-    for code_point in _UNICODE_LINE_BREAKS:
-        line = F.replace(line, F.lit(chr(code_point)), F.lit(f"\\u{code_point:04x}"))
-    return line
+    for line_break, stand_in in _LINE_BREAKS.items():
+        json = F.replace(json, F.lit(line_break), F.lit(stand_in))
+    return F.trim(json)
 
 
 def array_elements(json: Column, field: str) -> Column:

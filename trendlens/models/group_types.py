@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -60,12 +62,15 @@ def _nearest(centres: Sequence[Point]) -> Column:
 
 def _fit(points: DataFrame, types: int, attempts: int) -> list[Point]:
     vectors = points.select(array_to_vector(F.array(*_coordinates())).alias("features"), "weight")
-    models = [
-        KMeans(k=types, weightCol="weight", seed=seed, maxIter=100, tol=0.01).fit(vectors)
-        for seed in range(attempts)
-    ]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+
+    @inheritable_thread_target(points.sparkSession)
+    def attempt(seed: int) -> tuple[float, list[Point]]:
+        model = KMeans(k=types, weightCol="weight", seed=seed, maxIter=100, tol=0.01).fit(vectors)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    with ThreadPoolExecutor(attempts) as pool:
+        _, centres = min(pool.map(attempt, range(attempts)))
+    return centres
 
 
 def _use_every_type(points: DataFrame, centres: list[Point], types: int) -> list[Point]:

@@ -45,8 +45,8 @@ def window_changes(
     """
     seconds = windows.offset(offset)
     panes = measure_panes(with_values(rows, measure.key), windows.pane, measure)
-    pairs = with_values(paired_totals(panes, windows, [measure.key], seconds), "rows", "prev_rows")
-    return pairs.select(*change_columns(windows, measure, seconds, mean(), mean("prev_")))
+    pairs = paired_totals(panes, windows, [measure.key], seconds)
+    return as_changes(pairs, windows, measure, seconds)
 
 
 def roll_up_ages(observations: DataFrame) -> DataFrame:
@@ -88,6 +88,13 @@ def as_averages(totals: DataFrame, windows: Windows, measure: Measure) -> DataFr
     )
 
 
+def as_changes(pairs: DataFrame, windows: Windows, measure: Measure, offset: int) -> DataFrame:
+    """Present paired window totals as a change table."""
+    return with_values(pairs, "rows", "prev_rows").select(
+        *change_columns(windows, measure, offset, mean(), mean("prev_"))
+    )
+
+
 def change_columns(
     windows: Windows, measure: Measure, offset: int, current: Column, previous: Column
 ) -> list[Column]:

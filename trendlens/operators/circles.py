@@ -22,7 +22,7 @@ from trendlens.sources.scratch import materialize
 PLACEHOLDER_DEVICE = 0
 
 # The cohorts of one crowd are compared in tiles of about this many by this many.
-_TILE = 512
+TILE = 512
 
 
 def find_circles(messages: DataFrame, largest_group: int = 32) -> DataFrame:
@@ -63,7 +63,7 @@ def _rosters(messages: DataFrame) -> DataFrame:
 def _crowd_cohorts(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return each device's ``cohort``, and the meetings of cohorts, their own included."""
     crowd = F.md5(F.col("devices").cast("string")).alias("crowd")
-    tiles = F.ceil(F.size("devices") / _TILE).alias("tiles")
+    tiles = F.ceil(F.size("devices") / TILE).alias("tiles")
     present = crowds.select(crowd, tiles, "low", "high", "devices").select(
         "crowd", "tiles", "low", "high", F.explode("devices").alias("device_id")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions.json_text import strip_white_space
 from trendlens.functions.members import is_plausible_age
 
 
@@ -18,7 +17,7 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
 
 def clean_observations(observations: DataFrame) -> DataFrame:
     """Unify the case and padding of nationalities; drop placeholder ages and repeated sightings."""
-    nationality = F.upper(strip_white_space(F.col("nationality")))
+    nationality = F.upper(F.btrim("nationality", F.lit(" \t\r\n")))
     return (
         with_values(observations, "event_time")
         .where(is_plausible_age(F.col("age")))

@@ -11,7 +11,7 @@ from trendlens.functions.windows import HOUR_WINDOWS, MINUTE_WINDOWS, WEEK_WINDO
 from trendlens.operators.averages import change_columns
 from trendlens.operators.cleaning import with_values
 from trendlens.operators.ordered import with_nearby
-from trendlens.operators.totals import AGE, mean, paired_totals, pane_totals
+from trendlens.operators.totals import AGE, group_by_window, mean, paired_totals, pane_totals
 
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -161,9 +161,8 @@ def _device_totals(observations: DataFrame, windows: Windows) -> DataFrame:
     def seen_next(in_order: WindowSpec) -> dict[str, Column]:
         return {"next_pane": F.least(F.lead(pane).over(in_order), pane + windows.length)}
 
-    is_last = F.col("next_pane") >= F.col("start") + windows.length
     chunk = windows.length * _WINDOWS_PER_CHUNK
-    return (
+    spans = (
         with_nearby(panes, seen_next, keys, "pane", windows.length, chunk)
         .groupBy("nationality", pane, "next_pane")
         .agg(
@@ -172,12 +171,15 @@ def _device_totals(observations: DataFrame, windows: Windows) -> DataFrame:
             F.sum("count").alias("count"),
             F.sum("sum").alias("sum"),
         )
-        .withColumn("start", F.explode(windows.starts(pane)))
-        .groupBy("nationality", "start")
+    )
+    is_last = F.col("next_pane") >= F.col("start") + windows.length
+    return (
+        group_by_window(spans, windows, ["nationality"])
         .agg(
             F.sum(F.when(is_last, F.col("devices"))).alias("devices"),
             F.sum(F.when(is_last, F.col("last_age_sum"))).alias("last_age_sum"),
             F.sum("count").alias("count"),
             F.sum("sum").alias("sum"),
         )
+        .drop("block")
     )

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.sources import folders
+from trendlens.sources.scratch import materialize
 
 # The largest table, in bytes of Parquet, that is sent whole to every executor.
 BROADCAST_BYTES = 8 * 1024 * 1024
 
-# The most pieces that the rows of one key are split into.
-_SALTS = 1024
+# The busiest keys are split into pieces of about this many rows. No other key can hold more than
+# a ten-thousandth of the rows.
+ROWS_PER_PIECE = 100_000
+_BUSIEST_KEYS = 10_000
 
 
 def look_up(
@@ -22,14 +25,31 @@ def look_up(
 ) -> DataFrame:
     """Left-join a stored ``table`` that has at most one row for each key.
 
-    The table is broadcast if its files are small. Otherwise a key's rows are salted by the
-    ``spread_by`` columns, and its table row is copied only to the salts that occur. Either way no
-    task receives all the rows of a hot key.
+    The table is broadcast if its files are small. Otherwise the rows of hot keys are salted by
+    the ``spread_by`` columns, and the table's rows for those keys are copied to each salt. Either
+    way no task receives all the rows of a hot key.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+
+    rows = materialize(rows)
+    key = F.xxhash64(*keys)
+    hot = materialize(
+        rows.groupBy(key.alias("_key"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("_pieces"))
+        .where(F.col("_pieces") > 1)
+        .orderBy(F.desc("_pieces"))
+        .limit(_BUSIEST_KEYS)
+    )
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot), key == F.col("_key"), "left")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*spread_by), pieces).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
+    salted = with_pieces(rows).select(*rows.columns, one_salt)
+    copies = with_pieces(table).select(*table.columns, every_salt)
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 

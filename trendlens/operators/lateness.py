@@ -16,7 +16,7 @@ from trendlens.functions.times import floor_to, shift_time, utc_date
 from trendlens.functions.windows import DEFAULT_DELAY, MINUTE_WINDOWS, Windows
 from trendlens.operators.cleaning import with_values
 from trendlens.operators.ordered import with_earlier_max
-from trendlens.operators.totals import AGE, pane_totals
+from trendlens.operators.totals import AGE, group_by_window, pane_totals
 
 CANDIDATE_DELAYS = (0, 10, MINUTE, 5 * MINUTE, 30 * MINUTE, HOUR, DAY)
 
@@ -76,19 +76,22 @@ def watermark_bias(
     def live(total: str) -> Column:
         return F.sum(F.when(~lost, F.col(total)))
 
-    return (
+    panes = (
         _arrivals(observations, windows, ["nationality"])
         .groupBy("nationality", pane, lost_up_to.alias("lost_up_to"))
         .agg(*(F.sum(total).alias(total) for total in ("rows", "count", "sum")))
-        .withColumn("start", F.explode(windows.starts(pane)))
-        .groupBy("nationality", *windows.bounds(F.col("start")))
-        .agg(
-            F.sum("rows").alias("observations"),
-            F.sum(F.when(lost, F.col("rows"))).alias("lost"),
-            F.try_divide(F.sum("sum"), F.sum("count")).alias("full_avg_age"),
-            F.try_divide(live("sum"), live("count")).alias("live_avg_age"),
-        )
+    )
+    results = {
+        "observations": F.sum("rows"),
+        "lost": F.sum(F.when(lost, F.col("rows"))),
+        "full_avg_age": F.try_divide(F.sum("sum"), F.sum("count")),
+        "live_avg_age": F.try_divide(live("sum"), live("count")),
+    }
+    return (
+        group_by_window(panes, windows, ["nationality"])
+        .agg(*(result.alias(name) for name, result in results.items()))
         .where(F.col("lost") > 0)
+        .select("nationality", *windows.bounds(F.col("start")), *results)
     )
 
 

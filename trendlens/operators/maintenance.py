@@ -7,63 +7,74 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.times import floor_to, utc_date
 from trendlens.functions.windows import MINUTE_WINDOWS, Windows
-from trendlens.operators.averages import change_columns, window_changes
+from trendlens.operators.averages import as_changes
 from trendlens.operators.cleaning import distinct_changes, with_values
-from trendlens.operators.totals import AGE, mean, measure_panes, paired_totals
+from trendlens.operators.totals import AGE, measure_panes, paired_totals
 from trendlens.sources import schemas
-from trendlens.sources.tables import read_stored
-from trendlens.sources.versioned import VersionedTable, write_partitioned
+from trendlens.sources.tables import append_once, read_stored, write_partitioned
+from trendlens.sources.versioned import VersionedTable
 
 _ROW_KEY = ["nationality", "start_time"]
+_PANES = "nationality string, pane bigint, rows bigint, count bigint, sum bigint"
 
 
 class CorrectableChanges:
-    """A change table, split by day, whose ``action`` column records the effect of late rows."""
+    """A change table, split by day, that can be repaired when late observations turn up.
+
+    The pane totals behind it are stored too, so a repair never reads the earlier observations.
+    Its ``action`` column tells whether late rows ``inserted`` or ``updated`` a row, or left it
+    ``unchanged``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, windows: Windows = MINUTE_WINDOWS) -> None:
+        self.spark = spark
         self.windows = windows
+        self.panes_dir = f"{path}/panes"
         self.table = VersionedTable(
-            spark, path, f"{schemas.CHANGES}, action string", utc_date("start_time")
+            spark, f"{path}/changes", f"{schemas.CHANGES}, action string", utc_date("start_time")
         )
 
     def read(self) -> DataFrame:
         """Return the stored rows."""
         return self.table.read()
 
-    def store(self, observations: DataFrame) -> None:
-        """Fill the table from the observations known so far."""
-        changes = window_changes(observations, self.windows)
-        self.table.replace(changes.withColumn("action", F.lit("unchanged")))
+    def create(self, observations: DataFrame) -> None:
+        """Fill a new table from the observations known so far."""
+        self._panes(observations).write.parquet(f"{self.panes_dir}/batch=initial")
+        pairs = self._pairs(read_stored(self.spark, self.panes_dir, _PANES))
+        self.table.replace(self._changes(pairs).withColumn("action", F.lit("unchanged")))
 
-    def merge_late(self, earlier: DataFrame, late: DataFrame) -> None:
-        """Upsert the changes that ``late`` rows touch, given the ``earlier`` ones already counted.
+    def merge_late(self, late: DataFrame, label: str) -> None:
+        """Upsert the changes that a delivery of ``late`` observations touches.
 
-        Touched rows are recomputed, not adjusted, so repeating a merge changes nothing.
+        ``label`` names the delivery. Merging it again, say after a crash, changes nothing more.
         """
-        self.table.upsert(corrections(earlier, late, self.windows), _apply_corrections)
+        batch = f"late-{label}"
+        append_once(self._panes(late), self.panes_dir, batch)
+        panes = read_stored(self.spark, self.panes_dir, f"{_PANES}, batch string")
+        is_new = F.col("batch") == batch
+
+        # Panes that share a change with a new pane lie in its stretch of time or a neighbouring one.
+        reach = self.windows.length + self.windows.slide
+        stretch = floor_to(F.col("pane"), reach)
+        neighbours = F.explode(F.array(stretch - reach, stretch, stretch + reach))
+        affected = panes.where(is_new).select("nationality", neighbours.alias("stretch"))
+        nearby = (
+            panes.withColumns({"stretch": stretch, "new": is_new.cast("int")})
+            .join(affected, ["nationality", "stretch"], "left_semi")
+            .drop("stretch", "batch")
+        )
+        touched = self._pairs(nearby).where(F.col("new") + F.col("prev_new") > 0)
+        self.table.upsert(self._changes(touched), _apply_corrections, batch)
 
+    def _panes(self, observations: DataFrame) -> DataFrame:
+        return measure_panes(with_values(observations, "nationality"), self.windows.pane)
 
-def corrections(earlier: DataFrame, late: DataFrame, windows: Windows = MINUTE_WINDOWS) -> DataFrame:
-    """Recompute from all observations the changes with a late one in either window."""
-    earlier_panes, late_panes = (
-        measure_panes(with_values(rows, "nationality"), windows.pane).withColumn("late", F.lit(flag))
-        for flag, rows in enumerate((earlier, late))
-    )
-    # Panes that share a change with a late pane lie in its stretch of time or the next one over.
-    reach = windows.length + windows.slide
-    stretch = floor_to(F.col("pane"), reach)
-    affected = late_panes.select(
-        "nationality", F.explode(F.array(stretch - reach, stretch, stretch + reach)).alias("stretch")
-    )
-    nearby = (
-        earlier_panes.withColumn("stretch", stretch)
-        .join(affected, ["nationality", "stretch"], "left_semi")
-        .drop("stretch")
-    )
-    pairs = paired_totals(nearby.unionByName(late_panes), windows, ["nationality"], windows.slide)
-    return pairs.where(F.col("late") + F.col("prev_late") > 0).select(
-        *change_columns(windows, AGE, windows.slide, mean(), mean("prev_"))
-    )
+    def _pairs(self, panes: DataFrame) -> DataFrame:
+        return paired_totals(panes, self.windows, ["nationality"], self.windows.slide)
+
+    def _changes(self, pairs: DataFrame) -> DataFrame:
+        return as_changes(pairs, self.windows, AGE, self.windows.slide)
 
 
 def _apply_corrections(stored: DataFrame, corrected: DataFrame) -> DataFrame:

@@ -50,10 +50,12 @@ def consecutive_runs(
 ) -> DataFrame:
     """Aggregate each longest run of a key's rows that lie exactly ``step`` seconds apart.
 
-    Times must be unique for each key.
+    Times must be unique for each key. Rows off the common grid of steps form runs of their own.
     """
-    numbered = with_row_number(rows, "_number", keys, time)
-    run = F.unix_micros(time) - F.col("_number") * step * 1_000_000
+    micros, stride = F.unix_micros(time), step * 1_000_000
+    phased = rows.withColumn("_phase", F.pmod(micros, F.lit(stride)))
+    numbered = with_row_number(phased, "_number", [*keys, "_phase"], time)
+    run = micros - F.col("_number") * stride
     return numbered.groupBy(*keys, run.alias("_run")).agg(*aggregates).drop("_run")
 
 

@@ -18,12 +18,12 @@ def validate_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
     Otherwise it is ``missing``, ``malformed``, ``not_object`` or ``empty_object``. Fields are
     not checked here, so that a sender's new or misspelt field never costs a message.
     """
-    text = json_text.strip_white_space(F.col(body))
+    text = F.col(body)
     reason = (
-        F.when(text.isNull() | (text == ""), "missing")
+        F.when(text.isNull() | json_text.starts_like(text, r"\z"), "missing")
         .when(~json_text.is_one_json_value(text), "malformed")
-        .when(~text.startswith("{"), "not_object")
-        .when(text.rlike(r"\A\{\s*\}"), "empty_object")
+        .when(~json_text.starts_like(text, r"\{"), "not_object")
+        .when(json_text.starts_like(text, r"\{", r"\}"), "empty_object")
     )
     return payloads.withColumn("reason", reason)
 

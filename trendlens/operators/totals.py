@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trendlens.functions.times import bucket_seconds
+from trendlens.functions.times import bucket_seconds, floor_to
 from trendlens.functions.windows import Windows
 
+# Short enough to spread a key over many tasks, yet only 1% of the panes go to two blocks.
+_WINDOW_LENGTHS_PER_BLOCK = 100
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -81,15 +84,44 @@ def presum(rows: DataFrame, pane: int, measure: Measure = AGE) -> DataFrame:
     )
 
 
-def window_totals(panes: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
-    """Add up pane totals for each key and non-empty window, known by its ``start`` second."""
+def group_by_window(
+    panes: DataFrame, windows: Windows, keys: Sequence[str], offset: int = 0
+) -> GroupedData:
+    """Group pane rows by ``keys`` and the ``start`` second of each window that holds them.
+
+    Given an ``offset``, a pane also joins the windows that many seconds after its own. Panes are
+    shuffled to blocks of consecutive windows and copied to single windows only there, so the
+    copies never cross the network. The grouping therefore includes a ``block`` column.
+    """
+    pane, block = F.col("pane"), F.col("block")
+    size = windows.length // windows.slide * windows.slide * _WINDOW_LENGTHS_PER_BLOCK
+    shifts = [(0, offset)] if offset <= windows.length else [(0, 0), (offset, offset)]
+    runs = [
+        F.struct(
+            windows.first_start(pane + early).alias("first"),
+            windows.last_start(pane + late).alias("last"),
+        )
+        for early, late in shifts
+    ]
+    blocks = F.sequence(floor_to(F.col("first"), size), "last", F.lit(size))
+    starts = F.sequence(
+        F.greatest("first", block), F.least("last", block + (size - 1)), F.lit(windows.slide)
+    )
     return (
-        panes.withColumn("start", F.explode(windows.starts(F.col("pane"))))
-        .groupBy(*keys, "start")
-        .agg(*(F.sum(name).alias(name) for name in _total_names(panes, keys)))
+        panes.select("*", F.inline(F.array(*runs)))
+        .withColumn("block", F.explode(blocks))
+        .repartition(*keys, block)
+        .withColumn("start", F.explode(starts))
+        .groupBy(*keys, block, "start")
     )
 
 
+def window_totals(panes: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    """Add up pane totals for each key and non-empty window, known by its ``start`` second."""
+    sums = [F.sum(name).alias(name) for name in _total_names(panes, keys)]
+    return group_by_window(panes, windows, keys).agg(*sums).drop("block")
+
+
 def paired_totals(
     panes: DataFrame, windows: Windows, keys: Sequence[str], offset: int
 ) -> DataFrame:
@@ -99,17 +131,13 @@ def paired_totals(
     sides come from one aggregation, so there is no self-join.
     """
     pane, start = F.col("pane"), F.col("start")
-    if offset <= windows.length:
-        starts = windows.starts(pane, reach=offset)
-    else:
-        starts = F.concat(windows.starts(pane), windows.starts(pane + offset))
-    sides = {"": start <= pane, "prev_": pane < start - offset + windows.length}
+    sides = {"": start <= pane, "prev_": pane < start + (windows.length - offset)}
     sums = [
         F.sum(F.when(inside, F.col(name))).alias(prefix + name)
         for prefix, inside in sides.items()
         for name in _total_names(panes, keys)
     ]
-    return panes.withColumn("start", F.explode(starts)).groupBy(*keys, "start").agg(*sums)
+    return group_by_window(panes, windows, keys, offset).agg(*sums).drop("block")
 
 
 def _total_names(panes: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -101,7 +101,7 @@ def leaderboard_standings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _runs_sql(rows: str, keys: str) -> str:
-    order = f"(PARTITION BY {keys} ORDER BY start_time)"
+    order = f"(PARTITION BY {keys}, microsecond(start_time) % 10000000 ORDER BY start_time)"
     return f"""(
     SELECT *, count(*) FILTER (is_first) OVER {order} AS run
     FROM (SELECT *, lag(start_time) OVER {order} IS DISTINCT FROM start_time - INTERVAL 10 SECOND
@@ -182,10 +182,9 @@ COMPACT_CHANGE_TABLE_SQL = f"""
 def merge_late_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the changes of the punctual observations, then repair them with the late ones."""
     observations = read_table(spark, sf_dir, "observations")
-    on_time, late = observations.where(~is_late()), observations.where(is_late())
     table = maintenance.CorrectableChanges(spark, work_folder(spark, "changes"))
-    table.store(on_time)
-    table.merge_late(on_time, late)
+    table.create(observations.where(~is_late()))
+    table.merge_late(observations.where(is_late()), "stragglers")
     return table.read()
 
 

@@ -14,6 +14,8 @@ from trendlens.operators.cleaning import distinct_changes
 from trendlens.operators.ordered import sort_evenly, with_line_number
 from trendlens.operators.ranking import BOARD_SIZE, WINDOW_BOUNDS, top_movers
 from trendlens.sources.exports import export_report
+from trendlens.sources.scratch import materialize
+from trendlens.sources.tables import file_position
 
 logger = logging.getLogger(__name__)
 
@@ -29,16 +31,15 @@ class Report:
 def write_moving_average_report(changes: DataFrame, results_dir: str) -> Report:
     """Export every stored row in time order; with no rows, log a notice and write nothing.
 
-    The returned rows also carry ``line_no``, their position in the report.
+    ``changes`` must be read straight from Parquet files. The returned rows also carry
+    ``line_no``, their position in the report.
     """
-    ordered = sort_evenly(
-        changes, ["prev_start_time", "start_time", "nationality"], F.monotonically_increasing_id()
-    )
-    rows = with_line_number(ordered, "line_no")
-    if ordered.isEmpty():
+    if changes.isEmpty():
         logger.warning("No stored changes were found, so no moving average report was written")
-        return Report(rows, None)
-    return Report(rows, export_report(ordered, results_dir, "moving_avg"))
+        return Report(changes.select(F.lit(None).cast("bigint").alias("line_no"), "*"), None)
+    order = ["prev_start_time", "start_time", "nationality"]
+    rows = sort_evenly(changes, order, file_position())
+    return Report(with_line_number(rows, "line_no"), export_report(rows, results_dir, "moving_avg"))
 
 
 def write_top_nationalities_report(
@@ -49,5 +50,5 @@ def write_top_nationalities_report(
 ) -> Report:
     """Export the nationalities with the highest change in each ``bucket`` of start times."""
     boards = top_movers(distinct_changes(changes), size, bucket=bucket)
-    rows = boards.select(*WINDOW_BOUNDS, "nationality", "rank")
+    rows = materialize(boards.select(*WINDOW_BOUNDS, "nationality", "rank"))
     return Report(rows, export_report(rows, results_dir, "top_nationalities"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,4 +32,6 @@ def export_report(rows: DataFrame, results_dir: str, name: str) -> str:
 
 def read_report(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Load an exported report."""
-    return spark.read.schema(schema).options(multiLine=True, **_CSV_OPTIONS).csv(path)
+    # Unless null is given some other spelling, the reader takes a quoted empty string for it too.
+    options = {**_CSV_OPTIONS, "multiLine": True, "nullValue": uuid.uuid4().hex}
+    return spark.read.schema(schema).options(**options).csv(path)

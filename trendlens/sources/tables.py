@@ -1,8 +1,10 @@
-"""Parquet tables, read in batch or as streams under a declared schema."""
+"""Reading Parquet tables under a declared schema, in batch or as streams, and adding to them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,3 +53,26 @@ def read_file_tree(spark: SparkSession, path: str, schema: Schema = schemas.CHAN
         path = f"{path}/{{[^_.]*,_spark_metadata}}"
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     return reader.parquet(path)
+
+
+def file_position() -> Column:
+    """Hash a scanned row's place in its file, which stays the same when a task is retried."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
+def write_partitioned(rows: DataFrame, path: str, column: str, mode: str = "error") -> None:
+    """Write Parquet split by ``column``: one file for a small value, many tasks for a large one."""
+    rows.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)
+
+
+def append_once(rows: DataFrame, path: str, label: str, file_format: str = "parquet") -> None:
+    """Add ``rows`` to a table as the folder ``batch=<label>``, unless it is already there."""
+    if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+        raise ValueError(f"A label takes letters, digits, '.', '_' and '-', unlike {label!r}")
+    spark, name = rows.sparkSession, f"batch={label}"
+    if folders.exists(spark, f"{path}/{name}"):
+        # A stream's replayed batch must still be computed, or its state would not be saved.
+        rows.write.format("noop").mode("append").save()
+        return
+    with folders.publishing(spark, path, name) as draft:
+        rows.write.format(file_format).save(draft)

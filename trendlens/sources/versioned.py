@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from trendlens.sources import folders
-from trendlens.sources.tables import Schema, empty_table
+from trendlens.sources.tables import Schema, empty_table, write_partitioned
 
 _PART = "part"
 _MANIFEST = "_manifest.json"
@@ -103,8 +103,3 @@ class VersionedTable:
                 for value in folders.partition_folders(self.spark, draft, _PART):
                     version.parts[value] = f"{name}/{_PART}={value}"
             folders.write_text(self.spark, f"{draft}/{_MANIFEST}", json.dumps(asdict(version)))
-
-
-def write_partitioned(rows: DataFrame, path: str, column: str, mode: str = "error") -> None:
-    """Write Parquet split by ``column``: one file for a small value, many tasks for a large one."""
-    rows.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)

@@ -12,9 +12,8 @@ from trendlens.functions.json_text import on_one_line
 from trendlens.functions.times import shift_time, utc_date
 from trendlens.operators.payloads import accepted, hourly_intake, validate_payloads
 from trendlens.sources import folders
-from trendlens.sources.tables import read_stored
-from trendlens.sources.versioned import write_partitioned
-from trendlens.streaming.sinks import StreamJob, append_once, to_function
+from trendlens.sources.tables import append_once, read_stored, write_partitioned
+from trendlens.streaming.sinks import StreamJob, to_function
 
 _INTAKE = "hour_start timestamp, received bigint, landed bigint, rejected bigint"
 

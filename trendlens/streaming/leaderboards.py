@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlens.functions.times import utc_week
 from trendlens.operators.cleaning import distinct_changes
 from trendlens.operators.ranking import BOARD_SIZE, leaderboard
+from trendlens.sources.tables import append_once
 from trendlens.sources.versioned import VersionedTable
-from trendlens.streaming.sinks import StreamJob, append_once, to_function
+from trendlens.streaming.sinks import StreamJob, to_function
 
 LEADERBOARD = (
     "prev_start_time timestamp, prev_end_time timestamp, start_time timestamp, "

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlens.functions.durations import Duration, interval_text
-from trendlens.sources import folders
+from trendlens.sources.scratch import is_local
 from trendlens.streaming.progress import count_output
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -39,7 +41,11 @@ class StreamJob:
         return query
 
     def _launch(self, **trigger) -> StreamingQuery:
-        with _session_options(self.spark, self.options):
+        options = dict(self.options)
+        if is_local(self.spark) and self.spark.conf.get(_PARTITIONS, None) is None:
+            # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+            options[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+        with _session_options(self.spark, options):
             return self.writer.trigger(**trigger).start()
 
 
@@ -81,17 +87,6 @@ def to_function(
     return StreamJob(rows.sparkSession, _writer(rows, checkpoint).foreachBatch(labelled))
 
 
-def append_once(rows: DataFrame, path: str, label: str, file_format: str = "parquet") -> None:
-    """Add ``rows`` to a table as the folder ``batch=<label>``, unless it is already there."""
-    spark, name = rows.sparkSession, f"batch={label}"
-    if folders.exists(spark, f"{path}/{name}"):
-        # A replayed batch must still be computed, or the stream would not save its state.
-        rows.write.format("noop").mode("append").save()
-        return
-    with folders.publishing(spark, path, name) as draft:
-        rows.write.format(file_format).save(draft)
-
-
 def _writer(rows: DataFrame, checkpoint: str) -> DataStreamWriter:
     return rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
 

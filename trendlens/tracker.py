@@ -11,7 +11,7 @@ from trendlens.operators.ranking import BOARD_SIZE
 from trendlens.operators.totals import AGE, Measure
 from trendlens.reports import Report, write_moving_average_report, write_top_nationalities_report
 from trendlens.settings import Settings
-from trendlens.sources import schemas
+from trendlens.sources import folders, schemas
 from trendlens.sources.message_files import read_messages, stream_messages
 from trendlens.sources.tables import read_stored
 from trendlens.sources.versioned import VersionedTable
@@ -30,15 +30,17 @@ class Tracker:
         """Land the valid ``body`` values in the input folder, and return each payload's outcome."""
         return land_payloads(validate_payloads(payloads), self.settings.input_dir)
 
-    def job(self, max_files: int | None = None) -> StreamJob:
-        """Return the stream from the input folder to the change table or the console."""
+    def job(self, max_files: int | None = None, console_rows: int = 20) -> StreamJob:
+        """Return the stream from the input folder to the change table or the console.
+
+        A batch takes at most ``max_files`` files, and the console shows its first ``console_rows``.
+        """
         settings = self.settings
         rows, measure = self._measured(stream_messages(self.spark, settings.input_dir, max_files))
         changes = closed_changes(rows, settings.windows, settings.delay, measure, settings.offset)
         if settings.output_format == "console":
-            # Its own checkpoint, so that a look at the console costs the table no messages.
-            return to_console(changes, f"{settings.checkpoint_dir}/console")
-        return to_parquet(changes, settings.output_dir, f"{settings.checkpoint_dir}/parquet")
+            return to_console(changes, self._checkpoint(), console_rows)
+        return to_parquet(changes, settings.output_dir, self._checkpoint())
 
     def changes(self) -> DataFrame:
         """Read the changes that the stream has committed."""
@@ -71,6 +73,24 @@ class Tracker:
         self.job().catch_up()
         return self.moving_average_report(), self.top_nationalities_report()
 
+    def _checkpoint(self) -> str:
+        """Return the stream's checkpoint, refusing one whose open windows mean something else.
+
+        Each output format has its own, so a look at the console costs the table no messages.
+        """
+        settings, windows = self.settings, self.settings.windows
+        checkpoint = f"{settings.checkpoint_dir}/{settings.output_format}"
+        note = f"{checkpoint}.settings"
+        wanted = (
+            f"window {windows.length} s, slide {windows.slide} s, "
+            f"offset {windows.offset(settings.offset)} s, whole groups {settings.whole_groups}"
+        )
+        if not folders.exists(self.spark, note):
+            folders.write_text(self.spark, note, wanted)
+        elif (found := folders.read_text(self.spark, note)) != wanted:
+            raise ValueError(f"{checkpoint} was made with {found}; use new folders for {wanted}")
+        return checkpoint
+
     def _measured(self, messages: DataFrame) -> tuple[DataFrame, Measure]:
         if self.settings.whole_groups:
             return group_memberships(messages), GROUP_AGE
