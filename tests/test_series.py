@@ -54,6 +54,11 @@ def test_a_streak_runs_through_midnight_but_a_stay_ends_with_the_month(spark):
     assert rows(standings, "stay_start", "longest_stay") == [(31 * DAY - 20, 2), (31 * DAY, 3)]
 
 
+def test_a_row_off_the_grid_neither_fills_a_gap_nor_breaks_a_streak(spark):
+    stored = changes(spark, [("A", start, 1.0) for start in (0, 4, 20, 27, 30)])
+    assert rows(streaks(stored), "first_start", "last_start", "windows") == [(20, 30, 2)]
+
+
 def test_a_history_reaches_back_across_chunks_and_days(spark):
     rng = random.Random(2)
     values = [rng.choice([0.1, 0.1, 0.1, rng.gauss(0, 9)]) for _ in range(1300)]

@@ -103,7 +103,7 @@ def leaderboard_standings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _runs_sql(rows: str, keys: str) -> str:
     order = f"(PARTITION BY {keys}, microsecond(start_time) % 10000000 ORDER BY start_time)"
     return f"""(
-    SELECT *, count(*) FILTER (is_first) OVER {order} AS run
+    SELECT *, max(start_time) FILTER (is_first) OVER {order} AS run
     FROM (SELECT *, lag(start_time) OVER {order} IS DISTINCT FROM start_time - INTERVAL 10 SECOND
                     AS is_first
           FROM {rows}))"""
