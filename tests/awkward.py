@@ -114,7 +114,7 @@ def _payloads(rng: random.Random) -> list[tuple]:
             ]
         )
         body = json.dumps(dict(fields) | extra, indent=rng.choice([None, 1]), ensure_ascii=False)
-        records.append((received, body))
+        records.append((received, rng.choice(["", "", " \r\n\t"]) + body + rng.choice(["", "\n"])))
     return [(n, at(received), body) for n, (received, body) in enumerate(records + records[-20:])]
 
 
@@ -141,7 +141,8 @@ def _events(rng: random.Random) -> list[tuple]:
     values = [None, math.nan, math.inf, 1e308, 0.0, 0.005, -0.005, 0.015, 1.005, 2.675, 19.99]
     times = [None, at(EPOCH - 1).replace(tzinfo=None)]
     times += [at(_time(rng)).replace(tzinfo=None) for _ in range(60)]
-    return [(rng.choice(times), rng.choice([None, *range(9)]), rng.choice(values)) for _ in range(400)]
+    users = [None, *range(9)]
+    return [(rng.choice(times), rng.choice(users), rng.choice(values)) for _ in range(400)]
 
 
 def write_tables(folder: Path, seed: int = 7) -> None:

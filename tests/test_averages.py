@@ -80,9 +80,11 @@ def test_whole_groups_count_once_for_each_of_their_nationalities(five):
 
 
 def test_unmixed_groups_give_the_plain_average(spark):
-    unmixed = messages(spark, [(1, [(1, "A", 20), (2, "A", None), (3, "A", 31)]), (9, [(4, "A", 5)])])
+    trio = [(1, "A", 20), (2, "A", None), (3, "A", 31)]
+    unmixed = messages(spark, [(1, trio), (9, [(4, "A", 5)])])
     whole = moving_average(group_memberships(unmixed), SHORT, GROUP_AGE)
-    assert by_window(whole, "avg_age") == by_window(moving_average(flatten(unmixed), SHORT), "avg_age")
+    plain = moving_average(flatten(unmixed), SHORT)
+    assert by_window(whole, "avg_age") == by_window(plain, "avg_age")
 
 
 def test_undefined_changes_are_kept_and_ranked_last(spark):
@@ -110,7 +112,8 @@ def test_a_coarser_bucket_ranks_rows_of_several_windows_together(spark):
 )
 def test_any_window_shape_matches_brute_force_around_the_epoch(spark, length, slide, offset):
     rng = random.Random(length * offset)
-    seen = [(rng.randrange(-3000, 3000) / 2, rng.choice("AB"), rng.randrange(90)) for _ in range(1500)]
+    times = [rng.randrange(-3000, 3000) / 2 for _ in range(1500)]
+    seen = [(time, rng.choice("AB"), rng.randrange(90)) for time in times]
     ages = defaultdict(list)
     for time, key, age in seen:
         for start in range(int(time) - length - 1, int(time) + 2):

@@ -50,9 +50,13 @@ def test_circles_of_the_sample_match_brute_force(spark, sample_dir):
     assert rows(companion_circles(spark, sample_dir)) == expected
 
 
-@pytest.mark.parametrize("largest_group", [1, 4, 1000])
-def test_circles_do_not_depend_on_what_counts_as_a_crowd(spark, monkeypatch, largest_group):
+@pytest.mark.parametrize("largest_group, broadcast", [(1, True), (3, False), (5, True), (99, True)])
+def test_circles_do_not_depend_on_what_counts_as_a_crowd(
+    spark, monkeypatch, largest_group, broadcast
+):
     monkeypatch.setattr(circles, "TILE", 3)
+    if not broadcast:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rng = random.Random(5)
     sent = [("t", None), ("t", []), ("t", [None, (1, "A", 1)])]
     for _ in range(170):
@@ -60,7 +64,8 @@ def test_circles_do_not_depend_on_what_counts_as_a_crowd(spark, monkeypatch, lar
         pool = [None, 0, *range(near, near + 14)]
         devices = rng.choices(pool, k=rng.choice([1, 2, 2, 3, 4, 6, 12]))
         sent.append(sighting(rng.choice(["t1", "t2", "t3", "", None]), devices))
-    table = messages(spark, sent + sent[:30])
+    seen_again = [("t4", members) for _, members in sent[30:40]]
+    table = messages(spark, sent + sent[:30] + seen_again)
     expected = brute_force_circles(table)
     assert len({circle for _, circle, *_ in expected}) > 5
     assert rows(circles.find_circles(table, largest_group)) == expected
@@ -78,6 +83,16 @@ def test_a_huge_crowd_seen_twice_is_counted_without_listing_its_pairs(spark):
     ]
 
 
+def test_a_huge_crowd_seen_once_only_confirms_meetings_found_elsewhere(spark):
+    side = 150
+    grid = [range(1 + row * side, 1 + (row + 1) * side) for row in range(side)]
+    trios = [line[n : n + 3] for line in (*grid, *zip(*grid)) for n in range(0, side, 3)]
+    sent = [sighting("t1", range(1, side**2 + 1)), *(sighting("t2", trio) for trio in trios)]
+    # Every device is a cohort of its own, so comparing those of the huge crowd would never end.
+    result = circles.find_circles(messages(spark, sent), largest_group=2)
+    assert rows(result.groupBy("circle_size", "companions").count()) == [(9, 4, side**2)]
+
+
 def test_components_follow_a_long_chain(spark):
     chain = random.Random(6).sample(range(-500, 500), 600)
     edges = [*zip(chain, chain[1:]), (900, 901), (901, 900), (950, 950)]

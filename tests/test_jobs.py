@@ -27,7 +27,8 @@ def test_job_matches_its_sql_on_the_sample(spark, sample_dir, name, capsys):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name].run(spark, awkward_dir), JOBS[name].sql, awkward_dir, least_rows=1)
+    result = JOBS[name].run(spark, awkward_dir)
+    assert_matches_sql(result, JOBS[name].sql, awkward_dir, least_rows=1)
 
 
 def test_every_job_copes_with_empty_tables(spark, tmp_path):

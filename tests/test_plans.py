@@ -7,6 +7,7 @@ import re
 import pytest
 
 from trendlens import moving_average, top_movers, window_changes
+from trendlens.operators import devices, series, shares
 from trendlens.sources.tables import read_table
 
 
@@ -44,3 +45,19 @@ def test_a_filter_on_the_key_reaches_the_scan(spark, sample_dir, plan_of):
 def test_boards_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of, bucket):
     plan = plan_of(top_movers(read_table(spark, sample_dir, "stored_changes"), bucket=bucket))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        series.gaps,
+        series.smooth,
+        shares.share_changes,
+        shares.attribute_daily_change,
+        devices.frequent,
+    ],
+)
+def test_an_operator_that_uses_its_totals_twice_scans_once(spark, sample_dir, plan_of, operator):
+    result = operator(read_table(spark, sample_dir, "observations"))
+    result.toArrow()
+    assert "ReusedExchange" in plan_of(result)

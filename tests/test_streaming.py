@@ -53,7 +53,8 @@ def play_through_a_crash(feed, job):
 
 
 def test_a_crash_neither_loses_nor_repeats_a_landed_line(spark, tmp_path, crash_after_publishing):
-    feed = replay.Replay(replay.by_time_slices(payloads(spark, ['{"a":1}', "{", '{"a":1}', '{"b":2}']), 2))
+    received = payloads(spark, ['{"a":1}', "{", '{"a":1}', '{"b":2}'])
+    feed = replay.Replay(replay.by_time_slices(received, 2))
     inbox, intake = tmp_path / "input", str(tmp_path / "intake")
     crash_after_publishing(1)
     play_through_a_crash(
@@ -152,7 +153,8 @@ def test_a_later_row_pushes_an_earlier_one_off_a_stored_board(spark, tmp_path):
 def test_a_replayed_batch_is_not_counted_twice_and_old_rows_do_not_overwrite(
     spark, tmp_path, crash_after_publishing
 ):
-    seen = [(50, 1, "A", 30, 50), (50, 1, "B", None, 50), (10, 1, "Z", 99, 900), (5, 0, None, 7, 900)]
+    seen = [(50, 1, "A", 30, 50), (50, 1, "B", None, 50)]
+    seen += [(10, 1, "Z", 99, 900), (5, 0, None, 7, 900)]
     feed = replay.Replay(replay.by_time_slices(observations(spark, seen), 2))
     table = devices.device_table(spark, str(tmp_path / "devices"))
     crash_after_publishing(1)
@@ -171,7 +173,8 @@ def test_a_pause_of_exactly_the_gap_continues_a_visit_across_batches(spark, tmp_
     random.Random(3).shuffle(seen)
     feed = replay.Replay(replay.by_cutoff(observations(spark, seen), F.lit(at(1000))))
     path, before = str(tmp_path / "visits"), spark.conf.getAll
-    feed.play_with_restarts(devices.append_visits(feed.stream(), path, str(tmp_path / "checkpoint")))
+    job = devices.append_visits(feed.stream(), path, str(tmp_path / "checkpoint"))
+    feed.play_with_restarts(job)
     assert rows(read_stored(spark, path, devices.VISITS)) == [
         (1, 0, 1200, 4),
         (1, 1800.001, 1800.001, 1),

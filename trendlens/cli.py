@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job)
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir", help="folder of the input tables")
-    job.add_argument("--save", help="new folder for the result as Parquet; else some rows are shown")
+    job.add_argument("--save", help="new folder to store the result in, instead of showing it")
     return parser
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING_MARK = "'"
 
 # Valid JSON has the first two line breaks only between tokens, and the others only in strings.
@@ -53,6 +53,13 @@ def on_one_line(json: Column) -> Column:
     return F.trim(json)
 
 
+def outline(json: Column) -> Column:
+    """Rewrite valid JSON with ``0`` for every number and ``"0"`` for every string value."""
+    keys_and_syntax = rf'(?:[^"0-9-]++|"{_STRING_CONTENT}"\s*+:)*+'
+    value = rf'[0-9-][0-9.eE+-]*+|("){_STRING_CONTENT}"'
+    return F.regexp_replace(json, rf"\G({keys_and_syntax})(?:{value})", r"$1$2\0$2")
+
+
 def array_elements(json: Column, field: str) -> Column:
     """List as text the elements of an object's array ``field``; null if it is not an array."""
     return F.from_json(json, StructType([StructField(field, ArrayType(StringType()))]))[field]
@@ -65,7 +72,7 @@ def mark_strings(json: Column) -> Column:
     marking, the first character of any value read as text gives its type. Unlike the variant
     type, this also copes with objects that repeat a key.
     """
-    return F.regexp_replace(json, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    return F.regexp_replace(json, f'"({_STRING_CONTENT})"', f'"{_STRING_MARK}$1"')
 
 
 def marked_elements(marked: Column, field: str) -> Column:

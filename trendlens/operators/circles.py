@@ -1,14 +1,19 @@
 """Circles of devices that keep being seen together.
 
 Two devices are linked if the messages that list both have two different time texts. Listing the
-pairs of a crowd would cost the square of its size, so crowds are handled in bulk: devices that
-were in exactly the same crowds form a *cohort*, and whatever links one of them to a device
-through crowds links them all. Only small groups are split into pairs. The result is exact, and
-the same wherever the line between a group and a crowd is drawn.
+pairs of a crowd would cost the square of its size, so only small groups are split into pairs.
+Crowds are handled with two shortcuts, neither of which changes the result:
+
+* Devices that were in exactly the same crowds form a *cohort*. Whatever crowds link one of them
+  to, they link all of them to, so cohorts are compared instead of devices.
+* One meeting makes no link. So a cohort's largest crowd is never searched for partners; it is
+  only checked for those that were found elsewhere.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +26,29 @@ from trendlens.sources.scratch import materialize
 # What a tag reports when it has lost its id.
 PLACEHOLDER_DEVICE = 0
 
-# The cohorts of one crowd are compared in tiles of about this many by this many.
+# The cohorts of one crowd are compared in tiles of at most about this many by this many.
 TILE = 512
 
 
+@dataclass(frozen=True)
+class _Crowds:
+    """Each device's ``cohort``, and the crowds that each cohort attended."""
+
+    cohorts: DataFrame
+    attendance: DataFrame
+
+
 def find_circles(messages: DataFrame, largest_group: int = 32) -> DataFrame:
-    """Give each linked device its ``circle_id``, ``circle_size`` and number of ``companions``."""
+    """Give each linked device its ``circle_id``, ``circle_size`` and number of ``companions``.
+
+    A message with more than ``largest_group`` devices is a crowd. That affects only the cost.
+    """
     rosters = materialize(_rosters(messages))
     is_crowd = F.size("devices") > largest_group
-    cohorts, meetings = _crowd_cohorts(rosters.where(is_crowd))
-    group_links = _group_links(rosters.where(~is_crowd), cohorts, meetings)
-    links = materialize(group_links.unionByName(_crowd_links(cohorts, meetings)))
+    crowds = _crowds(rosters.where(is_crowd))
+    meetings = materialize(_cohort_meetings(crowds))
+    group_links = _group_links(rosters.where(~is_crowd), crowds, meetings)
+    links = materialize(group_links.union(_crowd_links(crowds, meetings)))
 
     circles = connected_components(links, "device_id", "other").toDF("device_id", "circle_id")
     sizes = materialize(circles.groupBy("circle_id").agg(F.count("*").alias("circle_size")))
@@ -43,11 +60,15 @@ def find_circles(messages: DataFrame, largest_group: int = 32) -> DataFrame:
     )
 
 
-def _time_range(low: Column | str = "low", high: Column | str = "high") -> list[Column]:
+def _time_range(low: str = "low", high: str = "high") -> list[Column]:
     """Aggregate hashed time texts to their range, which is wide exactly if two of them differ."""
     return [F.min(low).alias("low"), F.max(high).alias("high")]
 
 
+def _twice() -> Column:
+    return F.col("low") < F.col("high")
+
+
 def _rosters(messages: DataFrame) -> DataFrame:
     """Reduce the messages to their distinct sorted sets of ``devices``."""
     devices = F.array_remove(F.array_distinct(member_values("device_id")), PLACEHOLDER_DEVICE)
@@ -60,52 +81,74 @@ def _rosters(messages: DataFrame) -> DataFrame:
     )
 
 
-def _crowd_cohorts(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return each device's ``cohort``, and the meetings of cohorts, their own included."""
-    crowd = F.md5(F.col("devices").cast("string")).alias("crowd")
-    tiles = F.ceil(F.size("devices") / TILE).alias("tiles")
-    present = crowds.select(crowd, tiles, "low", "high", "devices").select(
-        "crowd", "tiles", "low", "high", F.explode("devices").alias("device_id")
+def _crowds(rosters: DataFrame) -> _Crowds:
+    crowd = F.struct(
+        F.size("devices").alias("size"), F.md5(F.col("devices").cast("string")).alias("id")
     )
-    # A 128-bit digest of a device's crowds, which may be too many to collect.
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "crowd")).alias(half) for half in "ab"))
-    cohorts = materialize(present.groupBy("device_id").agg(digest.alias("cohort")))
+    present = rosters.withColumn("crowd", crowd).select(
+        "crowd", "low", "high", F.explode("devices").alias("device_id")
+    )
+    # A device's crowds may be too many to collect, so a 128-bit digest stands for them.
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "crowd.id")).alias(half) for half in "ab"]
+    cohort = F.struct(F.max("crowd").alias("largest"), *digest)
+    cohorts = materialize(present.groupBy("device_id").agg(cohort.alias("cohort")))
     attendance = (
         look_up(present, cohorts, ["device_id"], spread_by=["crowd"])
-        .groupBy("crowd", "tiles", "low", "high", "cohort")
-        .agg(F.min("device_id").alias("leader"), F.count("*").alias("size"))
+        .groupBy("crowd", "low", "high", "cohort")
+        .agg(F.min("device_id").alias("leader"), F.count("*").alias("members"))
     )
+    return _Crowds(cohorts, materialize(attendance))
+
 
-    own_tile = F.pmod(F.xxhash64("cohort"), "tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    rows = attendance.select("*", own_tile.alias("row"), every_tile.alias("column"))
-    columns = attendance.select(
+def _cohort_meetings(crowds: _Crowds) -> DataFrame:
+    """Pair the cohorts that may be linked, each with itself too, with the times they met."""
+    searched = crowds.attendance.where((F.col("crowd") != F.col("cohort.largest")) | _twice())
+    tiles = F.ceil(F.col("crowd.size") / TILE)
+    own_tile = F.pmod(F.col("cohort.a"), tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    rows = searched.select("*", own_tile.alias("row"), every_tile.alias("column"))
+    columns = searched.select(
         "crowd",
         every_tile.alias("row"),
         own_tile.alias("column"),
-        *(F.col(name).alias(f"other_{name}") for name in ("cohort", "leader", "size")),
+        *(F.col(name).alias(f"other_{name}") for name in ("cohort", "leader", "members")),
     )
-    meetings = (
+    candidates = (
         rows.join(columns, ["crowd", "row", "column"])
-        .groupBy("cohort", "leader", "other_cohort", "other_leader", "other_size")
+        .groupBy("cohort", "leader", "other_cohort", "other_leader", "other_members")
         .agg(*_time_range())
     )
-    return cohorts, materialize(meetings)
+    return _with_largest_crowd(candidates, crowds)
+
+
+def _with_largest_crowd(pairs: DataFrame, crowds: _Crowds) -> DataFrame:
+    """Widen each pair's time range by the one unsearched crowd that its cohorts might share."""
+    lesser, greater = F.least("cohort", "other_cohort"), F.greatest("cohort", "other_cohort")
+    both_known = F.col("cohort").isNotNull() & F.col("other_cohort").isNotNull()
+    asked = pairs.withColumns({"crowd": lesser["largest"], "guest": F.when(both_known, greater)})
+    guests = crowds.attendance.select("crowd", "cohort", "low", "high").toDF(
+        "crowd", "guest", "guest_low", "guest_high"
+    )
+    return (
+        look_up(asked, guests, ["crowd", "guest"], spread_by=pairs.columns)
+        .withColumns({"low": F.least("low", "guest_low"), "high": F.greatest("high", "guest_high")})
+        .select(*pairs.columns)
+    )
 
 
-def _crowd_links(cohorts: DataFrame, meetings: DataFrame) -> DataFrame:
+def _crowd_links(crowds: _Crowds, meetings: DataFrame) -> DataFrame:
     """Stand for all links within crowds by a few edges, counting the ``companions`` they imply."""
-    linked = meetings.where(F.col("low") < F.col("high"))
-    reach = linked.groupBy("cohort", "leader").agg((F.sum("other_size") - 1).alias("companions"))
+    linked = meetings.where(_twice())
+    reach = linked.groupBy("cohort", "leader").agg((F.sum("other_members") - 1).alias("companions"))
     to_leader = (
-        look_up(cohorts, materialize(reach), ["cohort"], spread_by=["device_id"])
+        look_up(crowds.cohorts, materialize(reach), ["cohort"], spread_by=["device_id"])
         .where(F.col("companions") > 0)
         .select("device_id", F.col("leader").alias("other"), "companions")
     )
     return to_leader.union(linked.select("leader", "other_leader", F.lit(0)))
 
 
-def _group_links(groups: DataFrame, cohorts: DataFrame, meetings: DataFrame) -> DataFrame:
+def _group_links(groups: DataFrame, crowds: _Crowds, meetings: DataFrame) -> DataFrame:
     """List in both directions the links that crowds alone do not make."""
     later_devices = F.slice("devices", F.col("index") + 2, F.size("devices"))
     pairs = (
@@ -117,8 +160,8 @@ def _group_links(groups: DataFrame, cohorts: DataFrame, meetings: DataFrame) ->
     crowd_times = meetings.select(
         "cohort", "other_cohort", F.col("low").alias("crowd_low"), F.col("high").alias("crowd_high")
     )
-    pairs = look_up(pairs, cohorts, ["device_id"], spread_by=["other"])
-    pairs = look_up(pairs, cohorts.toDF("other", "other_cohort"), ["other"], ["device_id"])
+    pairs = look_up(pairs, crowds.cohorts, ["device_id"], spread_by=["other"])
+    pairs = look_up(pairs, crowds.cohorts.toDF("other", "other_cohort"), ["other"], ["device_id"])
     pairs = look_up(pairs, crowd_times, ["cohort", "other_cohort"], ["device_id", "other"])
 
     linked = F.least("low", "crowd_low") < F.greatest("high", "crowd_high")
@@ -127,6 +170,8 @@ def _group_links(groups: DataFrame, cohorts: DataFrame, meetings: DataFrame) ->
         F.struct("device_id", "other"),
         F.struct(F.col("other").alias("device_id"), F.col("device_id").alias("other")),
     )
-    return pairs.where(linked & not_by_crowds).select(
-        F.inline(both_ways), F.lit(1).alias("companions")
+    return (
+        _with_largest_crowd(pairs, crowds)
+        .where(linked & not_by_crowds)
+        .select(F.inline(both_ways), F.lit(1).alias("companions"))
     )

@@ -76,7 +76,7 @@ def _tile_moments(strips: DataFrame, tiles: int) -> DataFrame:
             others, block = others[meets], block[meets]
             shared = ~np.isnan(block)
             (mean_a, da), (mean_b, db) = centre(series[seen], shared), centre(block, shared)
-            products = [(left * right).sum(axis=1) for left, right in ((da, da), (db, db), (da, db))]
+            products = [product.sum(axis=1) for product in (da * da, db * db, da * db)]
             results.append(
                 (np.full_like(others, a), others, shared.sum(axis=1), mean_a, mean_b, *products)
             )

@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 
 def check_settings(settings: DataFrame) -> DataFrame:
-    """Add each deployment's window ``length`` and ``slide`` in seconds, and any refusal ``reason``."""
+    """Add each window's ``length`` and ``slide`` in seconds, and any ``reason`` for refusal."""
     length, slide = F.col("length"), F.col("slide")
     delay = duration_seconds(F.col("watermark_duration"))
     known_format = F.coalesce(F.col("output_format").isin(*OUTPUT_FORMATS), F.lit(False))
@@ -61,6 +61,7 @@ def changes_by_setting(observations: DataFrame, checked: DataFrame) -> DataFrame
     the same window and slide share their work.
     """
     valid = checked.where(F.col("reason").isNull()).select("setting_id", "length", "slide")
+    # The distinct shapes are configuration, not data, and decide what the plan looks like.
     shapes = [Windows(*row) for row in sorted(valid.select("length", "slide").distinct().collect())]
     result = empty_table(observations.sparkSession, f"setting_id bigint, {schemas.CHANGES}")
     if not shapes:

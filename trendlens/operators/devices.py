@@ -12,6 +12,7 @@ from trendlens.operators.averages import change_columns
 from trendlens.operators.cleaning import with_values
 from trendlens.operators.ordered import with_nearby
 from trendlens.operators.totals import AGE, group_by_window, mean, paired_totals, pane_totals
+from trendlens.sources.scratch import materialize
 
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -54,7 +55,7 @@ def frequent(observations: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("device_id")
         .agg(F.count("*").alias("observations"))
     )
-    everyone = observations.select(F.count("device_id")).scalar()
+    everyone = counts.select(F.sum("observations")).scalar()
     return counts.where(F.col("observations") / everyone >= share)
 
 
@@ -93,7 +94,7 @@ def attribute_history(observations: DataFrame, chunk: Duration = HOUR) -> DataFr
     Spells are found within each ``chunk`` of time, so a busy device is spread over many tasks.
     One summary row per chunk then tells how they are numbered and which ones carry on.
     """
-    pieces = _spells_within_chunks(observations, chunk)
+    pieces = materialize(_spells_within_chunks(observations, chunk))
     across = Window.partitionBy("device_id").orderBy("chunk")
     carries_on = F.col("first_state").eqNullSafe(F.lag("last_state").over(across))
     chunks = (
@@ -113,7 +114,7 @@ def attribute_history(observations: DataFrame, chunk: Duration = HOUR) -> DataFr
         )
     )
     return (
-        pieces.join(chunks, ["device_id", "chunk"])
+        pieces.join(chunks, ["device_id", "chunk"], "left")
         .groupBy(
             "device_id",
             (F.col("offset") + F.col("piece")).alias("version"),

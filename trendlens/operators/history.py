@@ -66,7 +66,7 @@ def outliers(
         before = in_order.rowsBetween(-history, -1)
         deviation = change - F.avg(change).over(before)
         return {
-            "history": F.count("*").over(before).cast("int"),
+            "history": F.least(F.col("number") - 1, F.lit(history)).cast("int"),
             "z_score": F.try_divide(deviation, F.stddev_samp(change).over(before)),
         }
 

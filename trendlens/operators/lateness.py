@@ -123,4 +123,4 @@ def _arrivals(observations: DataFrame, windows: Windows, keys: Sequence[str]) ->
     )
     frontiers = with_earlier_max(instants, "frontier", F.col("latest"), [], "received_at", HOUR)
     totals = pane_totals(observations, windows.pane, ["received_at", *keys], AGE.totals())
-    return totals.join(frontiers, "received_at")
+    return totals.join(frontiers, "received_at", "left")

@@ -54,7 +54,7 @@ class CorrectableChanges:
         panes = read_stored(self.spark, self.panes_dir, f"{_PANES}, batch string")
         is_new = F.col("batch") == batch
 
-        # Panes that share a change with a new pane lie in its stretch of time or a neighbouring one.
+        # Panes that share a change with a new pane lie in its stretch of time or next to it.
         reach = self.windows.length + self.windows.slide
         stretch = floor_to(F.col("pane"), reach)
         neighbours = F.explode(F.array(stretch - reach, stretch, stretch + reach))

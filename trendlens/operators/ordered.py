@@ -116,7 +116,11 @@ def _with_carry(
     aggregate: Callable[[Column], Column],
     value: Column,
 ) -> DataFrame:
-    """Add each row's chunk, and the aggregate of ``value`` over its key's earlier chunks."""
+    """Add each row's chunk, and the aggregate of ``value`` over its key's earlier chunks.
+
+    Every row finds its carry. The join is outer so that the optimizer adds no null filter to one
+    branch, which would stop the two from sharing a scan.
+    """
     chunked = rows.withColumn(_CHUNK, chunk)
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(*_EARLIER_ROWS)
     carries = (
@@ -124,4 +128,4 @@ def _with_carry(
         .agg(aggregate(value).alias(_CARRY))
         .withColumn(_CARRY, aggregate(F.col(_CARRY)).over(earlier))
     )
-    return chunked.join(carries, [*keys, _CHUNK])
+    return chunked.join(carries, [*keys, _CHUNK], "left")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions import json_text
@@ -10,6 +12,7 @@ from trendlens.functions.durations import HOUR
 from trendlens.functions.times import time_bucket
 from trendlens.operators.messages import flatten
 from trendlens.sources.message_files import decode_messages
+from trendlens.sources.tables import append_once
 
 
 def validate_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
@@ -38,13 +41,17 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull())
 
 
-def land_payloads(validated: DataFrame, folder: str, body: str = "body") -> DataFrame:
-    """Add the accepted bodies to an input folder, one to a line, with all their fields.
+def land_payloads(
+    validated: DataFrame, folder: str, label: str | None = None, body: str = "body"
+) -> DataFrame:
+    """Append the accepted bodies to an input folder, one to a line, with all their fields.
 
-    Returns the payloads with ``accepted`` and the ``line`` that was landed for each.
+    The files appear together, and several receivers can land at the same time. Landing again
+    under the same ``label`` adds nothing. Returns the payloads with ``accepted`` and the ``line``
+    that was landed for each.
     """
     line = json_text.on_one_line(F.col(body))
-    accepted(validated).select(line).write.mode("append").text(folder)
+    append_once(accepted(validated).select(line), folder, label or str(uuid.uuid4()), "text")
     passed = F.col("reason").isNull()
     return validated.withColumns({"accepted": passed, "line": F.when(passed, line)})
 
@@ -66,52 +73,36 @@ def payload_observations(payloads: DataFrame, body: str = "body") -> DataFrame:
 def field_census(payloads: DataFrame) -> DataFrame:
     """Count every combination of key and JSON type used in messages and in participants.
 
-    Each payload lists its sightings twice, once in full and once without repeats, so the number
-    of payloads is a plain sum and no payload id has to be shuffled.
+    Bodies are first reduced to their outlines, of which senders use few, and only the distinct
+    outlines are taken apart.
     """
-    marked = accepted(validate_payloads(payloads)).select(
-        "received_at", json_text.mark_strings(F.col("body")).alias("marked")
-    )
-    members = F.filter(
-        F.coalesce(json_text.marked_elements(F.col("marked"), "participants"), F.array()),
-        lambda element: json_text.json_type(element) == "object",
-    )
-    fields = F.concat(
-        _describe_fields("message", F.col("marked")),
-        F.flatten(F.transform(members, lambda member: _describe_fields("participant", member))),
-    )
-    parts = F.split("entry", " ", 3)
-    return (
-        marked.select("received_at", fields.alias("fields"))
-        .select(
-            "received_at",
-            F.posexplode(F.array("fields", F.array_distinct("fields"))).alias("once", "entries"),
-        )
-        .select("received_at", "once", F.explode("entries").alias("entry"))
-        .groupBy("entry")
+    outlines = (
+        accepted(validate_payloads(payloads))
+        .groupBy(json_text.outline(F.col("body")).alias("outline"))
         .agg(
-            F.sum(1 - F.col("once")).alias("occurrences"),
-            F.sum("once").alias("payloads"),
+            F.count("*").alias("payloads"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
-        .select(
-            parts[0].alias("level"),
-            parts[2].alias("field"),
-            parts[1].alias("json_type"),
-            "occurrences",
-            "payloads",
-            "first_seen",
-            "last_seen",
+        .withColumns(
+            {"marked": json_text.mark_strings(F.col("outline")), "outline": F.sha2("outline", 256)}
         )
     )
-
-
-def _describe_fields(level: str, marked_object: Column) -> Column:
-    """List an object's distinct keys as ``<level> <type> <key>``."""
-    return F.array_distinct(
-        F.transform(
-            json_text.field_types(marked_object),
-            lambda entry: F.concat_ws(" ", F.lit(level), entry["json_type"], entry["field"]),
+    members = F.coalesce(json_text.marked_elements(F.col("marked"), "participants"), F.array())
+    values = F.concat(F.array("marked"), members)
+    is_message = F.col("place") == 0
+    level = F.when(is_message, "message").otherwise("participant")
+    return (
+        outlines.select("*", F.posexplode(values).alias("place", "value"))
+        .where(is_message | (json_text.json_type(F.col("value")) == "object"))
+        .select("*", F.inline(json_text.field_types(F.col("value"))))
+        .groupBy(level.alias("level"), "field", "json_type", *outlines.drop("marked").columns)
+        .agg(F.count_distinct("place").alias("objects"))
+        .groupBy("level", "field", "json_type")
+        .agg(
+            F.sum(F.col("objects") * F.col("payloads")).alias("occurrences"),
+            F.sum("payloads").alias("payloads"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )

@@ -68,9 +68,11 @@ def smooth(
     silence = F.col("silence")
     weight = F.when(silence <= restart_after, 1 - faded(silence)).otherwise(1.0)
     growth = faded(F.col("chunk") + length // 2 - pane)
+    # Were the chunk nullable, the join would filter one branch, and the two could not share a scan.
+    chunk = F.coalesce(floor_to(pane, length), F.lit(0))
     local = (
         measure_panes(with_values(observations, "nationality", "age"), to_seconds(slot))
-        .select("nationality", pane, mean().alias("avg_age"), floor_to(pane, length).alias("chunk"))
+        .select("nationality", pane, mean().alias("avg_age"), chunk.alias("chunk"))
         .withColumn("silence", pane - F.lag(pane).over(in_chunk))
         .withColumn("spell", F.count_if(silence > restart_after).over(in_chunk))
         .withColumns(

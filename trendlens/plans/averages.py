@@ -104,7 +104,8 @@ def nation_value_top_movers(spark: SparkSession, sf_dir: str) -> DataFrame:
     Events are summed by user and day before the joins, so a busy user cannot skew them.
     """
     cents = F.round(F.col("value") * 100)
-    events = read_table(spark, sf_dir, "events").withColumn("cents", F.when(is_finite(cents), cents))
+    usable_cents = F.when(is_finite(cents), cents)
+    events = read_table(spark, sf_dir, "events").withColumn("cents", usable_cents)
     daily = (
         presum(events, WEEK_WINDOWS.pane, Measure("cents", "user_id", "ts"))
         .join(read_table(spark, sf_dir, "customer"), F.col("user_id") == F.col("c_custkey"))

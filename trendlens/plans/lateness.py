@@ -10,7 +10,8 @@ from trendlens.sources.tables import read_table
 
 _WITH_FRONTIER = f"""(
     SELECT *, max(epoch(event_time)) OVER (
-        ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+        ORDER BY epoch_us(received_at)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
     FROM {sql.OBSERVATIONS})"""
 
 
@@ -27,7 +28,8 @@ WATERMARK_DELAY_TRADEOFF_SQL = f"""
     FROM (
         SELECT delay_seconds, CASE WHEN event_time IS NOT NULL THEN len([
             step FOR step IN range(1, 7)
-            IF (floor(epoch(event_time) / 10) + step) * 10 <= frontier - delay_seconds]) END AS missed
+            IF (floor(epoch(event_time) / 10) + step) * 10 <= frontier - delay_seconds
+        ]) END AS missed
         FROM (SELECT unnest([0, 10, 60, 300, 1800, 3600, 86400]) AS delay_seconds)
         LEFT JOIN {_WITH_FRONTIER} ON true)
     GROUP BY delay_seconds"""

@@ -21,7 +21,8 @@ RESTART_AT = datetime(2024, 3, 8, tzinfo=timezone.utc)
 
 
 def _new_tracker(spark: SparkSession, output_format: str = "parquet") -> Tracker:
-    return Tracker(spark, Settings.under(work_folder(spark, "tracker"), output_format=output_format))
+    root = work_folder(spark, "tracker")
+    return Tracker(spark, Settings.under(root, output_format=output_format))
 
 
 def _message_feed(deliveries: DataFrame, tracker: Tracker) -> replay.Replay:

@@ -45,7 +45,7 @@ def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str,
         return {}
     prefix = f"{column}="
     names = sorted(status.getPath().getName() for status in file_system.listStatus(location))
-    return {name.removeprefix(prefix): f"{path}/{name}" for name in names if name.startswith(prefix)}
+    return {name[len(prefix) :]: f"{path}/{name}" for name in names if name.startswith(prefix)}
 
 
 def read_text(spark: SparkSession, path: str) -> str:

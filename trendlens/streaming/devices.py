@@ -13,7 +13,7 @@ from trendlens.operators.cleaning import with_values
 from trendlens.operators.devices import device_sketch
 from trendlens.sources.versioned import VersionedTable
 from trendlens.streaming.sinks import StreamJob, to_function, to_parquet
-from trendlens.streaming.windows import closed_windows
+from trendlens.streaming.windows import closed_windows, sliding_window
 
 VISITS = "device_id bigint, first_seen timestamp, last_seen timestamp, observations bigint"
 DEVICES = f"{VISITS}, nationality string, age int, received_at timestamp"
@@ -25,13 +25,25 @@ _MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.parti
 def head_counts(
     observations: DataFrame, windows: Windows = HOUR_WINDOWS, delay: Duration = DEFAULT_DELAY
 ) -> DataFrame:
-    """Count each closed window's sightings, and estimate its devices from a fixed-size sketch."""
-    aggregates = [
-        F.count("*").alias("observations"),
-        F.hll_sketch_estimate(device_sketch()).alias("devices"),
-    ]
-    return closed_windows(observations, windows, delay, [], aggregates).select(
-        *windows.bounds(F.col("start")), "observations", "devices"
+    """Count each closed window's sightings, and estimate its devices from a fixed-size sketch.
+
+    A row goes into the sketch of its pane only, and the windows merge the closed panes. So a row
+    that comes more than ``delay`` after its pane has ended counts in no window.
+    """
+    panes = closed_windows(
+        observations,
+        Windows.of(windows.pane),
+        delay,
+        [],
+        [F.count("*").alias("observations"), device_sketch().alias("sketch")],
+    )
+    return (
+        panes.groupBy(sliding_window("window", windows))
+        .agg(
+            F.sum("observations").alias("observations"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"),
+        )
+        .select(*windows.bounds(F.unix_seconds("window.start")), "observations", "devices")
     )
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.durations import DAY
-from trendlens.functions.json_text import on_one_line
 from trendlens.functions.times import shift_time, utc_date
-from trendlens.operators.payloads import accepted, hourly_intake, validate_payloads
+from trendlens.operators.payloads import hourly_intake, land_payloads, validate_payloads
 from trendlens.sources import folders
 from trendlens.sources.tables import append_once, read_stored, write_partitioned
 from trendlens.streaming.sinks import StreamJob, to_function
@@ -24,7 +23,7 @@ def land_stream(payloads: DataFrame, input_dir: str, intake_dir: str, checkpoint
     def land(batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
-            append_once(accepted(batch).select(on_one_line(F.col("body"))), input_dir, label, "text")
+            land_payloads(batch, input_dir, label)
             append_once(hourly_intake(batch), intake_dir, label)
         finally:
             batch.unpersist()

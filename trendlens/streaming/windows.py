@@ -19,6 +19,11 @@ from trendlens.operators.averages import as_averages, change_columns
 from trendlens.operators.totals import AGE, Measure, mean
 
 
+def sliding_window(time: str, windows: Windows, shift: int = 0) -> Column:
+    """Return Spark's grouping column for ``windows``, moved ``shift`` seconds off the epoch."""
+    return F.window(time, *map(interval_text, (windows.length, windows.slide, shift)))
+
+
 def closed_windows(
     rows: DataFrame,
     windows: Windows,
@@ -28,10 +33,9 @@ def closed_windows(
     time: str = "event_time",
 ) -> DataFrame:
     """Aggregate a stream by ``keys`` and ``window``, adding its ``start`` in epoch seconds."""
-    window = F.window(time, interval_text(windows.length), interval_text(windows.slide))
     return (
         rows.withWatermark(time, interval_text(delay))
-        .groupBy(window, *keys)
+        .groupBy(sliding_window(time, windows), *keys)
         .agg(*aggregates)
         .withColumn("start", F.unix_seconds("window.start"))
     )
@@ -75,12 +79,8 @@ def _pair_adjacent(
 ) -> DataFrame:
     """Group closed averages again, two slides at a time, which holds each for one more slide."""
     totals = closed_windows(rows, windows, delay, [measure.key], measure.totals(), measure.time)
-    two_ends = F.window(
-        "window",
-        interval_text(2 * windows.slide),
-        interval_text(windows.slide),
-        interval_text(windows.length % windows.slide),
-    )
+    two_slides = Windows(2 * windows.slide, windows.slide)
+    two_ends = sliding_window("window", two_slides, shift=windows.length % windows.slide)
     return (
         totals.groupBy(two_ends, measure.key)
         .agg(
