@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -132,3 +133,12 @@ def landed_lines(folder: Path) -> Counter:
     """Count the lines in the files of an input folder."""
     texts = (file.read_text(encoding="utf-8") for file in folder.rglob("part-*"))
     return Counter(line for text in texts for line in text.splitlines())
+
+
+def report_lines(path: str) -> list[dict]:
+    """Read a report's files in name order, as any CSV reader would."""
+    lines = []
+    for file in sorted(Path(path).glob("*.csv")):
+        with open(file, newline="", encoding="utf-8") as text:
+            lines += csv.DictReader(text)
+    return lines

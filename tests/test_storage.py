@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import re
 import shutil
 from pathlib import Path
@@ -13,7 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, change_row, changes, observations, rows
+from tests.builders import arrow_table, change_row, changes, observations, report_lines, rows
 from trendlens import Windows, window_changes
 from trendlens.functions.durations import DAY
 from trendlens.operators.maintenance import CorrectableChanges, compact
@@ -33,14 +32,6 @@ def write_changes(path: Path, records) -> None:
     pq.write_table(arrow_table("stored_changes", [change_row(*row) for row in records]), path)
 
 
-def report_lines(path: str) -> list[dict]:
-    lines = []
-    for file in sorted(Path(path).glob("*.csv")):
-        with open(file, newline="", encoding="utf-8") as text:
-            lines += csv.DictReader(text)
-    return lines
-
-
 def test_the_chronological_report_keeps_every_row_in_order_across_files(
     spark, tmp_path, session_option
 ):
@@ -52,7 +43,7 @@ def test_the_chronological_report_keeps_every_row_in_order_across_files(
     session_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
     stored = read_file_tree(spark, str(tmp_path / "output"))
-    report = write_moving_average_report(stored, str(tmp_path / "results"))
+    report = write_moving_average_report(stored, str(tmp_path / "results"), numbered=True)
 
     expected = sorted((start, name) for name, start, _ in records)
     assert rows(report.rows, "line_no", "start_time", "nationality") == [
@@ -74,7 +65,7 @@ def test_without_files_there_is_a_notice_and_no_report(spark, tmp_path, caplog,
     if folder_exists:
         (tmp_path / "output" / "empty").mkdir(parents=True)
     stored = read_file_tree(spark, str(tmp_path / "output"))
-    report = write_moving_average_report(stored, str(tmp_path / "results"))
+    report = write_moving_average_report(stored, str(tmp_path / "results"), numbered=True)
     assert (report.path, report.rows.count()) == (None, 0)
     assert report.rows.dtypes == [("line_no", "bigint"), *stored.dtypes]
     assert "No stored changes" in caplog.text

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import FIVE_MESSAGES, MUCH_LATER, messages, rows
+from tests.builders import FIVE_MESSAGES, MUCH_LATER, messages, report_lines, rows
 from trendlens import Settings, Tracker
 from trendlens.sources.message_files import land_messages
 from trendlens.streaming.progress import batch_log
@@ -108,6 +108,18 @@ def test_a_backfill_replaces_the_one_before(spark, settings, tmp_path):
     assert (len(first), tracker.backfill(path).count()) == (8, 9)
 
 
+def test_both_reports_follow_the_streamed_table(spark, settings, session_option):
+    tracker = Tracker(spark, settings)
+    assert tracker.moving_average_report().path is None
+    step(tracker, [*FIVE_MESSAGES, MUCH_LATER])
+    session_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    in_time_order = report_lines(tracker.moving_average_report().path)
+    assert [line["nationality"] for line in in_time_order] == "DE FR IT US DE FR IT US US".split()
+    leaders = report_lines(tracker.top_nationalities_report(size=1).path)
+    assert sorted(line["nationality"] for line in leaders) == ["DE", "DE", "US"]
+
+
 def test_a_running_tracker_picks_up_files_as_they_land(spark, settings):
     tracker = Tracker(spark, settings)
     query = tracker.job().start()

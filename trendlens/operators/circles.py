@@ -113,8 +113,9 @@ def _cohort_meetings(crowds: _Crowds) -> DataFrame:
         own_tile.alias("column"),
         *(F.col(name).alias(f"other_{name}") for name in ("cohort", "leader", "members")),
     )
+    # The optimizer cannot tell how much the tiles multiply a side, so it must not broadcast one.
     candidates = (
-        rows.join(columns, ["crowd", "row", "column"])
+        rows.join(columns.hint("merge"), ["crowd", "row", "column"])
         .groupBy("cohort", "leader", "other_cohort", "other_leader", "other_members")
         .agg(*_time_range())
     )

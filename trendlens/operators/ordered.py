@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.durations import DAY, Duration
 from trendlens.functions.times import bucket_seconds, floor_to
-from trendlens.sources.scratch import freeze_partitions
 
 _CHUNK = "_chunk"
 _CARRY = "_carry"
@@ -85,15 +84,8 @@ def with_nearby(
     )
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[str], tie_breaker: Column) -> DataFrame:
-    """Sort a table into checkpointed ranges. ``tie_breaker`` lets equal rows span ranges."""
-    return freeze_partitions(
-        rows.withColumn("_tie", tie_breaker).orderBy(*order, "_tie").drop("_tie")
-    )
-
-
 def with_line_number(sorted_rows: DataFrame, name: str) -> DataFrame:
-    """Number the result of :func:`sort_evenly` from 1, without shuffling it again."""
+    """Number a sorted table from 1 without shuffling it again. It must be checkpointed."""
     placed = sorted_rows.withColumns(
         {_CHUNK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     )

@@ -27,7 +27,7 @@ def moving_average_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     dated = changes.withColumns({"year": F.year(day), "month": F.month(day)})
     dated.write.partitionBy("year", "month").parquet(f"{folder}/output")
     archive = read_file_tree(spark, f"{folder}/output")
-    return reports.write_moving_average_report(archive, f"{folder}/results").rows
+    return reports.write_moving_average_report(archive, f"{folder}/results", numbered=True).rows
 
 
 MOVING_AVERAGE_REPORT_SQL = f"""

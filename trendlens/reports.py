@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from trendlens.functions.durations import Duration
 from trendlens.functions.windows import MINUTE_WINDOWS
 from trendlens.operators.cleaning import distinct_changes
-from trendlens.operators.ordered import sort_evenly, with_line_number
+from trendlens.operators.ordered import with_line_number
 from trendlens.operators.ranking import BOARD_SIZE, WINDOW_BOUNDS, top_movers
 from trendlens.sources.exports import export_report
-from trendlens.sources.scratch import materialize
+from trendlens.sources.scratch import freeze_partitions, materialize
 from trendlens.sources.tables import file_position
 
 logger = logging.getLogger(__name__)
@@ -28,18 +28,23 @@ class Report:
     path: str | None
 
 
-def write_moving_average_report(changes: DataFrame, results_dir: str) -> Report:
+def write_moving_average_report(
+    changes: DataFrame, results_dir: str, numbered: bool = False
+) -> Report:
     """Export every stored row in time order; with no rows, log a notice and write nothing.
 
-    ``changes`` must be read straight from Parquet files. The returned rows also carry
-    ``line_no``, their position in the report.
+    ``changes`` must be read straight from Parquet files. If ``numbered``, the returned rows start
+    with ``line_no``, their position in the report.
     """
     if changes.isEmpty():
         logger.warning("No stored changes were found, so no moving average report was written")
-        return Report(changes.select(F.lit(None).cast("bigint").alias("line_no"), "*"), None)
-    order = ["prev_start_time", "start_time", "nationality"]
-    rows = sort_evenly(changes, order, file_position())
-    return Report(with_line_number(rows, "line_no"), export_report(rows, results_dir, "moving_avg"))
+        rows, path = changes, None
+    else:
+        # Sorting by file position last lets many copies of one row be shared out among tasks.
+        rows = changes.orderBy("prev_start_time", "start_time", "nationality", file_position())
+        rows = freeze_partitions(rows) if numbered else rows
+        path = export_report(rows, results_dir, "moving_avg")
+    return Report(with_line_number(rows, "line_no") if numbered else rows, path)
 
 
 def write_top_nationalities_report(

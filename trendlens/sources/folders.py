@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path belongs to the machine's own file system."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """Return the bytes in a file, named as ``DataFrame.inputFiles`` names it."""
     file_system, location = _locate(spark, spark._jvm.java.net.URI(uri))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="trendlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trendlens-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -50,5 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, fixing their partitions and order."""
-    shared_folder(rows.sparkSession)
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()

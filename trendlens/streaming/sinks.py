@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -10,21 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlens.functions.durations import Duration, interval_text
+from trendlens.sources import folders
 from trendlens.sources.scratch import is_local
 from trendlens.streaming.progress import count_output
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# A stream copies the session's options as it starts, so streams must start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream with its sink and checkpoint. It can be started any number of times.
 
-    ``options`` are session settings that apply to this stream alone.
+    ``options`` are session settings for this stream alone. They yield to any the user has made.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
+    checkpoint: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: Duration = 0) -> StreamingQuery:
@@ -41,20 +45,31 @@ class StreamJob:
         return query
 
     def _launch(self, **trigger) -> StreamingQuery:
-        options = dict(self.options)
-        if is_local(self.spark) and self.spark.conf.get(_PARTITIONS, None) is None:
-            # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
-            options[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
-        with _session_options(self.spark, options):
-            return self.writer.trigger(**trigger).start()
+        writer = self.writer.outputMode("append").option("checkpointLocation", self.checkpoint)
+        with _STARTING, _session_defaults(self.spark, {**self._local_options(), **self.options}):
+            return writer.trigger(**trigger).start()
+
+    def _local_options(self) -> dict[str, str]:
+        """Replace two defaults that suit a cluster but make each batch slow on one machine."""
+        if not (is_local(self.spark) and folders.is_on_local_disk(self.spark, self.checkpoint)):
+            return {}
+        return {
+            # State partitions are never coalesced, and by default there are 200.
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            # On a local disk, the default manager starts several processes for every rename.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
+        }
 
 
 def to_parquet(
     rows: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()
 ) -> StreamJob:
     """Append a stream to a Parquet table."""
-    writer = _writer(rows, checkpoint).format("parquet").option("path", path)
-    return StreamJob(rows.sparkSession, writer.partitionBy(*partition_by))
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return StreamJob(rows.sparkSession, writer, checkpoint)
 
 
 def to_console(rows: DataFrame, checkpoint: str, shown: int = 20) -> StreamJob:
@@ -68,7 +83,8 @@ def to_console(rows: DataFrame, checkpoint: str, shown: int = 20) -> StreamJob:
         print(f"Batch: {batch_id}")
         batch.orderBy(*batch.columns).show(shown, truncate=False)
 
-    return StreamJob(rows.sparkSession, _writer(count_output(rows), checkpoint).foreachBatch(show))
+    writer = count_output(rows).writeStream.foreachBatch(show)
+    return StreamJob(rows.sparkSession, writer, checkpoint)
 
 
 def to_function(
@@ -84,23 +100,16 @@ def to_function(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{batch_id:010d}")
 
-    return StreamJob(rows.sparkSession, _writer(rows, checkpoint).foreachBatch(labelled))
-
-
-def _writer(rows: DataFrame, checkpoint: str) -> DataStreamWriter:
-    return rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(labelled), checkpoint)
 
 
 @contextmanager
-def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
+def _session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
