@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.builders import arrow_table, change_row, changes, observations, report_lines, rows
 from trendlens import Windows, window_changes
 from trendlens.functions.durations import DAY
-from trendlens.operators.maintenance import CorrectableChanges, compact
+from trendlens.operators.maintenance import CorrectableChanges, audit, compact
 from trendlens.reports import write_moving_average_report, write_top_nationalities_report
 from trendlens.sources import schemas
 from trendlens.sources.exports import read_report
@@ -159,6 +159,13 @@ def test_compaction_keeps_each_row_once_in_one_file_a_day(spark, sample_dir, tmp
         compact(source, once)
 
 
+def test_the_audit_counts_each_kind_of_damage(spark):
+    sound = [("A", 0, 25.0, 40.0, 50.0), ("A", 10, None, 50.0, None), ("A", 90, 0.0, 7.0, 7.0)]
+    damaged = [sound[0], ("B", 3, 0.0, 1.0, 1.0), ("C", 0, 9.0, 1.0, 1.0), ("A", 20, 0.0, 5.0, 5.0)]
+    assert rows(audit(changes(spark, sound)).drop("day")) == [(3, 0, 0, 0, 0)]
+    assert rows(audit(changes(spark, sound + damaged)).drop("day")) == [(6, 1, 1, 1, 1)]
+
+
 def test_working_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.awkward import EPOCH
 from tests.builders import (
     FIVE_MESSAGES,
     MUCH_LATER,
@@ -19,7 +20,7 @@ from tests.builders import (
     payloads,
     rows,
 )
-from trendlens import Windows, closed_changes, flatten, leaderboard, window_changes
+from trendlens import Windows, closed_averages, closed_changes, flatten, leaderboard, window_changes
 from trendlens.functions.durations import DAY, HOUR
 from trendlens.sources import folders, schemas
 from trendlens.sources.tables import read_stored
@@ -167,6 +168,22 @@ def test_a_replayed_batch_is_not_counted_twice_and_old_rows_do_not_overwrite(
     ]
 
 
+def test_a_device_table_keeps_its_buckets_when_reopened(spark, tmp_path):
+    for buckets in (3, 7):
+        feed = replay.Replay(replay.by_week(observations(spark, [(0, 5, "A", 30)])))
+        table = devices.device_table(spark, str(tmp_path / "devices"), buckets)
+        feed.play(devices.upsert_last_seen(feed.stream(), table, str(tmp_path / f"run-{buckets}")))
+    assert rows(table.read(), "device_id", "observations") == [(5, 2)]
+    assert (tmp_path / "devices" / "_buckets").read_text() == "3"
+
+
+def test_windows_that_end_by_1970_are_closed_from_the_start(spark):
+    seen = observations(spark, [(EPOCH - 5, 1, "A", 30, 0), (0, 1, "A", 30, 0)])
+    feed = replay.Replay(replay.by_week(seen))
+    stored = replay.record(closed_averages(feed.stream(), Windows.of(20, 10)), feed.play)
+    assert rows(stored, "end_time") == [(EPOCH + 10,)]
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_visit_across_batches(spark, tmp_path):
     times = {1: [0, 0, 600, 1200, 1800.001], 2: [2100], 3: [2100.001], 4: [3000], None: [9000]}
     seen = [(time, device, "A", 1) for device, sightings in times.items() for time in sightings]

@@ -12,6 +12,7 @@ from tests.builders import FIVE_MESSAGES, MUCH_LATER, messages, report_lines, ro
 from trendlens import Settings, Tracker
 from trendlens.sources.message_files import land_messages
 from trendlens.streaming.progress import batch_log
+from trendlens.tracker import CheckpointMismatch
 
 
 @pytest.fixture
@@ -153,5 +154,11 @@ def test_the_console_shows_whole_cells_and_stores_nothing(spark, settings, capsy
 def test_a_checkpoint_is_not_resumed_with_other_windows(spark, settings):
     Tracker(spark, settings).job()
     Tracker(spark, replace(settings, delay="1 hour")).job()
-    with pytest.raises(ValueError, match="window 20 s"):
+    with pytest.raises(CheckpointMismatch, match="window 20 s"):
         Tracker(spark, replace(settings, window="30 seconds")).job()
+
+
+def test_a_table_is_not_continued_from_a_new_checkpoint(spark, settings, tmp_path):
+    step(Tracker(spark, settings), FIVE_MESSAGES)
+    with pytest.raises(CheckpointMismatch, match="another checkpoint"):
+        Tracker(spark, replace(settings, checkpoint_dir=str(tmp_path / "new"))).job()

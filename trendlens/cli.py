@@ -14,7 +14,7 @@ from trendlens.operators.payloads import land_payloads, validate_payloads
 from trendlens.plans.catalog import JOBS
 from trendlens.reports import Report
 from trendlens.settings import Settings
-from trendlens.tracker import Tracker
+from trendlens.tracker import CheckpointMismatch, Tracker
 
 # Each setting, the environment variable that can supply it, and its help text.
 _SETTINGS = {
@@ -41,7 +41,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.settings = _settings(args)
         except ValueError as error:
             parser.error(str(error))
-    args.command(args)
+    try:
+        args.command(args)
+    except CheckpointMismatch as error:
+        parser.error(f"{error}; use new checkpoint and output folders")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -114,6 +114,26 @@ def daily_delays(observations: DataFrame) -> DataFrame:
     )
 
 
+def faulty_clocks(observations: DataFrame, longest_delay: Duration = "30 days") -> DataFrame:
+    """List the devices whose sightings carry impossible times.
+
+    A time ``ahead`` of its own arrival pushes the watermark forward and closes everyone's windows
+    early. One more than ``longest_delay`` behind comes from a clock that was ``reset``.
+    """
+    lead = (F.unix_micros("event_time") - F.unix_micros("received_at")) / 1_000_000
+    return (
+        with_values(observations, "event_time", "device_id")
+        .where((lead > 0) | is_late(longest_delay))
+        .groupBy("device_id")
+        .agg(
+            F.count_if(lead > 0).alias("ahead"),
+            F.count_if(lead < 0).alias("reset"),
+            F.max(F.when(lead > 0, lead)).alias("most_seconds_ahead"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+
+
 def _arrivals(observations: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     """Return the pane totals of each instant of arrival, with its frontier in epoch seconds."""
     instants = (

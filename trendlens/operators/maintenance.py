@@ -1,11 +1,12 @@
-"""Upkeep of stored change tables: late corrections and compaction."""
+"""Upkeep of stored change tables: late corrections, compaction and consistency checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.times import floor_to, utc_date
+from trendlens.functions.ratios import percentage_change
+from trendlens.functions.times import floor_to, shift_time, time_bucket, utc_date
 from trendlens.functions.windows import MINUTE_WINDOWS, Windows
 from trendlens.operators.averages import as_changes
 from trendlens.operators.cleaning import distinct_changes, with_values
@@ -17,6 +18,9 @@ from trendlens.sources.versioned import VersionedTable
 _ROW_KEY = ["nationality", "start_time"]
 _PANES = "nationality string, pane bigint, rows bigint, count bigint, sum bigint"
 
+# Two doubles agree if they differ by no more than this, relative to their size.
+_TOLERANCE = 1e-9
+
 
 class CorrectableChanges:
     """A change table, split by day, that can be repaired when late observations turn up.
@@ -113,3 +117,45 @@ def compact(changes: DataFrame, path: str) -> DataFrame:
         )
     )
     return dated.groupBy("day").agg(F.count("*").alias("rows_in")).join(written, "day", "left")
+
+
+def audit(changes: DataFrame, windows: Windows = MINUTE_WINDOWS) -> DataFrame:
+    """Count, for each UTC day, the stored changes that an undisturbed stream would not have left.
+
+    ``extra_copies`` come from retried writes, ``wrong_bounds`` from other settings, and a
+    ``wrong_percentage`` does not follow from its averages. In a ``broken_chain``, the previous
+    average is not the one stored a slide earlier, as happens when a stream loses its state.
+    """
+    start = F.col("start_time")
+    prev_start = shift_time(start, -windows.slide)
+    right_bounds = (
+        (start == time_bucket(start, windows.slide))
+        & (F.col("end_time") == shift_time(start, windows.length))
+        & (F.col("prev_start_time") == prev_start)
+        & (F.col("prev_end_time") == shift_time(prev_start, windows.length))
+    )
+    values = [name for name in changes.columns if name not in _ROW_KEY]
+    stored = changes.groupBy(*_ROW_KEY).agg(
+        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in values)
+    )
+    earlier = stored.select(
+        "nationality", start.alias("prev_start_time"), F.struct("avg_age").alias("earlier")
+    )
+    increase = percentage_change(F.col("avg_age"), F.col("prev_avg_age"))
+    chained = F.col("earlier").isNull() | _agree(F.col("prev_avg_age"), F.col("earlier.avg_age"))
+    return (
+        stored.join(earlier, ["nationality", "prev_start_time"], "left")
+        .groupBy(utc_date(start).alias("day"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.sum(F.col("copies") - 1).alias("extra_copies"),
+            F.count_if(~right_bounds).alias("wrong_bounds"),
+            F.count_if(~_agree(F.col("percentage_increase"), increase)).alias("wrong_percentage"),
+            F.count_if(~chained).alias("broken_chain"),
+        )
+    )
+
+
+def _agree(found: Column, expected: Column) -> Column:
+    close = F.abs(found - expected) <= _TOLERANCE * (1 + F.abs(expected))
+    return found.eqNullSafe(expected) | F.coalesce(close, F.lit(False))

@@ -69,6 +69,14 @@ GROUP_MEMBERSHIP_AVERAGE_SQL = f"""
     FROM {sql.windowed(sql.GROUP_MEMBERS)} GROUP BY nationality, s"""
 
 
+def window_over_window_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare each 1-minute average with the one ten seconds earlier."""
+    return window_changes(read_table(spark, sf_dir, "observations"))
+
+
+WINDOW_OVER_WINDOW_CHANGE_SQL = sql.changes(sql.windowed(sql.OBSERVATIONS))
+
+
 def day_over_day_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare each 1-minute average with that of the same minute a day earlier."""
     return window_changes(read_table(spark, sf_dir, "observations"), offset="1 day")

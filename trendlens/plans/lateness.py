@@ -51,3 +51,19 @@ WATERMARK_BIAS_BY_WINDOW_SQL = f"""
 def approx_arrival_delay_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate each day's median, 95th and 99th percentile of the arrival delay."""
     return lateness.daily_delays(read_table(spark, sf_dir, "observations"))
+
+
+def faulty_clock_sightings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the devices sighted under a clock that ran ahead or had been reset."""
+    return lateness.faulty_clocks(read_table(spark, sf_dir, "observations"))
+
+
+FAULTY_CLOCK_SIGHTINGS_SQL = f"""
+    SELECT device_id, count(*) FILTER (micros > 0) AS ahead, count(*) FILTER (micros < 0) AS reset,
+           max(micros / 1e6) FILTER (micros > 0) AS most_seconds_ahead,
+           max(received_at) AS last_received
+    FROM (SELECT *, date_diff('microsecond', received_at, event_time) AS micros
+          FROM {sql.OBSERVATIONS})
+    WHERE device_id IS NOT NULL
+      AND event_time NOT BETWEEN received_at - INTERVAL 30 DAY AND received_at
+    GROUP BY device_id"""

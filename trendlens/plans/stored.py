@@ -179,6 +179,34 @@ COMPACT_CHANGE_TABLE_SQL = f"""
     FROM (SELECT *, count(*) AS copies FROM {sql.STORED_CHANGES} GROUP BY ALL) GROUP BY day"""
 
 
+def audit_change_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each day's stored changes that are repeated, misshapen or inconsistent."""
+    return maintenance.audit(read_table(spark, sf_dir, "stored_changes"))
+
+
+def _differs_sql(found: str, expected: str) -> str:
+    return f"""{found} IS DISTINCT FROM {expected}
+        AND coalesce(abs({found} - {expected}) > 1e-9 * (1 + abs({expected})), true)"""
+
+
+AUDIT_CHANGE_TABLE_SQL = f"""
+    WITH stored AS (
+        SELECT *, {sql.change("avg_age", "prev_avg_age")} AS increase, count(*) AS copies
+        FROM {sql.STORED_CHANGES} GROUP BY ALL)
+    SELECT c.start_time::DATE AS day, count(*) AS changes,
+           sum(c.copies - 1)::BIGINT AS extra_copies,
+           count(*) FILTER (epoch(c.start_time) % 10 <> 0
+               OR c.end_time <> c.start_time + INTERVAL 60 SECOND
+               OR c.prev_start_time <> c.start_time - INTERVAL 10 SECOND
+               OR c.prev_end_time <> c.start_time + INTERVAL 50 SECOND) AS wrong_bounds,
+           count(*) FILTER ({_differs_sql("c.percentage_increase", "c.increase")})
+               AS wrong_percentage,
+           count(p.copies) FILTER ({_differs_sql("c.prev_avg_age", "p.avg_age")}) AS broken_chain
+    FROM stored c LEFT JOIN stored p
+      ON c.nationality = p.nationality AND c.prev_start_time = p.start_time
+    GROUP BY day"""
+
+
 def merge_late_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the changes of the punctual observations, then repair them with the late ones."""
     observations = read_table(spark, sf_dir, "observations")

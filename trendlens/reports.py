@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trendlens.functions.durations import Duration
 from trendlens.functions.windows import MINUTE_WINDOWS

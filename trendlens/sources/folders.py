@@ -74,6 +74,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def remember(spark: SparkSession, path: str, text: str) -> str:
+    """Return the text kept in a small file, storing ``text`` there the first time."""
+    if not exists(spark, path):
+        write_text(spark, path, text)
+    return read_text(spark, path)
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that is still free."""
     file_system, origin = _locate(spark, source)

@@ -11,6 +11,7 @@ from trendlens.functions.durations import Duration, interval_text
 from trendlens.functions.windows import DEFAULT_DELAY, HOUR_WINDOWS, Windows
 from trendlens.operators.cleaning import with_values
 from trendlens.operators.devices import device_sketch
+from trendlens.sources import folders
 from trendlens.sources.versioned import VersionedTable
 from trendlens.streaming.sinks import StreamJob, to_function, to_parquet
 from trendlens.streaming.windows import closed_windows, sliding_window
@@ -69,8 +70,13 @@ def append_visits(
     return replace(to_parquet(visits, path, checkpoint), options=_MERGE_EARLY)
 
 
-def device_table(spark: SparkSession, path: str, buckets: int = 8) -> VersionedTable:
-    """Open a table with one row for each device. Always open it with the same ``buckets``."""
+def device_table(spark: SparkSession, path: str, buckets: int | None = None) -> VersionedTable:
+    """Open a table with one row for each device. An upsert rewrites the buckets it touches.
+
+    A new table gets ``buckets``, by default one for each core, and keeps that number for good.
+    """
+    wanted = buckets or spark.sparkContext.defaultParallelism
+    buckets = int(folders.remember(spark, f"{path}/_buckets", str(wanted)))
     return VersionedTable(spark, path, DEVICES, F.pmod(F.xxhash64("device_id"), F.lit(buckets)))
 
 

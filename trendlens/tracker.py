@@ -19,6 +19,10 @@ from trendlens.streaming.sinks import StreamJob, to_console, to_parquet
 from trendlens.streaming.windows import closed_changes
 
 
+class CheckpointMismatch(ValueError):
+    """A stream cannot safely start, because its checkpoint does not fit its settings or output."""
+
+
 class Tracker:
     """One deployment. Its steps can run in different processes, and none of them deletes a file."""
 
@@ -74,21 +78,27 @@ class Tracker:
         return self.moving_average_report(), self.top_nationalities_report()
 
     def _checkpoint(self) -> str:
-        """Return the stream's checkpoint, refusing one whose open windows mean something else.
+        """Return the stream's checkpoint, refusing one that would corrupt or lose results.
 
         Each output format has its own, so a look at the console costs the table no messages.
         """
-        settings, windows = self.settings, self.settings.windows
+        spark, settings, windows = self.spark, self.settings, self.settings.windows
         checkpoint = f"{settings.checkpoint_dir}/{settings.output_format}"
-        note = f"{checkpoint}.settings"
+        # Spark would number the batches from zero again, and skip those the table already has.
+        if (
+            settings.output_format == "parquet"
+            and folders.exists(spark, f"{settings.output_dir}/_spark_metadata")
+            and not folders.exists(spark, checkpoint)
+        ):
+            raise CheckpointMismatch(f"{settings.output_dir} was written with another checkpoint")
+
         wanted = (
             f"window {windows.length} s, slide {windows.slide} s, "
             f"offset {windows.offset(settings.offset)} s, whole groups {settings.whole_groups}"
         )
-        if not folders.exists(self.spark, note):
-            folders.write_text(self.spark, note, wanted)
-        elif (found := folders.read_text(self.spark, note)) != wanted:
-            raise ValueError(f"{checkpoint} was made with {found}; use new folders for {wanted}")
+        found = folders.remember(spark, f"{checkpoint}.settings", wanted)
+        if found != wanted:
+            raise CheckpointMismatch(f"{checkpoint} was made with {found}, not with {wanted}")
         return checkpoint
 
     def _measured(self, messages: DataFrame) -> tuple[DataFrame, Measure]:
