@@ -32,7 +32,7 @@ def shift_time(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
 
 
-def floor_to(number: Column, step: int) -> Column:
+def floor_to(number: Column, step: int | Column) -> Column:
     """Return the greatest multiple of ``step`` not above ``number``, which may be negative."""
     return number - F.pmod(number, F.lit(step))
 

@@ -13,8 +13,34 @@ from trendlens.functions.times import floor_to
 
 
 @dataclass(frozen=True)
-class Windows:
-    """Half-open windows of ``length`` seconds, one starting at every multiple of ``slide``."""
+class WindowGrid:
+    """Half-open windows of ``length`` seconds, one starting at every multiple of ``slide``.
+
+    Given as columns, the two may differ from row to row.
+    """
+
+    length: int | Column
+    slide: int | Column
+
+    def first_start(self, second: Column) -> Column:
+        """Return the start of the earliest window that holds an epoch second."""
+        return floor_to(second - self.length, self.slide) + self.slide
+
+    def last_start(self, second: Column) -> Column:
+        """Return the start of the latest window that holds an epoch second."""
+        return floor_to(second, self.slide)
+
+    def bounds(self, start: Column, prefix: str = "") -> list[Column]:
+        """Turn a start in epoch seconds into the columns ``start_time`` and ``end_time``."""
+        return [
+            F.timestamp_seconds(start).alias(f"{prefix}start_time"),
+            F.timestamp_seconds(start + self.length).alias(f"{prefix}end_time"),
+        ]
+
+
+@dataclass(frozen=True)
+class Windows(WindowGrid):
+    """Sliding windows of one fixed, checked length and slide."""
 
     length: int
     slide: int
@@ -46,27 +72,6 @@ class Windows:
             )
         return seconds
 
-    def first_start(self, second: Column) -> Column:
-        """Return the start of the earliest window that holds an epoch second."""
-        return floor_to(second - self.length, self.slide) + self.slide
-
-    def last_start(self, second: Column) -> Column:
-        """Return the start of the latest window that holds an epoch second."""
-        return floor_to(second, self.slide)
-
-    def starts(self, second: Column, reach: int = 0) -> Column:
-        """List the starts of the windows that overlap ``second`` to ``second + reach``."""
-        return F.sequence(
-            self.first_start(second), self.last_start(second + reach), F.lit(self.slide)
-        )
-
-    def bounds(self, start: Column, prefix: str = "") -> list[Column]:
-        """Turn a start in epoch seconds into the columns ``start_time`` and ``end_time``."""
-        return [
-            F.timestamp_seconds(start).alias(f"{prefix}start_time"),
-            F.timestamp_seconds(start + self.length).alias(f"{prefix}end_time"),
-        ]
-
 
 MINUTE_WINDOWS = Windows.of("1 minute", "10 seconds")
 HOUR_WINDOWS = Windows.of("1 hour", "10 minutes")

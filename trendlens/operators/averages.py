@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.durations import DAY, HOUR, MINUTE, Duration
 from trendlens.functions.ratios import percentage_change
 from trendlens.functions.times import floor_to
-from trendlens.functions.windows import MINUTE_WINDOWS, Windows
+from trendlens.functions.windows import MINUTE_WINDOWS, WindowGrid, Windows
 from trendlens.operators.cleaning import with_values
 from trendlens.operators.totals import (
     AGE,
@@ -88,15 +88,21 @@ def as_averages(totals: DataFrame, windows: Windows, measure: Measure) -> DataFr
     )
 
 
-def as_changes(pairs: DataFrame, windows: Windows, measure: Measure, offset: int) -> DataFrame:
-    """Present paired window totals as a change table."""
+def as_changes(
+    pairs: DataFrame,
+    windows: WindowGrid,
+    measure: Measure,
+    offset: int | Column,
+    *extra: Column | str,
+) -> DataFrame:
+    """Present paired window totals as a change table, followed by any ``extra`` columns."""
     return with_values(pairs, "rows", "prev_rows").select(
-        *change_columns(windows, measure, offset, mean(), mean("prev_"))
+        *change_columns(windows, measure, offset, mean(), mean("prev_")), *extra
     )
 
 
 def change_columns(
-    windows: Windows, measure: Measure, offset: int, current: Column, previous: Column
+    windows: WindowGrid, measure: Measure, offset: int | Column, current: Column, previous: Column
 ) -> list[Column]:
     """Select the eight columns of a change table, given the later window's ``start``."""
     return [

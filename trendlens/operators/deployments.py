@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import logging
 import math
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.durations import duration_seconds
-from trendlens.functions.windows import Windows
-from trendlens.operators.averages import window_changes
+from trendlens.functions.times import floor_to
+from trendlens.functions.windows import WindowGrid, Windows
+from trendlens.operators.averages import as_changes
 from trendlens.operators.cleaning import with_values
-from trendlens.operators.totals import Measure, presum
+from trendlens.operators.totals import AGE, TOTALS, measure_panes, paired_totals
 from trendlens.settings import OUTPUT_FORMATS
 from trendlens.sources import schemas
 from trendlens.sources.exports import export_report
-from trendlens.sources.scratch import materialize
 from trendlens.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
+_SHAPE = ["length", "slide"]
+
 
 def check_settings(settings: DataFrame) -> DataFrame:
     """Add each window's ``length`` and ``slide`` in seconds, and any ``reason`` for refusal."""
@@ -57,22 +58,28 @@ def report_refusals(checked: DataFrame, results_dir: str) -> str | None:
 def changes_by_setting(observations: DataFrame, checked: DataFrame) -> DataFrame:
     """Build the change table of every valid deployment, told apart by ``setting_id``.
 
-    The observations are read once, into panes fine enough for all the windows. Deployments with
-    the same window and slide share their work.
+    The observations are read once, into panes fine enough for all the windows. From there the
+    window's shape is just another key, so deployments with the same shape share their work.
     """
-    valid = checked.where(F.col("reason").isNull()).select("setting_id", "length", "slide")
-    # The distinct shapes are configuration, not data, and decide what the plan looks like.
-    shapes = [Windows(*row) for row in sorted(valid.select("length", "slide").distinct().collect())]
-    result = empty_table(observations.sparkSession, f"setting_id bigint, {schemas.CHANGES}")
+    valid = checked.where(F.col("reason").isNull()).select("setting_id", *_SHAPE)
+    # The distinct shapes are configuration, not data, and become constants in the plan.
+    shapes = [Windows(*row) for row in valid.select(*_SHAPE).distinct().collect()]
     if not shapes:
-        return result
+        return empty_table(observations.sparkSession, f"setting_id bigint, {schemas.CHANGES}")
 
     finest = math.gcd(*(windows.pane for windows in shapes))
-    totals = materialize(presum(with_values(observations, "nationality"), finest))
-    tables = (
-        window_changes(totals, windows, Measure(count="count")).withColumns(
-            {"length": F.lit(windows.length), "slide": F.lit(windows.slide)}
-        )
-        for windows in shapes
+    keys, grid = [*_SHAPE, "nationality"], WindowGrid(F.col("length"), F.col("slide"))
+    panes = (
+        measure_panes(with_values(observations, "nationality"), finest)
+        .select("*", F.inline(F.array(*map(_as_struct, shapes))))
+        .groupBy(*keys, floor_to(F.col("pane"), F.col("pane_length")).alias("pane"))
+        .agg(*(F.sum(total).alias(total) for total in TOTALS))
     )
-    return reduce(DataFrame.union, tables).join(valid, ["length", "slide"]).select(*result.columns)
+    pairs = paired_totals(panes, grid, keys, grid.slide).join(valid, _SHAPE)
+    changes = as_changes(pairs, grid, AGE, grid.slide, "setting_id")
+    return changes.select("setting_id", *changes.columns[:-1])
+
+
+def _as_struct(windows: Windows) -> Column:
+    seconds = {"length": windows.length, "slide": windows.slide, "pane_length": windows.pane}
+    return F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in seconds.items()))

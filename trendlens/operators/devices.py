@@ -77,14 +77,14 @@ def distinct_devices(sketches: DataFrame, windows: Windows = WEEK_WINDOWS) -> Da
     """Estimate the distinct devices in windows of whole days from :func:`daily_sketches`."""
     if windows.pane % DAY:
         raise ValueError("Daily sketches can only answer windows of whole days")
-    midnight = F.unix_date("day").cast("bigint") * DAY
+    panes = sketches.withColumn("pane", F.unix_date("day").cast("bigint") * DAY)
     return (
-        sketches.withColumn("start", F.explode(windows.starts(midnight)))
-        .groupBy("nationality", *windows.bounds(F.col("start")))
+        group_by_window(panes, windows, ["nationality"])
         .agg(
             F.sum("observations").alias("observations"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"),
         )
+        .select("nationality", *windows.bounds(F.col("start")), "observations", "devices")
     )
 
 

@@ -19,36 +19,39 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     """
     low, high = F.least(source, target).alias("low"), F.greatest(source, target).alias("high")
     edges = _store_edges(edges.select(high, low))
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+    while True:
+        parents = _parents(edges)
+        # In a star, a node that has a smaller neighbour has no other edge.
+        if parents.where(F.col("degree") > 1).isEmpty():
+            break
+        edges = _small_star(_large_star(edges, parents))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(edges.select("low", "low").distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that end's own smallest neighbour."""
-    parents = _parents(edges).withColumnRenamed("high", "low")
-    moved = look_up(edges, parents, ["low"], spread_by=["high"])
+    moved = look_up(edges, parents.withColumnRenamed("node", "low"), ["low"], spread_by=["high"])
     return moved.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and all its smaller neighbours, to the smallest of them."""
+    smallest = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    joined = look_up(edges, _parents(edges), ["high"], spread_by=["low"])
+    joined = look_up(edges, smallest, ["high"], spread_by=["low"])
     return _store_edges(joined.select(moved.alias("high"), F.col("parent").alias("low")))
 
 
 def _parents(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
+    """Store the smallest neighbour and the degree of each node that has a smaller neighbour."""
+    return materialize(
+        edges.select(F.explode(F.array("low", "high")).alias("node"), "low")
+        .groupBy("node")
+        .agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
+        .where(F.col("parent") < F.col("node"))
+    )
 
 
 def _store_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("high") != F.col("low")).distinct())
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Tell whether every node that has a smaller neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    tangled = (F.max("is_high") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()

@@ -16,7 +16,7 @@ from trendlens.functions.times import floor_to, shift_time, utc_date
 from trendlens.functions.windows import DEFAULT_DELAY, MINUTE_WINDOWS, Windows
 from trendlens.operators.cleaning import with_values
 from trendlens.operators.ordered import with_earlier_max
-from trendlens.operators.totals import AGE, group_by_window, pane_totals
+from trendlens.operators.totals import AGE, TOTALS, group_by_window, pane_totals
 
 CANDIDATE_DELAYS = (0, 10, MINUTE, 5 * MINUTE, 30 * MINUTE, HOUR, DAY)
 
@@ -79,7 +79,7 @@ def watermark_bias(
     panes = (
         _arrivals(observations, windows, ["nationality"])
         .groupBy("nationality", pane, lost_up_to.alias("lost_up_to"))
-        .agg(*(F.sum(total).alias(total) for total in ("rows", "count", "sum")))
+        .agg(*(F.sum(total).alias(total) for total in TOTALS))
     )
     results = {
         "observations": F.sum("rows"),

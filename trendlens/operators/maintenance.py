@@ -16,7 +16,8 @@ from trendlens.sources.tables import append_once, read_stored, write_partitioned
 from trendlens.sources.versioned import VersionedTable
 
 _ROW_KEY = ["nationality", "start_time"]
-_PANES = "nationality string, pane bigint, rows bigint, count bigint, sum bigint"
+_PANES = "nationality string, pane bigint, rows bigint, count bigint, sum bigint, batch string"
+_INITIAL = "initial"
 
 # Two doubles agree if they differ by no more than this, relative to their size.
 _TOLERANCE = 1e-9
@@ -44,9 +45,8 @@ class CorrectableChanges:
 
     def create(self, observations: DataFrame) -> None:
         """Fill a new table from the observations known so far."""
-        self._panes(observations).write.parquet(f"{self.panes_dir}/batch=initial")
-        pairs = self._pairs(read_stored(self.spark, self.panes_dir, _PANES))
-        self.table.replace(self._changes(pairs).withColumn("action", F.lit("unchanged")))
+        self._panes(observations).write.parquet(f"{self.panes_dir}/batch={_INITIAL}")
+        self.table.replace(self._changes(self._pairs(self._stored_panes()), F.lit("unchanged")))
 
     def merge_late(self, late: DataFrame, label: str) -> None:
         """Upsert the changes that a delivery of ``late`` observations touches.
@@ -55,8 +55,7 @@ class CorrectableChanges:
         """
         batch = f"late-{label}"
         append_once(self._panes(late), self.panes_dir, batch)
-        panes = read_stored(self.spark, self.panes_dir, f"{_PANES}, batch string")
-        is_new = F.col("batch") == batch
+        panes, is_new = self._stored_panes(), F.col("batch") == batch
 
         # Panes that share a change with a new pane lie in its stretch of time or next to it.
         reach = self.windows.length + self.windows.slide
@@ -64,38 +63,32 @@ class CorrectableChanges:
         neighbours = F.explode(F.array(stretch - reach, stretch, stretch + reach))
         affected = panes.where(is_new).select("nationality", neighbours.alias("stretch"))
         nearby = (
-            panes.withColumns({"stretch": stretch, "new": is_new.cast("int")})
+            panes.withColumn("stretch", stretch)
             .join(affected, ["nationality", "stretch"], "left_semi")
-            .drop("stretch", "batch")
+            .drop("stretch")
+            .withColumn("new", is_new.cast("int"))
+            .withColumn("initial", (F.col("batch") == _INITIAL).cast("int"))
         )
         touched = self._pairs(nearby).where(F.col("new") + F.col("prev_new") > 0)
-        self.table.upsert(self._changes(touched), _apply_corrections, batch)
+        was_there = F.least("initial", "prev_initial") > 0
+        corrections = self._changes(touched, F.when(was_there, "updated").otherwise("inserted"))
+        self.table.upsert(corrections, _replace_rows, batch)
 
     def _panes(self, observations: DataFrame) -> DataFrame:
         return measure_panes(with_values(observations, "nationality"), self.windows.pane)
 
+    def _stored_panes(self) -> DataFrame:
+        return read_stored(self.spark, self.panes_dir, _PANES)
+
     def _pairs(self, panes: DataFrame) -> DataFrame:
-        return paired_totals(panes, self.windows, ["nationality"], self.windows.slide)
+        return paired_totals(panes.drop("batch"), self.windows, ["nationality"], self.windows.slide)
 
-    def _changes(self, pairs: DataFrame) -> DataFrame:
-        return as_changes(pairs, self.windows, AGE, self.windows.slide)
+    def _changes(self, pairs: DataFrame, action: Column) -> DataFrame:
+        return as_changes(pairs, self.windows, AGE, self.windows.slide, action.alias("action"))
 
 
-def _apply_corrections(stored: DataFrame, corrected: DataFrame) -> DataFrame:
-    values = [name for name in corrected.columns if name not in _ROW_KEY]
-    old = stored.select(*_ROW_KEY, F.struct(*values).alias("old"), "action")
-    new = corrected.select(*_ROW_KEY, F.struct(*values).alias("new"))
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNotNull() & (F.col("action") == "unchanged"), "updated")
-        .otherwise(F.col("action"))
-    )
-    return (
-        old.join(new, _ROW_KEY, "full")
-        .select(*_ROW_KEY, F.coalesce("new", "old").alias("row"), action.alias("action"))
-        .select(*_ROW_KEY, "row.*", "action")
-        .select(*stored.columns)
-    )
+def _replace_rows(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    return stored.join(corrections, _ROW_KEY, "left_anti").unionByName(corrections)
 
 
 def compact(changes: DataFrame, path: str) -> DataFrame:

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trendlens.functions.times import bucket_seconds, floor_to
-from trendlens.functions.windows import Windows
+from trendlens.functions.windows import WindowGrid
 
-# Short enough to spread a key over many tasks, yet only 1% of the panes go to two blocks.
-_WINDOW_LENGTHS_PER_BLOCK = 100
+# Few enough to spread a key over many tasks, and enough for most panes to go to one block only.
+_WINDOWS_PER_BLOCK = 512
+
+TOTALS = ("rows", "count", "sum")
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ def presum(rows: DataFrame, pane: int, measure: Measure = AGE) -> DataFrame:
 
 
 def group_by_window(
-    panes: DataFrame, windows: Windows, keys: Sequence[str], offset: int = 0
+    panes: DataFrame, windows: WindowGrid, keys: Sequence[str], offset: int | Column = 0
 ) -> GroupedData:
     """Group pane rows by ``keys`` and the ``start`` second of each window that holds them.
 
@@ -94,21 +96,23 @@ def group_by_window(
     copies never cross the network. The grouping therefore includes a ``block`` column.
     """
     pane, block = F.col("pane"), F.col("block")
-    size = windows.length // windows.slide * windows.slide * _WINDOW_LENGTHS_PER_BLOCK
-    shifts = [(0, offset)] if offset <= windows.length else [(0, 0), (offset, offset)]
-    runs = [
-        F.struct(
-            windows.first_start(pane + early).alias("first"),
-            windows.last_start(pane + late).alias("last"),
+    size = windows.slide * _WINDOWS_PER_BLOCK
+
+    def run(earliest: Column, latest: Column) -> Column:
+        return F.struct(
+            windows.first_start(earliest).alias("first"), windows.last_start(latest).alias("last")
         )
-        for early, late in shifts
-    ]
+
+    later = pane + offset
+    runs = F.when(F.lit(offset) <= windows.length, F.array(run(pane, later))).otherwise(
+        F.array(run(pane, pane), run(later, later))
+    )
     blocks = F.sequence(floor_to(F.col("first"), size), "last", F.lit(size))
     starts = F.sequence(
         F.greatest("first", block), F.least("last", block + (size - 1)), F.lit(windows.slide)
     )
     return (
-        panes.select("*", F.inline(F.array(*runs)))
+        panes.select("*", F.inline(runs))
         .withColumn("block", F.explode(blocks))
         .repartition(*keys, block)
         .withColumn("start", F.explode(starts))
@@ -116,14 +120,14 @@ def group_by_window(
     )
 
 
-def window_totals(panes: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+def window_totals(panes: DataFrame, windows: WindowGrid, keys: Sequence[str]) -> DataFrame:
     """Add up pane totals for each key and non-empty window, known by its ``start`` second."""
     sums = [F.sum(name).alias(name) for name in _total_names(panes, keys)]
     return group_by_window(panes, windows, keys).agg(*sums).drop("block")
 
 
 def paired_totals(
-    panes: DataFrame, windows: Windows, keys: Sequence[str], offset: int
+    panes: DataFrame, windows: WindowGrid, keys: Sequence[str], offset: int | Column
 ) -> DataFrame:
     """Like :func:`window_totals`, with ``prev_`` totals for the window ``offset`` seconds earlier.
 
