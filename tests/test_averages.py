@@ -137,6 +137,11 @@ def test_any_window_shape_matches_brute_force_around_the_epoch(spark, length, sl
     )
 
 
+def test_a_key_cannot_take_the_name_of_a_working_column():
+    with pytest.raises(ValueError, match="reserved"):
+        Measure(key="Block")
+
+
 def test_cleaning_maps_case_fully_but_does_not_compose_letters(spark):
     spellings = [" straße\n", "STRASSE", "ﬁ", "é", "e\N{COMBINING ACUTE ACCENT}", " \t", None]
     seen = [(0, None, name, 30) for name in spellings] + [(0, 1, "A", 121), (0, 1, "A", -1)]

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.builders import FIVE_MESSAGES, MUCH_LATER, time_text
+from tests.builders import FIVE_MESSAGES, MUCH_LATER, rows, time_text
 from trendlens.cli import main
 from trendlens.plans.catalog import JOBS
 from trendlens.sources.tables import read_stored
@@ -18,9 +18,10 @@ def bodies(tmp_path):
         participants = [dict(zip(("device_id", "nationality", "age"), m)) for m in members]
         return json.dumps({"timestamp": time_text(time), "participants": participants})
 
-    path = tmp_path / "bodies.txt"
+    path = tmp_path / "requests" / "bodies.txt"
+    path.parent.mkdir()
     path.write_text("\n".join([*(body(*sent) for sent in (*FIVE_MESSAGES, MUCH_LATER)), "{}"]))
-    return [str(path), "--payload-format", "text"]
+    return [str(path.parent), "--payload-format", "text"]
 
 
 def report_names(folder):
@@ -42,6 +43,21 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, bodies, capsys):
     assert report_names(tmp_path / "results") == ["moving_avg", "top_nationalities"]
 
 
+def test_bodies_can_be_received_ranked_and_compacted_continuously(spark, tmp_path, bodies):
+    deployment = ["--root", str(tmp_path), "--window", "20 seconds"]
+    for _ in range(2):
+        main(["receive", *bodies, "--once", "--max-files", "1", *deployment])
+        main(["rank", "--once", "--places", "1", *deployment])
+    main(["track", "--once", *deployment])
+    main(["compact", str(tmp_path / "compacted"), *deployment])
+
+    boards = spark.read.parquet(str(tmp_path / "results" / "leaderboards"))
+    assert rows(boards, "start_time", "nationality") == [(0, "DE"), (10, "DE"), (60, "US")]
+    rejected = spark.read.parquet(str(tmp_path / "results" / "intake" / "rejected"))
+    assert rows(rejected, "body", "reason") == [("{}", "empty_object")]
+    assert read_stored(spark, str(tmp_path / "compacted")).count() == 9
+
+
 def test_settings_can_come_from_the_environment(spark, tmp_path, bodies, monkeypatch):
     for name in ("INPUT", "OUTPUT", "CHECKPOINT", "RESULTS"):
         monkeypatch.setenv(f"{name}_DIR", str(tmp_path / name))

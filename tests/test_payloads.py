@@ -31,10 +31,10 @@ def expected_reason(body):
 
 def test_validation_agrees_with_a_strict_parser_on_damaged_bodies(spark):
     rng = random.Random(1)
-    intact = [' {"a": [1, -2.5e3, true, null], "b\\"": {"c": "\\u00e9\\n"}}\n']
+    intact = [' {"end": [1, -2.5e3, true, null], "b\\"": {"c": "\\u00e9\\n"}}\n']
     intact += ["[1, {}]", '"x"', "12"]
     bodies = [*BROKEN_BODIES, '{"a": 1, "a": 2}', '{"": 0}', '{"end": "x"}', '{"end": {"end": 1}}']
-    for _ in range(4000):
+    for _ in range(20_000):
         text = rng.choices(intact, [7, 1, 1, 1])[0]
         for _ in range(rng.randrange(3)):
             place = rng.randrange(len(text) + 1)

@@ -6,6 +6,7 @@ import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -104,7 +105,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, numbers):
     assert rows(numbers.read()) == [(5,), (15,), (16,), (26,)]
     assert len(set(before.inputFiles()) & set(numbers.read().inputFiles())) == 1
     assert rows(before) == [(5,), (15,)]
-    assert numbers.unused_folders() == []
+    assert [Path(folder).name for folder in numbers.unused_folders()] == ["part=1"]
 
 
 def test_a_replaced_version_is_left_in_place_and_listed_as_unused(spark, numbers):
@@ -168,10 +169,24 @@ def test_the_audit_counts_each_kind_of_damage(spark):
 
 def test_working_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert all(urlparse(shared_folder(spark)).path in file for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_a_shared_folder(master):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_without_a_shared_folder(master))
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it():
+    session = session_without_a_shared_folder("local[2]")
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(shared_folder(session)).is_dir()

@@ -63,6 +63,7 @@ def test_a_crash_neither_loses_nor_repeats_a_landed_line(spark, tmp_path, crash_
     )
     assert landed_lines(inbox) == {'{"a":1}': 2, '{"b":2}': 1}
     assert rows(ingest.read_intake(spark, intake)) == [(0, 4, 3, 1)]
+    assert rows(spark.read.parquet(f"{intake}/rejected"), "body", "reason") == [("{", "malformed")]
 
 
 def test_two_receivers_can_share_an_input_folder(spark, tmp_path):

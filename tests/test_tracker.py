@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import FIVE_MESSAGES, MUCH_LATER, messages, report_lines, rows
 from trendlens import Settings, Tracker
+from trendlens.sources.folders import publishing
 from trendlens.sources.message_files import land_messages
 from trendlens.streaming.progress import batch_log
 from trendlens.tracker import CheckpointMismatch
@@ -100,6 +101,16 @@ def test_punctual_batches_give_the_same_changes_as_a_backfill(spark, settings, t
     assert rows(tracker.changes()) == rows(backfilled) != []
 
 
+def test_an_unfinished_landing_is_not_read(spark, settings, tmp_path):
+    tracker = Tracker(spark, settings)
+    with pytest.raises(RuntimeError), publishing(spark, settings.input_dir, "batch=1") as draft:
+        land_messages(messages(spark, [(1, [(1, "unfinished", 20)])]), draft)
+        raise RuntimeError("made-up crash")
+    step(tracker, [*FIVE_MESSAGES, MUCH_LATER])
+    assert tracker.changes().count() == 9
+    assert tracker.backfill(str(tmp_path / "backfill")).count() == 10
+
+
 def test_a_backfill_replaces_the_one_before(spark, settings, tmp_path):
     tracker, path = Tracker(spark, settings), str(tmp_path / "backfill")
     land(tracker, FIVE_MESSAGES[:4])
@@ -160,5 +171,5 @@ def test_a_checkpoint_is_not_resumed_with_other_windows(spark, settings):
 
 def test_a_table_is_not_continued_from_a_new_checkpoint(spark, settings, tmp_path):
     step(Tracker(spark, settings), FIVE_MESSAGES)
-    with pytest.raises(CheckpointMismatch, match="another checkpoint"):
+    with pytest.raises(CheckpointMismatch, match="not empty"):
         Tracker(spark, replace(settings, checkpoint_dir=str(tmp_path / "new"))).job()

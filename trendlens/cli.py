@@ -7,13 +7,19 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from trendlens.functions.durations import to_seconds
+from trendlens.operators.maintenance import compact
 from trendlens.operators.payloads import land_payloads, validate_payloads
+from trendlens.operators.ranking import BOARD_SIZE
 from trendlens.plans.catalog import JOBS
 from trendlens.reports import Report
 from trendlens.settings import Settings
+from trendlens.sources import schemas
+from trendlens.streaming.sinks import StreamJob
 from trendlens.tracker import CheckpointMismatch, Tracker
 
 # Each setting, the environment variable that can supply it, and its help text.
@@ -29,6 +35,7 @@ _SETTINGS = {
     "offset": ("OFFSET_DURATION", "how far back to compare, by default one slide"),
 }
 _FOLDERS = [name for name in _SETTINGS if name.endswith("_dir")]
+_PAYLOAD_SCHEMAS = {"parquet": schemas.TABLES["payloads"], "text": "body string"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -48,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    deployment = argparse.ArgumentParser(add_help=False)
+    deployment, bodies, stream, board = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     deployment.add_argument("--root", help="parent of any of the four folders that is not given")
     for name, (variable, text) in _SETTINGS.items():
         deployment.add_argument(
@@ -57,9 +64,12 @@ def _parser() -> argparse.ArgumentParser:
     deployment.add_argument(
         "--whole-groups", action="store_true", help="average the groups that hold a nationality"
     )
-    bodies = argparse.ArgumentParser(add_help=False)
     bodies.add_argument("payloads", help="Parquet with a body column, or text with a body per line")
-    bodies.add_argument("--payload-format", choices=("parquet", "text"), default="parquet")
+    bodies.add_argument("--payload-format", choices=_PAYLOAD_SCHEMAS, default="parquet")
+    stream.add_argument("--once", action="store_true", help="stop when the waiting files are done")
+    stream.add_argument("--every", type=to_seconds, default="1 second", help="time between batches")
+    stream.add_argument("--max-files", type=int, help="most files to take in one batch")
+    board.add_argument("--places", type=int, default=BOARD_SIZE, help="size of a leaderboard")
 
     parser = argparse.ArgumentParser(prog="trendlens", description="Windowed trend analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -70,15 +80,15 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("ingest", _ingest, deployment, bodies)
-    track = command("track", _track, deployment)
-    track.add_argument("--once", action="store_true", help="stop when the waiting files are done")
-    track.add_argument("--max-files", type=int, help="most files to take in one batch")
+    command("receive", _receive, deployment, bodies, stream)
+    track = command("track", _track, deployment, stream)
     track.add_argument("--console-rows", type=int, default=20, help="rows to print of each batch")
-    command("backfill", _backfill, deployment).add_argument("table", help="folder for the result")
-    report = command("report", _report, deployment)
+    command("rank", _rank, deployment, stream, board)
+    report = command("report", _report, deployment, board)
     report.add_argument("kind", choices=("moving-average", "top"))
-    report.add_argument("--places", type=int, default=3, help="size of a leaderboard")
     command("run", _run, deployment, bodies)
+    command("backfill", _backfill, deployment).add_argument("table", help="folder for the result")
+    command("compact", _compact, deployment).add_argument("table", help="new folder for the result")
     command("jobs", _list_jobs)
     job = command("job", _job)
     job.add_argument("name", choices=JOBS, metavar="name")
@@ -105,10 +115,18 @@ def _tracker(args: argparse.Namespace) -> Tracker:
     return Tracker(_session(), args.settings)
 
 
-def _payloads(args: argparse.Namespace) -> DataFrame:
-    if args.payload_format == "text":
-        return _session().read.text(args.payloads).toDF("body")
-    return _session().read.parquet(args.payloads)
+def _payloads(args: argparse.Namespace, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    reader = reader.format(args.payload_format).schema(_PAYLOAD_SCHEMAS[args.payload_format])
+    payloads = reader.load(args.payloads)
+    stamped = F.col("received_at") if "received_at" in payloads.columns else F.lit(None)
+    return payloads.withColumn("received_at", F.coalesce(stamped, F.current_timestamp()))
+
+
+def _run_stream(args: argparse.Namespace, job: StreamJob) -> None:
+    if args.once:
+        job.catch_up()
+    else:
+        job.start(args.every).awaitTermination()
 
 
 def _announce(report: Report) -> None:
@@ -119,20 +137,34 @@ def _announce(report: Report) -> None:
 def _ingest(args: argparse.Namespace) -> None:
     """Validate request bodies and land them in the input folder."""
     counts = Observation()
-    validated = validate_payloads(_payloads(args)).observe(
+    validated = validate_payloads(_payloads(args, _session().read)).observe(
         counts, F.count("*").alias("received"), F.count("reason").alias("rejected")
     )
     land_payloads(validated, args.settings.input_dir)
     print("Received {received} payloads and rejected {rejected}".format(**counts.get))
 
 
+def _receive(args: argparse.Namespace) -> None:
+    """Ingest the files of request bodies that appear in a folder, until stopped."""
+    reader = _session().readStream
+    if args.max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", args.max_files)
+    _run_stream(args, _tracker(args).receiver(_payloads(args, reader)))
+
+
 def _track(args: argparse.Namespace) -> None:
-    """Stream the input folder into the change table until stopped."""
-    job = _tracker(args).job(args.max_files, args.console_rows)
-    if args.once:
-        job.catch_up()
-    else:
-        job.start(every="1 second").awaitTermination()
+    """Stream the input folder into the change table, until stopped."""
+    _run_stream(args, _tracker(args).job(args.max_files, args.console_rows))
+
+
+def _rank(args: argparse.Namespace) -> None:
+    """Stream the input folder into a table of leaderboards, until stopped."""
+    _run_stream(args, _tracker(args).ranking_job(args.places, args.max_files))
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Copy the change table into a few files for each day."""
+    print(f"Stored {compact(_tracker(args).changes(), args.table).count()} days in {args.table}")
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -151,7 +183,7 @@ def _report(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Ingest, catch up and write both reports."""
-    for report in _tracker(args).run(_payloads(args)):
+    for report in _tracker(args).run(_payloads(args, _session().read)):
         _announce(report)
 
 

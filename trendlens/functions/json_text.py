@@ -34,16 +34,17 @@ def is_one_json_value(text: Column) -> Column:
     head of an array that ends with a token no sender can guess. The token comes out second only
     if there was one value and nothing after it.
     """
-    token = secrets.token_hex(16)
+    token = f"end_{secrets.token_hex(16)}"
 
     def second_element(ending: str, element_type: str) -> Column:
         wrapped = F.concat(F.lit("["), text, F.lit(f",{ending}]"))
         return F.get(F.from_json(wrapped, f"array<{element_type}>", _STANDARD_JSON), 1)
 
-    # An object is only skimmed when it is read as a struct, which is faster than copying it out.
-    after_object = second_element(f'{{"end":"{token}"}}', "struct<end:string>")["end"]
-    after_other = second_element(f'"{token}"', "string")
-    return F.when(starts_like(text, r"\{"), after_object).otherwise(after_other).eqNullSafe(token)
+    # Read as a struct that has none of its fields, an object is checked without being copied out.
+    # No field may match, because the parser forgives errors inside the fields that it converts.
+    after_object = second_element(f'{{"{token}":true}}', f"struct<{token}:boolean>")[token]
+    after_other = second_element(f'"{token}"', "string") == token
+    return F.when(starts_like(text, r"\{"), after_object).otherwise(after_other).eqNullSafe(True)
 
 
 def on_one_line(json: Column) -> Column:

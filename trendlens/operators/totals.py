@@ -21,6 +21,9 @@ _WINDOWS_PER_BLOCK = 512
 
 TOTALS = ("rows", "count", "sum")
 
+# Columns that sit beside the key while windows are built.
+_WORKING_COLUMNS = {*TOTALS, "pane", "block", "first", "last", "start", "window"}
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -36,6 +39,10 @@ class Measure:
     count: str | None = None
     null_key: bool = True
 
+    def __post_init__(self) -> None:
+        if self.key.lower() in _WORKING_COLUMNS:
+            raise ValueError(f"The name {self.key!r} is reserved; rename the key column")
+
     @property
     def average(self) -> str:
         """The name of the result column."""

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """Tell whether a folder exists and holds anything."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether a path names a single file."""
     file_system, location = _locate(spark, path)

@@ -74,10 +74,15 @@ class VersionedTable:
             updates.unpersist()
 
     def unused_folders(self) -> list[str]:
-        """List the versions that the table no longer reads, for a retention job to remove."""
-        used = {path.split("/")[0] for path in self._latest().parts.values()}
-        versions = list(folders.partition_folders(self.spark, self.path, "version").values())
-        return [folder for folder in versions[:-1] if folder.rsplit("/", 1)[1] not in used]
+        """List the folders that the table no longer reads, for a retention job to remove."""
+        latest = self._latest()
+        used = {f"{self.path}/{part}" for part in latest.parts.values()}
+        unused = []
+        for number, version in folders.partition_folders(self.spark, self.path, "version").items():
+            if int(number) < latest.number:
+                parts = set(folders.partition_folders(self.spark, version, _PART).values())
+                unused += sorted(parts - used) if parts & used else [version]
+        return unused
 
     def _latest(self) -> _Version:
         versions = folders.partition_folders(self.spark, self.path, "version")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.durations import DAY
 from trendlens.functions.times import shift_time, utc_date
-from trendlens.operators.payloads import hourly_intake, land_payloads, validate_payloads
+from trendlens.operators.payloads import hourly_intake, land_payloads, rejected, validate_payloads
 from trendlens.sources import folders
 from trendlens.sources.tables import append_once, read_stored, write_partitioned
 from trendlens.streaming.sinks import StreamJob, to_function
@@ -17,24 +17,28 @@ from trendlens.streaming.sinks import StreamJob, to_function
 _INTAKE = "hour_start timestamp, received bigint, landed bigint, rejected bigint"
 
 
-def land_stream(payloads: DataFrame, input_dir: str, intake_dir: str, checkpoint: str) -> StreamJob:
-    """Land each valid body once in ``input_dir``, and log the hourly counts in ``intake_dir``."""
+def land_stream(payloads: DataFrame, input_dir: str, log_dir: str, checkpoint: str) -> StreamJob:
+    """Land each valid body once in ``input_dir``.
+
+    Under ``log_dir``, ``rejected`` receives the other payloads and ``counts`` the hourly totals.
+    """
 
     def land(batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
             land_payloads(batch, input_dir, label)
-            append_once(hourly_intake(batch), intake_dir, label)
+            append_once(rejected(batch), f"{log_dir}/rejected", label)
+            append_once(hourly_intake(batch), f"{log_dir}/counts", label)
         finally:
             batch.unpersist()
 
     return to_function(validate_payloads(payloads), land, checkpoint)
 
 
-def read_intake(spark: SparkSession, intake_dir: str) -> DataFrame:
+def read_intake(spark: SparkSession, log_dir: str) -> DataFrame:
     """Add up the counts that :func:`land_stream` logged, for each UTC hour of arrival."""
     totals = (F.sum(name).alias(name) for name in ("received", "landed", "rejected"))
-    return read_stored(spark, intake_dir, _INTAKE).groupBy("hour_start").agg(*totals)
+    return read_stored(spark, f"{log_dir}/counts", _INTAKE).groupBy("hour_start").agg(*totals)
 
 
 def drop_resends(messages: DataFrame, path: str, ledger_dir: str, checkpoint: str) -> StreamJob:

@@ -15,6 +15,9 @@ from trendlens.sources import folders
 from trendlens.sources.scratch import is_local
 from trendlens.streaming.progress import count_output
 
+# Unlike Spark's default encoding, this one lets readers skip Parquet row groups by time.
+_COMPACT_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # A stream copies the session's options as it starts, so streams must start one at a time.
 _STARTING = threading.Lock()
 
@@ -46,7 +49,8 @@ class StreamJob:
 
     def _launch(self, **trigger) -> StreamingQuery:
         writer = self.writer.outputMode("append").option("checkpointLocation", self.checkpoint)
-        with _STARTING, _session_defaults(self.spark, {**self._local_options(), **self.options}):
+        options = {**_COMPACT_TIMES, **self._local_options(), **self.options}
+        with _STARTING, _session_defaults(self.spark, options):
             return writer.trigger(**trigger).start()
 
     def _local_options(self) -> dict[str, str]:

@@ -15,6 +15,8 @@ from trendlens.sources import folders, schemas
 from trendlens.sources.message_files import read_messages, stream_messages
 from trendlens.sources.tables import read_stored
 from trendlens.sources.versioned import VersionedTable
+from trendlens.streaming.ingest import land_stream
+from trendlens.streaming.leaderboards import append_leaderboards
 from trendlens.streaming.sinks import StreamJob, to_console, to_parquet
 from trendlens.streaming.windows import closed_changes
 
@@ -34,17 +36,27 @@ class Tracker:
         """Land the valid ``body`` values in the input folder, and return each payload's outcome."""
         return land_payloads(validate_payloads(payloads), self.settings.input_dir)
 
+    def receiver(self, payloads: DataFrame) -> StreamJob:
+        """Return the stream that ingests ``payloads``, logging to ``intake`` among the results."""
+        settings = self.settings
+        log_dir, checkpoint = f"{settings.results_dir}/intake", f"{settings.checkpoint_dir}/intake"
+        return land_stream(payloads, settings.input_dir, log_dir, checkpoint)
+
     def job(self, max_files: int | None = None, console_rows: int = 20) -> StreamJob:
         """Return the stream from the input folder to the change table or the console.
 
         A batch takes at most ``max_files`` files, and the console shows its first ``console_rows``.
         """
-        settings = self.settings
-        rows, measure = self._measured(stream_messages(self.spark, settings.input_dir, max_files))
-        changes = closed_changes(rows, settings.windows, settings.delay, measure, settings.offset)
-        if settings.output_format == "console":
-            return to_console(changes, self._checkpoint(), console_rows)
-        return to_parquet(changes, settings.output_dir, self._checkpoint())
+        changes, output_dir = self._closed_changes(max_files), self.settings.output_dir
+        if self.settings.output_format == "console":
+            return to_console(changes, self._checkpoint("console"), console_rows)
+        return to_parquet(changes, output_dir, self._checkpoint("parquet", output_dir))
+
+    def ranking_job(self, size: int = BOARD_SIZE, max_files: int | None = None) -> StreamJob:
+        """Return the stream from the input folder to ``leaderboards`` among the results."""
+        path = f"{self.settings.results_dir}/leaderboards"
+        checkpoint = self._checkpoint("leaderboards", path)
+        return append_leaderboards(self._closed_changes(max_files), path, checkpoint, size)
 
     def changes(self) -> DataFrame:
         """Read the changes that the stream has committed."""
@@ -77,20 +89,21 @@ class Tracker:
         self.job().catch_up()
         return self.moving_average_report(), self.top_nationalities_report()
 
-    def _checkpoint(self) -> str:
-        """Return the stream's checkpoint, refusing one that would corrupt or lose results.
+    def _closed_changes(self, max_files: int | None) -> DataFrame:
+        settings = self.settings
+        rows, measure = self._measured(stream_messages(self.spark, settings.input_dir, max_files))
+        return closed_changes(rows, settings.windows, settings.delay, measure, settings.offset)
+
+    def _checkpoint(self, sink: str, table: str | None = None) -> str:
+        """Return a sink's checkpoint, refusing one that would corrupt its ``table``.
 
-        Each output format has its own, so a look at the console costs the table no messages.
+        Each sink has its own, so a look at the console costs the tables no messages.
         """
         spark, settings, windows = self.spark, self.settings, self.settings.windows
-        checkpoint = f"{settings.checkpoint_dir}/{settings.output_format}"
-        # Spark would number the batches from zero again, and skip those the table already has.
-        if (
-            settings.output_format == "parquet"
-            and folders.exists(spark, f"{settings.output_dir}/_spark_metadata")
-            and not folders.exists(spark, checkpoint)
-        ):
-            raise CheckpointMismatch(f"{settings.output_dir} was written with another checkpoint")
+        checkpoint = f"{settings.checkpoint_dir}/{sink}"
+        # Starting over on a table that has batches already would skip or repeat them.
+        if table and folders.has_entries(spark, table) and not folders.exists(spark, checkpoint):
+            raise CheckpointMismatch(f"{table} is not empty, but {checkpoint} did not write it")
 
         wanted = (
             f"window {windows.length} s, slide {windows.slide} s, "
