@@ -15,20 +15,36 @@ WITH_SQL = [name for name, job in JOBS.items() if job.sql]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql_on_the_sample(spark, sample_dir, name, capsys):
-    result = JOBS[name].run(spark, sample_dir)
-    assert_matches_sql(result, JOBS[name].sql, sample_dir, least_rows=1)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected jobs, run side by side because a small job leaves most cores idle."""
+
+    def compare(name):
+        result = JOBS[name].run(spark, data_dir)
+        assert_matches_sql(result, JOBS[name].sql, data_dir, least_rows=1)
+        return result
+
+    selected = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    )
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    result = JOBS[name].run(spark, awkward_dir)
-    assert_matches_sql(result, JOBS[name].sql, awkward_dir, least_rows=1)
+def test_job_matches_its_sql_with_a_scalable_plan(comparisons, name, capsys):
+    comparisons[name].result().explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 def test_every_job_copes_with_empty_tables(spark, tmp_path):

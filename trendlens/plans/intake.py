@@ -25,8 +25,11 @@ _CHECKED = rf"""(
     FROM payloads)"""
 
 _ELEMENTS = f"""(
-    SELECT *, unnest(members) AS member, generate_subscripts(members, 1) AS place
-    FROM (SELECT *, json_extract(message, '$.participants[*]') AS members FROM {_CHECKED}))"""
+    SELECT payload_id, received_at, time_text, unnest(members) AS member,
+           generate_subscripts(members, 1) AS place
+    FROM (SELECT *, message ->> '$.timestamp' AS time_text,
+                 json_extract(message, '$.participants[*]') AS members
+          FROM {_CHECKED}))"""
 
 
 def ingest_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +77,7 @@ def parse_payload_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 PARSE_PAYLOAD_OBSERVATIONS_SQL = f"""
     SELECT payload_id, (place - 1)::INT AS position,
-           {sql.event_time("(message ->> '$.timestamp')")} AS event_time,
+           {sql.event_time("time_text")} AS event_time,
            CASE WHEN json_type(member, '$.device_id') LIKE '%BIGINT'
                 THEN try_cast(member ->> '$.device_id' AS BIGINT) END AS device_id,
            member ->> '$.nationality' AS nationality,
