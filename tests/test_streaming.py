@@ -24,7 +24,7 @@ from trendlens import Windows, closed_averages, closed_changes, flatten, leaderb
 from trendlens.functions.durations import DAY, HOUR
 from trendlens.sources import folders, schemas
 from trendlens.sources.tables import read_stored
-from trendlens.streaming import devices, ingest, leaderboards, replay
+from trendlens.streaming import devices, ingest, leaderboards, replay, resends
 
 
 @pytest.fixture
@@ -98,13 +98,22 @@ def test_a_dropped_copy_extends_the_day_of_suppression(
     ]
     table = messages(spark, received)
     feed = replay.Replay(replay.by_time_slices(table, batches))
-    kept, ledger, checkpoint = (str(tmp_path / name) for name in ("kept", "ledger", "checkpoint"))
+    kept, checkpoint = str(tmp_path / "kept"), str(tmp_path / "checkpoint")
     crash_after_publishing(1)
-    play_through_a_crash(feed, ingest.drop_resends(feed.stream(), kept, ledger, checkpoint))
+    play_through_a_crash(feed, resends.drop_resends(feed.stream(), kept, checkpoint))
     originals = table.where(F.col("message_id").isin(0, 4, 5, 6, 7, 8, 9))
     assert rows(read_stored(spark, kept, schemas.TABLES["messages"])) == rows(originals)
 
 
+def test_contents_are_forgotten_once_nothing_can_repeat_them(spark, tmp_path):
+    hourly = messages(spark, [(hour, [], hour * HOUR) for hour in range(100)])
+    feed = replay.Replay(replay.by_time_slices(hourly, 4))
+    kept, checkpoint = str(tmp_path / "kept"), str(tmp_path / "checkpoint")
+    query = feed.play(resends.drop_resends(feed.stream(), kept, checkpoint, within="1 hour"))
+    assert spark.read.parquet(kept).count() == 100
+    assert query.lastProgress.stateOperators[0].numRowsTotal < 2 * 30
+
+
 def test_boards_and_state_survive_a_crash_between_write_and_commit(
     spark, tmp_path, crash_after_publishing
 ):

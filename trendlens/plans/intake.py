@@ -10,7 +10,7 @@ from trendlens.plans import sql
 from trendlens.sources import schemas
 from trendlens.sources.scratch import work_folder
 from trendlens.sources.tables import read_stored, read_table
-from trendlens.streaming import ingest, replay
+from trendlens.streaming import ingest, replay, resends
 
 # DuckDB's parser also takes trailing commas, NaN and Infinity, so these are looked for separately.
 _CHECKED = rf"""(
@@ -143,11 +143,7 @@ def stream_drop_resent_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the messages in order of arrival and keep those that are not senders' retries."""
     folder = work_folder(spark, "resends")
     feed = replay.Replay(replay.by_time_slices(read_table(spark, sf_dir, "messages"), 2))
-    feed.play(
-        ingest.drop_resends(
-            feed.stream(), f"{folder}/kept", f"{folder}/ledger", f"{folder}/checkpoint"
-        )
-    )
+    feed.play(resends.drop_resends(feed.stream(), f"{folder}/kept", f"{folder}/checkpoint"))
     return read_stored(spark, f"{folder}/kept", schemas.TABLES["messages"]).select(
         "message_id", "received_at", "time_text", F.array_size("participants").alias("members")
     )

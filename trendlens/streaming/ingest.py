@@ -1,17 +1,12 @@
-"""The receiving end of the stream: landing request bodies and removing senders' retries."""
+"""The receiving end of the stream: landing request bodies as they arrive."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.durations import DAY
-from trendlens.functions.times import shift_time, utc_date
 from trendlens.operators.payloads import hourly_intake, land_payloads, rejected, validate_payloads
-from trendlens.sources import folders
-from trendlens.sources.tables import append_once, read_stored, write_partitioned
+from trendlens.sources.tables import append_once, read_stored
 from trendlens.streaming.sinks import StreamJob, to_function
 
 _INTAKE = "hour_start timestamp, received bigint, landed bigint, rejected bigint"
@@ -39,57 +34,3 @@ def read_intake(spark: SparkSession, log_dir: str) -> DataFrame:
     """Add up the counts that :func:`land_stream` logged, for each UTC hour of arrival."""
     totals = (F.sum(name).alias(name) for name in ("received", "landed", "rejected"))
     return read_stored(spark, f"{log_dir}/counts", _INTAKE).groupBy("hour_start").agg(*totals)
-
-
-def drop_resends(messages: DataFrame, path: str, ledger_dir: str, checkpoint: str) -> StreamJob:
-    """Append to ``path`` the messages that repeat none received in the 24 hours before them.
-
-    Batches must come in order of ``received_at`` and ``message_id``. A dropped copy extends the
-    24 hours too, which Spark's own deduplication cannot express. So each batch notes its last
-    copy of every content in a ledger split by day, and reads back only the days within reach.
-    """
-
-    def keep_new(batch: DataFrame, label: str) -> None:
-        days = _daily_copies(batch).persist()
-        try:
-            first_day, last_day = days.select(F.min("day"), F.max("day")).first()
-            if first_day is None:
-                return
-            # Noting a copy twice is harmless, so a replayed batch may simply append again.
-            notes = days.select("content", "last", "day")
-            write_partitioned(notes, ledger_dir, "day", mode="append")
-            in_reach = [
-                folder
-                for day, folder in folders.partition_folders(spark, ledger_dir, "day").items()
-                if str(first_day - timedelta(days=1)) <= day <= str(last_day)
-            ]
-            ledger = batch.sparkSession.read.schema(notes.drop("day").schema).parquet(*in_reach)
-            append_once(_without_recent_copy(days, ledger), path, label)
-        finally:
-            days.unpersist()
-
-    spark = messages.sparkSession
-    return to_function(messages, keep_new, checkpoint)
-
-
-def _daily_copies(messages: DataFrame) -> DataFrame:
-    """Reduce each content's copies on a UTC day to the first; the rest are certainly resends."""
-    content = F.to_json(F.struct("time_text", "participants"))
-    arrival = F.struct("received_at", "message_id")
-    return messages.groupBy(
-        F.unhex(F.sha2(content, 256)).alias("content"), utc_date("received_at").alias("day")
-    ).agg(
-        F.min_by(F.struct(*messages.columns), arrival).alias("message"),
-        F.max(arrival).alias("last"),
-    )
-
-
-def _without_recent_copy(days: DataFrame, ledger: DataFrame) -> DataFrame:
-    recent_copy = (
-        (F.col("content") == F.col("noted_content"))
-        & (F.col("noted") < F.struct("message.received_at", "message.message_id"))
-        & (F.col("message.received_at") <= shift_time("noted.received_at", DAY))
-    )
-    return days.join(ledger.toDF("noted_content", "noted"), recent_copy, "left_anti").select(
-        "message.*"
-    )

@@ -48,7 +48,7 @@ class StreamJob:
         return query
 
     def _launch(self, **trigger) -> StreamingQuery:
-        writer = self.writer.outputMode("append").option("checkpointLocation", self.checkpoint)
+        writer = self.writer.option("checkpointLocation", self.checkpoint)
         options = {**_COMPACT_TIMES, **self._local_options(), **self.options}
         with _STARTING, _session_defaults(self.spark, options):
             return writer.trigger(**trigger).start()
@@ -92,7 +92,10 @@ def to_console(rows: DataFrame, checkpoint: str, shown: int = 20) -> StreamJob:
 
 
 def to_function(
-    rows: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str
+    rows: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    output_mode: str = "append",
 ) -> StreamJob:
     """Call ``handle(batch, label)`` for each batch.
 
@@ -104,7 +107,8 @@ def to_function(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{batch_id:010d}")
 
-    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(labelled), checkpoint)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(labelled)
+    return StreamJob(rows.sparkSession, writer, checkpoint)
 
 
 @contextmanager
