@@ -33,7 +33,8 @@ STREAM_MOVING_AVERAGE_SQL = sql.closed(
 
 def stream_late_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Average observations delivered week by week; late ones count only in windows still open."""
-    feed = replay.Replay(replay.by_week(read_table(spark, sf_dir, "observations")))
+    deliveries = replay.by_week(read_table(spark, sf_dir, "observations"))
+    feed = replay.Replay(deliveries.drop("device_id", "received_at"))
     return replay.record(closed_averages(feed.stream()).drop("values"), feed.play)
 
 
