@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import changes, in_order, observations, rows
 from trendlens.functions.durations import DAY, HOUR
+from trendlens.functions.windows import Windows
 from trendlens.operators.correlation import correlate_hourly_ages
-from trendlens.operators.devices import attribute_history
+from trendlens.operators.devices import attribute_history, device_average
 from trendlens.operators.distributions import age_statistics
 from trendlens.operators.history import outliers, streaks
 from trendlens.operators.ordered import with_earlier_max, with_row_number
@@ -87,6 +88,22 @@ def test_device_versions_do_not_depend_on_the_chunk(spark, chunk):
     ]
 
 
+@pytest.mark.parametrize("length, slide", [(7, 3), (2 * DAY, DAY)])
+def test_each_device_gives_its_last_age_to_a_window(spark, length, slide):
+    rng = random.Random(8)
+    ages = [-(2**31), -1, 0, 30, 31, 2**31 - 1]
+    times = [rng.randrange(-900, 900) * slide // 3 + rng.choice([0, 0.000001]) for _ in range(3000)]
+    seen = sorted((time, rng.randrange(3), "A", rng.choice(ages)) for time in times)
+    expected = []
+    for start in range(-310 * slide, 310 * slide, slide):
+        last = {device: age for time, device, _, age in seen if start <= time < start + length}
+        if last:
+            expected.append((start, len(last), sum(last.values()) / len(last)))
+
+    result = device_average(observations(spark, seen), Windows(length, slide))
+    assert rows(result, "start_time", "devices", "avg_age") == expected
+
+
 @pytest.mark.parametrize("tile_keys, tile_hours", [(100, 1000), (3, 7)])
 def test_correlations_do_not_depend_on_the_tiles(spark, tile_keys, tile_hours):
     rng = random.Random(4)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trendlens.functions.durations import DAY, HOUR, Duration
+from trendlens.functions.durations import DAY, HOUR, MINUTE, Duration
 from trendlens.functions.times import bucket_seconds, utc_date
 from trendlens.functions.windows import HOUR_WINDOWS, MINUTE_WINDOWS, WEEK_WINDOWS, Windows
 from trendlens.operators.averages import change_columns
@@ -20,6 +22,9 @@ _SKETCH_BITS = 14
 # A task follows one device for this many window lengths, so about 1% of its panes are borrowed.
 _WINDOWS_PER_CHUNK = 100
 
+# The microseconds within a pane this long still fit in 31 bits.
+_LONGEST_PANE = 30 * MINUTE
+
 
 def device_average(observations: DataFrame, windows: Windows = MINUTE_WINDOWS) -> DataFrame:
     """Average one age for each device in a window: the last it reported, the greatest on a tie."""
@@ -156,8 +161,9 @@ def _device_totals(observations: DataFrame, windows: Windows) -> DataFrame:
     their windows.
     """
     keys, pane = ["nationality", "device_id"], F.col("pane")
-    last_age = F.max(F.struct("event_time", "age"))["age"].alias("last_age")
-    panes = pane_totals(observations, windows.pane, keys, [*AGE.totals(), last_age])
+    length = math.gcd(windows.pane, _LONGEST_PANE)
+    last_age = _last_age(length).alias("last_age")
+    panes = pane_totals(observations, length, keys, [*AGE.totals(), last_age])
 
     def seen_next(in_order: WindowSpec) -> dict[str, Column]:
         return {"next_pane": F.least(F.lead(pane).over(in_order), pane + windows.length)}
@@ -184,3 +190,13 @@ def _device_totals(observations: DataFrame, windows: Windows) -> DataFrame:
         )
         .drop("block")
     )
+
+
+def _last_age(pane: int) -> Column:
+    """Aggregate a pane's rows to the age of the latest, the greatest on a tie.
+
+    Time and age share one integer, because the maximum of a struct would make Spark sort the rows.
+    """
+    micros = F.pmod(F.unix_micros("event_time"), F.lit(pane * 1_000_000))
+    latest = F.max(micros * 2**32 + (F.col("age") + 2**31))
+    return latest % 2**32 - 2**31
