@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 
 from tests.awkward import BROKEN_BODIES
 from tests.builders import landed_lines, payloads, rows
@@ -29,6 +30,49 @@ def expected_reason(body):
     return None if value else "empty_object"
 
 
+def random_value(rng, depth=0):
+    """Make up a JSON value whose keys and strings look like JSON syntax."""
+
+    def text():
+        pieces = [*"\"\\':,{}[]-0 9\n$1é🏳", "true", "\\u0022"]
+        return "".join(rng.choices(pieces, k=rng.randrange(4)))
+
+    kind = rng.randrange(7 if depth < 3 else 4)
+    if kind == 4:
+        return [random_value(rng, depth + 1) for _ in range(rng.randrange(3))]
+    if kind > 4:
+        keys = rng.sample(["age", "device_id", "participants", text(), text()], rng.randrange(4))
+        return {key: random_value(rng, depth + 1) for key in keys}
+    scalars = [None, True, False, 7, -1, 2**31, 2**70, 4.0, -1e-30]
+    return text() if kind == 0 else rng.choice(scalars)
+
+
+def test_census_and_decoding_agree_with_python_on_random_documents(spark):
+    rng = random.Random(2)
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    bodies, occurrences, decoded = [], Counter(), []
+    for number in range(3000):
+        members = [random_value(rng) for _ in range(rng.randrange(4))]
+        fields = [("participants", members), (f"k{rng.randrange(3)}", random_value(rng))]
+        message = dict(rng.sample(fields, 2))
+        separators = (",", rng.choice([":", " \n: "]))
+        body = json.dumps(message, ensure_ascii=rng.random() < 0.5, separators=separators)
+        bodies.append(body.replace("part", rng.choice(["part", "\\u0070art"])))
+        objects = [member if isinstance(member, dict) else {} for member in members]
+        for level, found in [("message", message), *(("participant", one) for one in objects)]:
+            occurrences.update((level, k, kinds.get(type(v), "number")) for k, v in found.items())
+        for position, member in enumerate(objects):
+            device, age = (repr(member.get(name)) for name in ("device_id", "age"))
+            device = int(device) if device in ("7", "-1", str(2**31)) else None
+            decoded.append((number, position, device, int(age) if age in ("7", "-1") else None))
+
+    received = payloads(spark, bodies)
+    census = rows(field_census(received), "level", "field", "json_type", "occurrences")
+    assert census == sorted((*entry, count) for entry, count in occurrences.items())
+    observations = payload_observations(received)
+    assert rows(observations, "payload_id", "position", "device_id", "age") == decoded
+
+
 def test_validation_agrees_with_a_strict_parser_on_damaged_bodies(spark):
     rng = random.Random(1)
     intact = [' {"end": [1, -2.5e3, true, null], "b\\"": {"c": "\\u00e9\\n"}}\n']

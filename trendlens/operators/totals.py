@@ -27,7 +27,7 @@ _WORKING_COLUMNS = {*TOTALS, "pane", "block", "first", "last", "start", "window"
 
 @dataclass(frozen=True)
 class Measure:
-    """Says what to average: the column ``value``, for each ``key``, over ``time``.
+    """Says what to average: the column ``value``, for each ``key``, over the timestamp ``time``.
 
     If each row's ``value`` is already a sum, ``count`` names the column that says of how many.
     ``null_key`` tells whether rows without a key get an average of their own.
