@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import pytest
 
-from tests.builders import FIVE_MESSAGES, MUCH_LATER, rows, time_text
+from tests.builders import FIVE_MESSAGES, MUCH_LATER, report_lines, rows, time_text
 from trendlens.cli import main
 from trendlens.plans.catalog import JOBS
 from trendlens.sources.tables import read_stored
@@ -42,6 +43,16 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, bodies, capsys):
     assert read_stored(spark, str(tmp_path / "output")).count() == 9
     assert report_names(tmp_path / "results") == ["moving_avg", "top_nationalities"]
 
+    def reported(*arguments):
+        main(["report", *arguments, *deployment])
+        return len(report_lines(capsys.readouterr().out.strip().removeprefix("Wrote ")))
+
+    assert reported("moving-average", "--backfill", str(tmp_path / "backfill")) == 10
+    shutil.copytree(tmp_path / "output", tmp_path / "copy")
+    shutil.copytree(tmp_path / "copy", tmp_path / "output" / "older")
+    assert (reported("moving-average"), reported("moving-average", "--all-files")) == (9, 18)
+    assert reported("top") == reported("top", "--all-files") == 7
+
 
 def test_bodies_can_be_received_ranked_and_compacted_continuously(spark, tmp_path, bodies):
     deployment = ["--root", str(tmp_path), "--window", "20 seconds"]

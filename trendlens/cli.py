@@ -19,6 +19,8 @@ from trendlens.plans.catalog import JOBS
 from trendlens.reports import Report
 from trendlens.settings import Settings
 from trendlens.sources import schemas
+from trendlens.sources.tables import read_file_tree
+from trendlens.sources.versioned import VersionedTable
 from trendlens.streaming.sinks import StreamJob
 from trendlens.tracker import CheckpointMismatch, Tracker
 
@@ -86,6 +88,11 @@ def _parser() -> argparse.ArgumentParser:
     command("rank", _rank, deployment, stream, board)
     report = command("report", _report, deployment, board)
     report.add_argument("kind", choices=("moving-average", "top"))
+    source = report.add_mutually_exclusive_group()
+    source.add_argument("--backfill", metavar="TABLE", help="report on a backfilled table instead")
+    source.add_argument(
+        "--all-files", action="store_true", help="read every Parquet file under the output folder"
+    )
     command("run", _run, deployment, bodies)
     command("backfill", _backfill, deployment).add_argument("table", help="folder for the result")
     command("compact", _compact, deployment).add_argument("table", help="new folder for the result")
@@ -174,11 +181,15 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Write a report on the change table."""
-    tracker = _tracker(args)
+    tracker, changes = _tracker(args), None
+    if args.backfill:
+        changes = VersionedTable(tracker.spark, args.backfill, schemas.CHANGES).read()
+    elif args.all_files:
+        changes = read_file_tree(tracker.spark, args.settings.output_dir)
     if args.kind == "top":
-        _announce(tracker.top_nationalities_report(args.places))
+        _announce(tracker.top_nationalities_report(args.places, changes))
     else:
-        _announce(tracker.moving_average_report())
+        _announce(tracker.moving_average_report(changes))
 
 
 def _run(args: argparse.Namespace) -> None:

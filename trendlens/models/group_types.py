@@ -77,10 +77,11 @@ def _use_every_type(points: DataFrame, centres: list[Point], types: int) -> list
     """Replace centres that attract no profile by the profiles that are served worst."""
     while True:
         nearest = _nearest(centres)
-        used, farthest = points.select(
+        used, farthest, worst = points.select(
             F.collect_set(nearest["cluster"]),
             F.max_by(F.array(*_coordinates()), nearest["distance"]),
+            F.max(nearest["distance"]),
         ).first()
-        if len(used) == types:
+        if len(used) == types or worst == 0:
             return centres
         centres = [*(centres[cluster] for cluster in sorted(used)), farthest]

@@ -51,8 +51,12 @@ def write_top_nationalities_report(
     results_dir: str,
     bucket: Duration = MINUTE_WINDOWS.slide,
     size: int = BOARD_SIZE,
+    may_repeat: bool = True,
 ) -> Report:
-    """Export the nationalities with the highest change in each ``bucket`` of start times."""
-    boards = top_movers(distinct_changes(changes), size, bucket=bucket)
+    """Export the nationalities with the highest change in each ``bucket`` of start times.
+
+    A repeated row counts once. Looking for repeats takes a shuffle, which ``may_repeat`` can spare.
+    """
+    boards = top_movers(distinct_changes(changes) if may_repeat else changes, size, bucket=bucket)
     rows = materialize(boards.select(*WINDOW_BOUNDS, "nationality", "rank"))
     return Report(rows, export_report(rows, results_dir, "top_nationalities"))

@@ -80,13 +80,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def remember(spark: SparkSession, path: str, text: str) -> str:
-    """Return the text kept in a small file, storing ``text`` there the first time."""
-    if not exists(spark, path):
-        write_text(spark, path, text)
-    return read_text(spark, path)
-
-
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that is still free."""
     file_system, origin = _locate(spark, source)
@@ -107,3 +100,11 @@ def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     draft = f"{parent}/_staging/{uuid.uuid4().hex}"
     yield draft
     move_folder(spark, draft, f"{parent}/{name}")
+
+
+def remember(spark: SparkSession, parent: str, name: str, text: str) -> str:
+    """Return the text kept in the small file ``parent/name``, storing ``text`` the first time."""
+    if not exists(spark, f"{parent}/{name}"):
+        with publishing(spark, parent, name) as draft:
+            write_text(spark, draft, text)
+    return read_text(spark, f"{parent}/{name}")

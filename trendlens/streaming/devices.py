@@ -76,7 +76,7 @@ def device_table(spark: SparkSession, path: str, buckets: int | None = None) ->
     A new table gets ``buckets``, by default one for each core, and keeps that number for good.
     """
     wanted = buckets or spark.sparkContext.defaultParallelism
-    buckets = int(folders.remember(spark, f"{path}/_buckets", str(wanted)))
+    buckets = int(folders.remember(spark, path, "_buckets", str(wanted)))
     return VersionedTable(spark, path, DEVICES, F.pmod(F.xxhash64("device_id"), F.lit(buckets)))
 
 

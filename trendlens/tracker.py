@@ -73,14 +73,18 @@ class Tracker:
         table.replace(window_changes(rows, settings.windows, measure, settings.offset))
         return table.read()
 
-    def moving_average_report(self) -> Report:
-        """Export the change table in time order."""
-        return write_moving_average_report(self.changes(), self.settings.results_dir)
-
-    def top_nationalities_report(self, size: int = BOARD_SIZE) -> Report:
-        """Export the nationalities with the highest change at each slide."""
+    def moving_average_report(self, changes: DataFrame | None = None) -> Report:
+        """Export the change table, or other stored ``changes``, in time order."""
+        rows = self.changes() if changes is None else changes
+        return write_moving_average_report(rows, self.settings.results_dir)
+
+    def top_nationalities_report(
+        self, size: int = BOARD_SIZE, changes: DataFrame | None = None
+    ) -> Report:
+        """Export the highest changes at each slide of the table, or of other stored ``changes``."""
+        settings, rows = self.settings, self.changes() if changes is None else changes
         return write_top_nationalities_report(
-            self.changes(), self.settings.results_dir, self.settings.slide, size
+            rows, settings.results_dir, settings.slide, size, may_repeat=changes is not None
         )
 
     def run(self, payloads: DataFrame) -> tuple[Report, Report]:
@@ -109,7 +113,7 @@ class Tracker:
             f"window {windows.length} s, slide {windows.slide} s, "
             f"offset {windows.offset(settings.offset)} s, whole groups {settings.whole_groups}"
         )
-        found = folders.remember(spark, f"{checkpoint}.settings", wanted)
+        found = folders.remember(spark, settings.checkpoint_dir, f"{sink}.settings", wanted)
         if found != wanted:
             raise CheckpointMismatch(f"{checkpoint} was made with {found}, not with {wanted}")
         return checkpoint
