@@ -1,4 +1,4 @@
-"""A lookup join that withstands hot keys."""
+"""Joins to stored tables that check sizes before broadcasting and withstand hot keys."""
 
 from __future__ import annotations
 
@@ -23,13 +23,13 @@ _BUSIEST_KEYS = 10_000
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Left-join a stored ``table`` that has at most one row for each key.
+    """Left-join a stored ``table`` that has few rows for each key.
 
     The table is broadcast if its files are small. Otherwise the rows of hot keys are salted by
     the ``spread_by`` columns, and the table's rows for those keys are copied to each salt. Either
     way no task receives all the rows of a hot key.
     """
-    if _is_small(table):
+    if is_stored_within(table, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), list(keys), "left")
 
     rows = materialize(rows)
@@ -53,7 +53,13 @@ def look_up(
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def _is_small(table: DataFrame) -> bool:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small, for a join without hot keys."""
+    return F.broadcast(table) if is_stored_within(table, BROADCAST_BYTES) else table
+
+
+def is_stored_within(table: DataFrame, most_bytes: int) -> bool:
+    """Tell whether ``table`` is read from files that hold at most so many bytes together."""
     files = table.inputFiles()
     sizes = accumulate(folders.file_size(table.sparkSession, file) for file in files)
-    return bool(files) and all(size <= BROADCAST_BYTES for size in sizes)
+    return bool(files) and all(size <= most_bytes for size in sizes)
