@@ -21,13 +21,17 @@ _BUSIEST_KEYS = 10_000
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    strategy: str = "merge",
 ) -> DataFrame:
     """Left-join a stored ``table`` that has few rows for each key.
 
     The table is broadcast if its files are small. Otherwise the rows of hot keys are salted by
-    the ``spread_by`` columns, and the table's rows for those keys are copied to each salt. Either
-    way no task receives all the rows of a hot key.
+    the ``spread_by`` columns, the table's rows for those keys are copied to each salt, and the
+    join follows the hint ``strategy``. Either way no task receives all the rows of a hot key.
     """
     if is_stored_within(table, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), list(keys), "left")
@@ -50,7 +54,7 @@ def look_up(
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     salted = with_pieces(rows).select(*rows.columns, one_salt)
     copies = with_pieces(table).select(*table.columns, every_salt)
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint(strategy), [*keys, "_salt"], "left").drop("_salt")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
