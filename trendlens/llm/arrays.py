@@ -1,0 +1,50 @@
+"""Array and text expressions whose cost stays near linear in very long documents."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_BLOCK = 512
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``; within a lambda, Spark would do so for each element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold integers from 0, listing the result before each value and after the last.
+
+    Appending copies an array, so the results are gathered in blocks.
+    """
+
+    def scan(block: Column, first: Column) -> Column:
+        def extend(seen: Column, value: Column) -> Column:
+            return F.array_append(seen, step(F.element_at(seen, -1), value))
+
+        return F.slice(F.aggregate(block, F.array(first), extend), 2, _BLOCK)
+
+    def scan_blocks(bound: Column) -> Column:
+        def extend(done: Column, start: Column) -> Column:
+            first = F.element_at(F.element_at(done, -1), -1)
+            return F.array_append(done, scan(F.slice(bound, start + 1, _BLOCK), first))
+
+        starts = F.sequence(F.lit(0), F.size(bound), F.lit(_BLOCK))
+        return F.flatten(F.aggregate(starts, F.array(F.array(F.lit(0))), extend))
+
+    return let(values, scan_blocks)
+
+
+def pages(text: Column) -> Column:
+    """Cut a text into equal pages for ``excerpt``; ``substring`` always counts from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+
+
+def excerpt(paged: Column, start: Column, end: Column) -> Column:
+    """Return the code points of a paged text from ``start`` up to ``end``, counted from 0."""
+    numbers = F.sequence((start / _BLOCK).cast("int"), (end / _BLOCK).cast("int"))
+    nearby = F.array_join(F.transform(numbers, lambda number: F.get(paged, number)), "")
+    return F.substring(nearby, start % _BLOCK + 1, end - start)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from trendlens.llm.corpus import unused_name
+
 Item = TypeVar("Item")
 
 # Working arrays are many times the size of their text; at this size they stay in the CPU's cache.
@@ -73,11 +75,3 @@ def add_columns(
     result = unused_name(rows, "result")
     added = {name: F.col(result)[name] for name in schema.names}
     return rows.withColumn(result, function(source)).withColumns(added).drop(result)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """Return ``name`` with enough underscores before it to differ from every column."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name

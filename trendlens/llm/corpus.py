@@ -42,3 +42,11 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     row = F.max_by(F.struct("*"), F.struct("text")).alias("row")
     chosen = named.groupBy("doc_id").agg(row).select("row.*")
     return chosen.union(docs.where(F.col("doc_id").isNull()))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """Return ``name`` with enough underscores before it to differ from every column."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

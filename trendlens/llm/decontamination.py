@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.batches import add_columns, text_bytes, unused_name
+from trendlens.llm.batches import add_columns, text_bytes
+from trendlens.llm.corpus import unused_name
 from trendlens.llm.hashing import (
     alphanumeric_words,
     boundaries,

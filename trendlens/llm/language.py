@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.llm.batches import add_columns, slices, text_bytes, unused_name
+from trendlens.llm.batches import add_columns, slices, text_bytes
+from trendlens.llm.corpus import unused_name
 from trendlens.llm.hashing import boundaries, gram_hashes, mix
 from trendlens.sources.scratch import materialize
 

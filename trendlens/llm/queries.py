@@ -12,8 +12,25 @@ from pyspark.sql import functions as F
 from trendlens.llm.corpus import read_corpus
 from trendlens.llm.decontamination import find_contamination
 from trendlens.llm.language import LanguageFilters
+from trendlens.llm.minhash import near_duplicates
 from trendlens.llm.pieces import PieceTokenizer
+from trendlens.llm.pii import PiiDetector
+from trendlens.llm.pii_examples import starter_examples
+from trendlens.llm.pii_formats import BASE_PATTERNS
+from trendlens.llm.quality import QualityModel
+from trendlens.llm.shingles import Similarity
 from trendlens.llm.suffix_dedup import remove_repeats
+from trendlens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, looks_like_spam
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+JUNK, TOXIC, CLEAN = 0, 1, 2
 
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,6 +67,47 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page's URL by ``URL_RULES``, or else by its path template's record."""
+    pages = read_corpus(spark, sf_dir, "pages")
+    return filter_urls(pages, URL_RULES, looks_like_spam(F.col("url"), F.col("html")))
+
+
+def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Grade every document from junk over toxic prose to clean, and keep the probably clean."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    grade = F.when(quality == 0, JUNK).when(toxic == 1, TOXIC).when(quality > toxic, CLEAN)
+    ratings = read_corpus(spark, sf_dir, "labels").select("doc_id", grade.alias("grade"))
+    docs = read_corpus(spark, sf_dir, "documents")
+    graded = QualityModel.fit(docs, ratings).grade(docs, least_grade=CLEAN)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List each document's personal data as ``kind:start:end``, counting the base formats."""
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    def count(kind: str) -> Column:
+        return _count(F.filter(base, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    detector = PiiDetector.fit(starter_examples(spark))
+    return detector.detect(read_corpus(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(count(kind) for kind, _ in BASE_PATTERNS),
+        _list_digest(listed(base)).alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles, keeping one of each."""
+    docs = read_corpus(spark, sf_dir, "documents")
+    return near_duplicates(docs, Similarity(shingle_words=3, percent=85))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language, having learned from three quarters of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
