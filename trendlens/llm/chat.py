@@ -89,7 +89,7 @@ def _link(events: DataFrame) -> DataFrame:
     unclosed = F.left("json", F.length("json") - 1)
     with_name = F.concat(unclosed, F.lit(',"tool_name":'), call.tool_name, F.lit("}"))
     joined = (
-        look_up(named, firsts, ["key"], spread_by=["place"], strategy="shuffle_hash")
+        look_up(named, firsts, ["key"], ["place"], strategy="shuffle_hash", rows_stored=True)
         .where((kind != NEED) | fault.isNotNull())
         .select(
             "conv_id",

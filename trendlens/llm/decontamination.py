@@ -172,7 +172,7 @@ def _document_prints(docs: DataFrame, sieve: _Sieve, gram_words: int) -> DataFra
 
 def _extended_hits(scanned: DataFrame, items: DataFrame) -> DataFrame:
     prints = scanned.select("doc", F.inline("prints"))
-    hits = look_up(prints, items, ["width", "hash", "gram"], spread_by=["doc", "position"])
+    hits = look_up(prints, items, ["width", "hash", "gram"], ["doc", "position"], rows_stored=True)
     gram_words = F.size(F.split(F.col("gram").cast("string"), " "))
     start = F.col("position") - _agreeing("before", "item_before")
     end = F.col("position") + gram_words + _agreeing("after", "item_after")

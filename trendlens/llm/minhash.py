@@ -74,7 +74,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .select("digest", F.coalesce("component", "node").alias("component"))
     )
     component = F.coalesce("component", "node")
-    return look_up(sketches.drop("buckets"), classes, ["digest"], spread_by=["node"]).select(
+    return look_up(sketches, classes, ["digest"], spread_by=["node"], rows_stored=True).select(
         F.col("node").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
@@ -101,7 +101,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .where(F.col("size") > 1)
         .drop("size")
     )
-    members = look_up(slots, shared, ["bucket"], spread_by=["node"])
+    members = look_up(slots, shared, ["bucket"], spread_by=["node"], rows_stored=True)
     return materialize(members.where(F.col("hub").isNotNull()))
 
 

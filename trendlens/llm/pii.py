@@ -8,15 +8,17 @@ Python on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.arrays import excerpt, let, pages, running
+from trendlens.functions.arrays import let, running
 from trendlens.llm.boosting import Tree, boost, calibrate, sigmoid
 from trendlens.llm.corpus import unused_name
+from trendlens.llm.paging import excerpt, pages
 from trendlens.llm.pii_candidates import candidates
 from trendlens.llm.pii_formats import KINDS
 
@@ -48,7 +50,7 @@ class PiiDetector:
             lambda s: (s.kind == found.kind) & (s.start == found.start) & (s.end == found.end),
         )
         rows = (
-            annotated.select("*", F.explode_outer(candidates(F.col("text"))).alias("found"))
+            annotated.select("text", "spans", F.explode_outer(candidates("text")).alias("found"))
             .where(~found.is_base)
             .select(F.xxhash64("text"), found.kind, found.features, is_true.eqNullSafe(True))
             .toDF("draw", "kind", "features", "label")
@@ -92,7 +94,7 @@ class PiiDetector:
             _outermost(accepted),
             lambda span: (span.start, F.array_position(F.lit(list(KINDS)), span.kind)),
         )
-        return docs.withColumn(name, candidates(F.col("text"))).withColumn(name, in_order)
+        return docs.withColumn(name, candidates("text")).withColumn(name, in_order)
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """Replace each span of ``text`` by its kind, such as ``<EMAIL>``.
@@ -116,7 +118,7 @@ def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: floa
     return min((step / 20 for step in range(2, 19)), key=cost)
 
 
-def _sorted_by(spans: Column, keys) -> Column:
+def _sorted_by(spans: Column, keys: Callable[[Column], tuple[Column, ...]]) -> Column:
     keyed = F.transform(spans, lambda span: F.struct(*keys(span), span.alias("span")))
     return F.transform(F.sort_array(keyed), lambda entry: entry.span)
 

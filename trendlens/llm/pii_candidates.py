@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendlens.functions.arrays import let, running
 from trendlens.llm import pii_formats as formats
-from trendlens.llm.arrays import let, running
 
 _CONTEXT = 32
 
 
-def candidates(text: Column) -> Column:
+@cache
+def candidates(column: str) -> Column:
     """List the proposals as ``kind``, ``start``, ``end``, ``is_base`` and ``features``.
 
-    Positions count code points from 0, and the end is excluded. A null text has none.
+    Positions count code points from 0, and the end is excluded. A null text has none. The
+    expression is slow to build, so training and detection share it.
     """
+    text = F.col(column)
 
     def search(lines: Column) -> Column:
         def in_line(line: Column, offset: Column) -> Column:

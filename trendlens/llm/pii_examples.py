@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.functions.arrays import let
 from trendlens.llm import pii_formats as formats
 
 # In a form, these stand for a random character. "?" is a Luhn digit and "!!" an IBAN's check.
@@ -62,6 +64,16 @@ _PLAIN_WORDS = ("see", "note", "with", "und", "pour", "it")
 
 def starter_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     """Generate ``count`` rows of ``text`` and ``spans``, the same ones every time."""
+    start = F.length("before")
+    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
+    return spark.range(count).withColumns(_sentence_parts()).select(
+        F.concat("before", "value", "after").alias("text"),
+        F.when(F.col("is_personal"), F.array(span)).otherwise(F.array()).alias("spans"),
+    )
+
+
+@cache
+def _sentence_parts() -> dict[str, Column]:
     tiers = (_UNMISTAKABLE, _LIKELY, _AMBIGUOUS, _LOOKALIKES)
     forms = [
         (tier, kind, form)
@@ -73,9 +85,9 @@ def starter_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
 
     setting = _pick(("own", "own", "harmless", "other", "plain", "none"), F.lit("setting"))
     own_cue = F.coalesce(
-        *(F.when(F.col("kind") == k, _pick(cues, F.lit("cue"))) for k, cues in formats.CUES.items())
+        *(F.when(kind == name, _pick(cues, F.lit("cue"))) for name, cues in formats.CUES.items())
     )
-    other_cue = F.when(F.col("kind") == "phone", "card").otherwise("phone")
+    other_cue = F.when(kind == "phone", "card").otherwise("phone")
     cue = (
         F.when(setting == "own", own_cue)
         .when(setting == "harmless", _pick(formats.HARMLESS_CUES, F.lit("cue")))
@@ -83,20 +95,14 @@ def starter_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
         .when(setting == "plain", _pick(_PLAIN_WORDS, F.lit("cue")))
     )
     announcement = F.concat(cue, _pick(_JOINERS, F.lit("joiner")))
-    before = F.concat_ws("", _pick(_LEAD_INS, F.lit("lead")), announcement)
-    is_personal = F.array(F.lit(True), setting != "harmless", setting == "own", F.lit(False))[tier]
-
-    start = F.length("before")
-    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
-    return (
-        spark.range(count)
-        .withColumns({"kind": kind, "value": _fill(form), "is_personal": is_personal})
-        .withColumns({"value": _with_check_digits(F.col("value")), "before": before})
-        .select(
-            F.concat("before", "value", _pick(_ENDINGS, F.lit("ending"))).alias("text"),
-            F.when(F.col("is_personal"), F.array(span)).otherwise(F.array()).alias("spans"),
-        )
-    )
+    by_tier = F.array(F.lit(True), setting != "harmless", setting == "own", F.lit(False))
+    return {
+        "kind": kind,
+        "before": F.concat_ws("", _pick(_LEAD_INS, F.lit("lead")), announcement),
+        "value": let(_fill(form), _with_check_digits),
+        "after": _pick(_ENDINGS, F.lit("ending")),
+        "is_personal": by_tier[tier],
+    }
 
 
 def _pick(options: Sequence, salt: Column) -> Column:

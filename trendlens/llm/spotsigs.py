@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.llm.arrays import let
+from trendlens.functions.arrays import let
 from trendlens.llm.corpus import one_per_id
 from trendlens.operators.joins import look_up
 from trendlens.sources.scratch import materialize
@@ -145,7 +145,7 @@ def _candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
     shared = materialize(postings.groupBy("signature").count().where(F.col("count") > 1))
     frequent_first = Window.partitionBy("class_id").orderBy(F.desc_nulls_last("count"), "signature")
     prefixes = materialize(
-        look_up(postings, shared, ["signature"], spread_by=["class_id"])
+        look_up(postings, shared, ["signature"], spread_by=["class_id"], rows_stored=True)
         .withColumn("remaining", F.row_number().over(frequent_first))
         .where(F.col("count").isNotNull() & (F.col("remaining") >= bound * F.col("size")))
         .select(
@@ -162,7 +162,7 @@ def _candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
     needed = bound / (1 + bound) * (short.size + long.size)
     ids = short.class_id, long.class_id
     return (
-        look_up(probes, index, ["signature", "partition"], spread_by=["long"])
+        look_up(probes, index, ["signature", "partition"], spread_by=["long"], rows_stored=True)
         .where((short < long) & (F.least(short.remaining, long.remaining) >= needed))
         .select(F.least(*ids).alias("left"), F.greatest(*ids).alias("right"))
         .distinct()

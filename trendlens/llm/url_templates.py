@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.arrays import let
+from trendlens.functions.arrays import let
 from trendlens.operators.joins import look_up
 from trendlens.sources.scratch import materialize
 
