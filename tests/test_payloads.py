@@ -128,7 +128,7 @@ def test_a_broken_field_costs_only_itself_in_tables_and_in_files(spark, tmp_path
         (1, 9, None, None, None),
         (2, 9, None, None, None),
         (3, 9, None, None, None),
-        (4, 9, None, '{"k":[1]}', None),
+        (4, 9, None, '{"k": [1]}', None),
         (5, 9, 2**63 - 1, "907", None),
         (6, 9, None, None, -5),
     ]
@@ -154,3 +154,41 @@ def test_a_very_long_string_is_processed_whole(spark):
     received = payloads(spark, [body])
     assert rows(payload_observations(received), "position", "age") == [(0, None), (1, 30)]
     assert ("last", "string") in rows(field_census(received), "field", "json_type")
+
+
+def decoded_on_both_routes(received, folder, *columns):
+    land_payloads(validate_payloads(received), str(folder))
+    from_files = rows(flatten(read_messages(received.sparkSession, str(folder))), *columns)
+    assert from_files == rows(payload_observations(received), *columns)
+    return from_files
+
+
+def test_bodies_beyond_the_usual_limits_of_a_parser_are_landed_and_decoded(spark, tmp_path):
+    key, deep = "k" * 60_000, "[" * 1100 + "]" * 1100
+    bodies = [
+        f'{{{extra}, "participants": [{{"age": 30, {extra}}}{neighbour}]}}'
+        for extra in (f'"{key}": 1', f'"n": {"7" * 1100}', f'"deep": {deep}')
+        for neighbour in ("", ', {"age": "x"}')
+    ]
+    refused = [deep, "7" * 1100, f'{{"{key}\\x": 1}}', f'{{"a": {deep}]}}', f'{{"{key}": 01}}']
+    received = payloads(spark, bodies + refused)
+
+    reasons = [reason for _, reason in rows(validate_payloads(received), "payload_id", "reason")]
+    assert reasons == [None] * 6 + ["not_object"] * 2 + ["malformed"] * 3
+    assert decoded_on_both_routes(received, tmp_path, "age") == [(None,)] * 3 + [(30,)] * 6
+    assert landed_lines(tmp_path) == Counter(bodies)
+    census = rows(field_census(received), "level", "field", "json_type")
+    for level in ("message", "participant"):
+        assert {(level, key, "number"), (level, "deep", "array")} <= set(census)
+
+
+def test_a_nationality_keeps_its_text_whatever_its_neighbours_are(spark, tmp_path):
+    texts = ["1.50", "1e2", "1e999", "-0", "0.12345678901234567890123", '{"a": [1.50, "\\"]"]}']
+    bodies = [
+        f'{{"note": "\\"nationality\\": 1", "participants": [{{"{key}" : {text}}}{neighbour}]}}'
+        for text in texts
+        for key in ("nationality", "\\u006Eationality")
+        for neighbour in ("", ', {"age": "x"}', ", 5")
+    ]
+    decoded = decoded_on_both_routes(payloads(spark, bodies), tmp_path, "nationality")
+    assert Counter(text for (text,) in decoded if text) == dict.fromkeys(texts, 6)

@@ -18,9 +18,10 @@ WEEK = 7 * DAY
 # Months and years are left out because their length varies.
 _UNITS = {"second": 1, "minute": MINUTE, "hour": HOUR, "day": DAY, "week": WEEK}
 _PATTERN = rf" *([0-9]+) +({'|'.join(_UNITS)})s? *"
+_WHOLE_TEXT = rf"(?i)\A{_PATTERN}\z"
 
 # Anything longer could push a window's bounds out of the range of a timestamp.
-_LONGEST = 10_000 * 365 * DAY
+_LONGEST = 90_000 * 365 * DAY
 
 
 def to_seconds(duration: Duration) -> int:
@@ -44,11 +45,15 @@ def interval_text(duration: Duration) -> str:
     return f"{to_seconds(duration)} seconds"
 
 
+def is_duration(text: Column) -> Column:
+    """Tell whether a text is written as a duration, however long."""
+    return text.rlike(_WHOLE_TEXT).eqNullSafe(True)
+
+
 def duration_seconds(text: Column) -> Column:
     """Read a column of duration texts as seconds; null where :func:`to_seconds` would refuse."""
-    pattern = rf"(?i)\A{_PATTERN}\z"
     units = F.create_map(*(F.lit(part) for unit in _UNITS.items() for part in unit))
-    amount = F.regexp_extract(text, pattern, 1).try_cast("bigint")
-    unit = F.try_element_at(units, F.lower(F.regexp_extract(text, pattern, 2)))
+    amount = F.regexp_extract(text, _WHOLE_TEXT, 1).try_cast("bigint")
+    unit = F.try_element_at(units, F.lower(F.regexp_extract(text, _WHOLE_TEXT, 2)))
     seconds = F.try_multiply(amount, unit)
     return F.when(seconds <= _LONGEST, seconds)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from trendlens.functions.arrays import let, running
+
+# These lift the parser's limits, all but the one on the length of a key.
+ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+LONGEST_KEY = 10_000
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_SIZE}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING_MARK = "'"
 
@@ -30,21 +37,73 @@ def starts_like(text: Column, *tokens: str) -> Column:
 def is_one_json_value(text: Column) -> Column:
     """Tell whether ``text`` is exactly one standard JSON value.
 
-    Spark's parsers stop after the first value and ignore the rest. So the text is parsed as the
-    head of an array that ends with a token no sender can guess. The token comes out second only
-    if there was one value and nothing after it.
+    Spark's parsers stop after the first value and ignore the rest. So the text is parsed inside an
+    array that ends with a token no sender can guess, which comes out second only if all is well.
     """
     token = f"end_{secrets.token_hex(16)}"
 
-    def second_element(ending: str, element_type: str) -> Column:
-        wrapped = F.concat(F.lit("["), text, F.lit(f",{ending}]"))
-        return F.get(F.from_json(wrapped, f"array<{element_type}>", _STANDARD_JSON), 1)
+    def is_object(*pieces: Column | str) -> Column:
+        # Read as a struct that has none of its fields, an object is checked without being copied.
+        # No field may match, because the parser forgives errors inside the fields it converts.
+        wrapped = F.concat(*map(F.lit, ("[", *pieces, f',{{"{token}":true}}]')))
+        schema = f"array<struct<{token}:boolean>>"
+        return F.get(F.from_json(wrapped, schema, _STANDARD_JSON), 1)[token]
+
+    # Only a single value can stand both after a key and inside a list.
+    short = with_short_keys(text)
+    is_other = is_object('{"":', short, "}") & is_object('{"":[', short, "]}")
+    return F.when(starts_like(text, r"\{"), is_object(short)).otherwise(is_other).eqNullSafe(True)
+
+
+def with_short_keys(text: Column) -> Column:
+    """Empty the well-formed keys that are too long for the parser. Invalid JSON stays invalid."""
+    character = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})'
+    long_key = rf'"{character}{{{LONGEST_KEY},}}+"(?=\s*+:)'
+    shortened = F.regexp_replace(text, rf"{_up_to(long_key)}{long_key}", '$1""')
+    return F.when(F.octet_length(text) > LONGEST_KEY, shortened).otherwise(text)
+
+
+def quote_numbers(json: Column, key: str) -> Column:
+    """Turn the numbers under a key into strings, which the parser hands on without rounding."""
+    before = rf"{_key_pattern(key)}(?=[0-9-])"
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+    return F.regexp_replace(json, rf"{_up_to(before)}({before})({number})", '$1$2"$3"')
+
+
+def may_hold_other_than_text(json: Column, key: str) -> Column:
+    """Tell cheaply whether a key might have a number, array or object somewhere."""
+    return json.rlike(rf"{_key_pattern(key)}[0-9\[{{-]")
+
+
+def quote_below(json: Column, depth: int) -> Column:
+    """Turn each array or object that lies inside ``depth`` others into a string of its text."""
 
-    # Read as a struct that has none of its fields, an object is checked without being copied out.
-    # No field may match, because the parser forgives errors inside the fields that it converts.
-    after_object = second_element(f'{{"{token}":true}}', f"struct<{token}:boolean>")[token]
-    after_other = second_element(f'"{token}"', "string") == token
-    return F.when(starts_like(text, r"\{"), after_object).otherwise(after_other).eqNullSafe(True)
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def rewrite(token: Column, level: Column) -> Column:
+        after = level + step(token)
+        escaped = F.regexp_replace(F.translate(token, "\t\r\n", "   "), r'["\\]', r"\\$0")
+        opening, closing = F.when(level == depth, '"'), F.when(after == depth, '"')
+        quoted = F.concat_ws("", opening, escaped, closing)
+        return F.when(F.greatest(level, after) > depth, quoted).otherwise(token)
+
+    def rewrite_all(tokens: Column) -> Column:
+        levels = running(F.transform(tokens, step), lambda level, change: level + change)
+        return F.array_join(F.zip_with(tokens, levels, rewrite), "")
+
+    bracket_or_rest = rf'(?s)[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_STRING_CONTENT}"?)++'
+    return let(F.regexp_extract_all(json, F.lit(bracket_or_rest), 0), rewrite_all)
+
+
+def _up_to(pattern: str) -> str:
+    """Capture everything from the last match to the next string that starts ``pattern``."""
+    return rf'\G((?:[^"]++|(?!{pattern})"{_STRING_CONTENT}")*+)'
+
+
+def _key_pattern(key: str) -> str:
+    letters = (rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    return rf'"{"".join(letters)}"\s*+:\s*+'
 
 
 def on_one_line(json: Column) -> Column:
@@ -63,7 +122,8 @@ def outline(json: Column) -> Column:
 
 def array_elements(json: Column, field: str) -> Column:
     """List as text the elements of an object's array ``field``; null if it is not an array."""
-    return F.from_json(json, StructType([StructField(field, ArrayType(StringType()))]))[field]
+    schema = StructType([StructField(field, ArrayType(StringType()))])
+    return F.from_json(json, schema, ANY_SIZE)[field]
 
 
 def mark_strings(json: Column) -> Column:
@@ -95,10 +155,16 @@ def json_type(marked: Column) -> Column:
 
 def field_types(marked: Column) -> Column:
     """List the keys of a marked object as structs of ``field`` and ``json_type``."""
-    return F.transform(
-        F.map_entries(F.from_json(marked, "map<string,string>")),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(len(_STRING_MARK) + 1)).alias("field"),
-            json_type(entry["value"]).alias("json_type"),
-        ),
-    )
+    # Read as a list of keys and values in turn, the keys may be of any length.
+    flat = F.btrim(F.btrim(quote_below(marked, 1), F.lit(" \t\r\n")), F.lit("{}"))
+    listed = F.regexp_replace(flat, rf'\G((?:[^":]++|"{_STRING_CONTENT}")*+):', "$1,")
+
+    def entries(items: Column) -> Column:
+        def entry(key: Column, at: Column) -> Column:
+            field = F.substr(key, F.lit(len(_STRING_MARK) + 1))
+            return F.struct(field.alias("field"), json_type(items[2 * at + 1]).alias("json_type"))
+
+        return F.transform(F.filter(items, lambda _, at: at % 2 == 0), entry)
+
+    items = F.from_json(F.concat(F.lit("["), listed, F.lit("]")), "array<string>", ANY_SIZE)
+    return let(items, entries)

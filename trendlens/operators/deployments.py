@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions.durations import duration_seconds
+from trendlens.functions.durations import duration_seconds, is_duration
 from trendlens.functions.times import floor_to
 from trendlens.functions.windows import WindowGrid, Windows
 from trendlens.operators.averages import as_changes
@@ -27,12 +27,12 @@ _SHAPE = ["length", "slide"]
 def check_settings(settings: DataFrame) -> DataFrame:
     """Add each window's ``length`` and ``slide`` in seconds, and any ``reason`` for refusal."""
     length, slide = F.col("length"), F.col("slide")
-    delay = duration_seconds(F.col("watermark_duration"))
     known_format = F.coalesce(F.col("output_format").isin(*OUTPUT_FORMATS), F.lit(False))
     reason = (
-        F.when(length.isNull(), "the window is not a duration")
-        .when(slide.isNull(), "the slide is not a duration")
-        .when(delay.isNull(), "the watermark is not a duration")
+        F.when(~is_duration(F.col("window_duration")), "the window is not a duration")
+        .when(~is_duration(F.col("slide_duration")), "the slide is not a duration")
+        .when(~is_duration(F.col("watermark_duration")), "the watermark is not a duration")
+        .when(length.isNull() | slide.isNull(), "the window's bounds would not fit a timestamp")
         .when(slide == 0, "the slide is zero")
         .when(slide > length, "the slide is longer than the window")
         .when(~known_format, f"the output format is not {' or '.join(OUTPUT_FORMATS)}")

@@ -88,7 +88,8 @@ def field_census(payloads: DataFrame) -> DataFrame:
             {"marked": json_text.mark_strings(F.col("outline")), "outline": F.sha2("outline", 256)}
         )
     )
-    members = F.coalesce(json_text.marked_elements(F.col("marked"), "participants"), F.array())
+    shallow = json_text.with_short_keys(json_text.quote_below(F.col("marked"), 2))
+    members = F.coalesce(json_text.marked_elements(shallow, "participants"), F.array())
     values = F.concat(F.array("marked"), members)
     is_message = F.col("place") == 0
     level = F.when(is_message, "message").otherwise("participant")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions import json_text
+from trendlens.functions.arrays import let
+from trendlens.functions.durations import HOUR
+from trendlens.functions.times import bucket_seconds
 from trendlens.sources import folders, schemas
 
 # The JSON parser copies a line into this column if any part of it does not fit the schema.
 _MISFIT = "_misfit"
 _SCHEMA = f"{schemas.WIRE_MESSAGE}, {_MISFIT} string"
-_OPTIONS = {"columnNameOfCorruptRecord": _MISFIT}
+_OPTIONS = {"columnNameOfCorruptRecord": _MISFIT, **json_text.ANY_SIZE}
 
 
 def wire_fields() -> list[Column]:
@@ -24,6 +29,15 @@ def land_messages(messages: DataFrame, folder: str) -> None:
     messages.select(*wire_fields()).write.mode("append").json(folder)
 
 
+def land_by_hour(messages: DataFrame, folder: str, label: str) -> None:
+    """Land messages with their id and time of arrival, in separate files for each UTC hour."""
+    hour = bucket_seconds("received_at", HOUR).alias("hour")
+    lines = messages.select("message_id", "received_at", *wire_fields(), hour)
+    writer = lines.hint("rebalance", "hour").write.partitionBy("hour").option("timeZone", "UTC")
+    with folders.publishing(messages.sparkSession, folder, f"batch={label}") as draft:
+        writer.json(draft, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+
+
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Read all the files of an input folder as ``time_text`` and ``participants``."""
     reader = spark.read.schema(_SCHEMA).options(recursiveFileLookup=True, **_OPTIONS)
@@ -42,30 +56,44 @@ def stream_messages(spark: SparkSession, folder: str, max_files: int | None = No
 def decode_messages(rows: DataFrame, column: str) -> DataFrame:
     """Replace a column of JSON objects by ``time_text`` and ``participants``."""
     others = [name for name in rows.columns if name != column]
-    return _salvage(rows.select(*others, F.inline(F.array(F.from_json(column, _SCHEMA, _OPTIONS)))))
+    is_long = F.octet_length(column) > json_text.LONGEST_KEY
+    is_odd = is_long | json_text.may_hold_other_than_text(F.col(column), "nationality")
+    text = F.when(is_odd, _verbatim(column)).otherwise(F.col(column))
+    return _salvage(rows.select(*others, F.inline(F.array(F.from_json(text, _SCHEMA, _OPTIONS)))))
+
+
+@cache
+def _verbatim(column: str) -> Column:
+    """Rewrite a message so that ``from_json`` takes any size and keeps nationalities as sent."""
+    within_limits = let(json_text.quote_below(F.col(column), 3), json_text.with_short_keys)
+    return json_text.quote_numbers(within_limits, "nationality")
 
 
 def _salvage(parsed: DataFrame) -> DataFrame:
-    """Decode misfit lines again member by member, so that only their broken fields are lost.
+    as_parsed = F.struct(F.col("timestamp").alias("time_text"), "participants")
+    message = F.when(F.col(_MISFIT).isNull(), as_parsed).otherwise(_decoded_misfit())
+    others = parsed.drop("timestamp", "participants", _MISFIT).columns
+    return parsed.select(*others, F.inline(F.array(message)))
+
+
+@cache
+def _decoded_misfit() -> Column:
+    """Decode a misfit line again member by member, so that only its broken fields are lost.
 
     On its own, the parser gives up a whole list when one element is not an object.
     """
-    line = F.col(_MISFIT)
-    members = F.zip_with(
-        json_text.array_elements(line, "participants"),
-        json_text.marked_elements(json_text.mark_strings(line), "participants"),
-        lambda text, marked: F.when(
-            json_text.json_type(marked) == "object", F.from_json(text, schemas.PARTICIPANT)
-        ),
-    )
-    time_text = F.from_json(line, "timestamp string")["timestamp"]
-    return (
-        parsed.withColumns(
-            {
-                "timestamp": F.when(line.isNull(), F.col("timestamp")).otherwise(time_text),
-                "participants": F.when(line.isNull(), F.col("participants")).otherwise(members),
-            }
+
+    def member(text: Column, marked: Column) -> Column:
+        fields = F.from_json(text, schemas.PARTICIPANT, json_text.ANY_SIZE)
+        return F.when(json_text.json_type(marked) == "object", fields)
+
+    def decode(line: Column) -> Column:
+        members = F.zip_with(
+            json_text.array_elements(line, "participants"),
+            json_text.marked_elements(json_text.mark_strings(line), "participants"),
+            member,
         )
-        .withColumnRenamed("timestamp", "time_text")
-        .drop(_MISFIT)
-    )
+        time_text = F.from_json(line, "timestamp string", json_text.ANY_SIZE)["timestamp"]
+        return F.struct(time_text.alias("time_text"), members.alias("participants"))
+
+    return let(_verbatim(_MISFIT), decode)
