@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import accumulate
+
 from pyspark.sql import functions as F
 
 from tests.awkward import EPOCH
 from tests.builders import observations, rows
 from trendlens import Windows, closed_averages, moving_average
 from trendlens.functions.durations import HOUR
-from trendlens.operators.lateness import delay_tradeoff, faulty_clocks, watermark_bias
+from trendlens.functions.windows import MINUTE_WINDOWS
+from trendlens.operators.lateness import (
+    arrival_totals,
+    delay_tradeoff,
+    faulty_clocks,
+    watermark_bias,
+)
 from trendlens.streaming import replay
 
 
@@ -38,6 +48,17 @@ def test_the_predicted_bias_is_what_a_stream_really_suffers(spark):
     assert dict(rows(live, "start_time", "avg_age")) == complete | biased
 
 
+def test_a_single_busy_hour_is_shared_among_tasks(spark, session_option):
+    session_option("spark.sql.adaptive.enabled", "false")
+    times = random.Random(1).choices(range(HOUR), k=HOUR)
+    seen = observations(spark, [(time, 1, "A", 1, second) for second, time in enumerate(times)])
+    arrivals = arrival_totals(seen, MINUTE_WINDOWS).withColumn("task", F.spark_partition_id())
+    found = rows(arrivals, "received_at", "frontier", "task")
+    frontiers = [None, *(latest - EPOCH for latest in accumulate(times[:-1], max))]
+    assert [frontier for _, frontier, _ in found] == frontiers
+    assert max(Counter(task for *_, task in found).values()) < HOUR / 4
+
+
 def test_clocks_that_run_ahead_or_were_reset_are_listed(spark):
     seen = [(45, 1, "A", 1, 0), (9, 1, "A", 1, 8), (0, 2, "A", 1, HOUR), (EPOCH, 3, "A", 1, 7)]
     assert rows(faulty_clocks(observations(spark, seen))) == [(1, 2, 0, 45, 8), (3, 0, 1, None, 7)]

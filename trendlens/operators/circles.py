@@ -151,28 +151,56 @@ def _crowd_links(crowds: _Crowds, meetings: DataFrame) -> DataFrame:
 
 def _group_links(groups: DataFrame, crowds: _Crowds, meetings: DataFrame) -> DataFrame:
     """List in both directions the links that crowds alone do not make."""
-    later_devices = F.slice("devices", F.col("index") + 2, F.size("devices"))
-    pairs = (
-        groups.select("*", F.posexplode("devices").alias("index", "device_id"))
-        .select("device_id", F.explode(later_devices).alias("other"), "low", "high")
-        .groupBy("device_id", "other")
-        .agg(*_time_range())
-    )
-    crowd_times = meetings.select(
-        "cohort", "other_cohort", F.col("low").alias("crowd_low"), F.col("high").alias("crowd_high")
-    )
-    pairs = look_up(pairs, crowds.cohorts, ["device_id"], spread_by=["other"])
-    pairs = look_up(pairs, crowds.cohorts.toDF("other", "other_cohort"), ["other"], ["device_id"])
-    pairs = look_up(pairs, crowd_times, ["cohort", "other_cohort"], ["device_id", "other"])
-
-    linked = F.least("low", "crowd_low") < F.greatest("high", "crowd_high")
+    pairs = materialize(_group_pairs(groups, crowds))
+    cohorts = ["cohort", "other_cohort"]
+    in_crowds = F.col("cohort").isNotNull()
+    crowd_times = _crowd_times(pairs.where(in_crowds).select(*cohorts).distinct(), crowds, meetings)
+    pairs = look_up(
+        pairs.where(in_crowds), crowd_times, cohorts, ["device_id", "other"], rows_stored=True
+    ).unionByName(pairs.where(~in_crowds), allowMissingColumns=True)
+
+    linked = F.least("low", "any_low") < F.greatest("high", "any_high")
     not_by_crowds = F.col("crowd_low").eqNullSafe(F.col("crowd_high"))
     both_ways = F.array(
         F.struct("device_id", "other"),
         F.struct(F.col("other").alias("device_id"), F.col("device_id").alias("other")),
     )
+    links = pairs.where(linked & not_by_crowds)
+    return links.select(F.inline(both_ways), F.lit(1).alias("companions"))
+
+
+def _group_pairs(groups: DataFrame, crowds: _Crowds) -> DataFrame:
+    """Pair the devices of each group, with their cohorts if both have one."""
+    members = groups.select(
+        F.md5(F.col("devices").cast("string")).alias("group"),
+        "low",
+        "high",
+        F.explode("devices").alias("device_id"),
+    )
+    own, other = F.col("own"), F.col("other")
+    both_known = own.cohort.isNotNull() & other.cohort.isNotNull()
     return (
-        _with_largest_crowd(pairs, crowds)
-        .where(linked & not_by_crowds)
-        .select(F.inline(both_ways), F.lit(1).alias("companions"))
+        look_up(members, crowds.cohorts, ["device_id"], spread_by=["group"], rows_stored=True)
+        .groupBy("group", "low", "high")
+        .agg(F.sort_array(F.collect_list(F.struct("device_id", "cohort"))).alias("members"))
+        .select("*", F.posexplode("members").alias("index", "own"))
+        .withColumn("other", F.explode(F.slice("members", F.col("index") + 2, F.size("members"))))
+        .groupBy(
+            own.device_id.alias("device_id"),
+            other.device_id.alias("other"),
+            F.when(both_known, own.cohort).alias("cohort"),
+            F.when(both_known, other.cohort).alias("other_cohort"),
+        )
+        .agg(*_time_range())
+    )
+
+
+def _crowd_times(cohort_pairs: DataFrame, crowds: _Crowds, meetings: DataFrame) -> DataFrame:
+    """Store when pairs of cohorts met: as the ``crowd`` links know it, and in ``any`` crowd."""
+    known = (
+        cohort_pairs.join(meetings, cohort_pairs.columns, "left")
+        .select(*cohort_pairs.columns, "low", "high")
+        .withColumns({"crowd_low": F.col("low"), "crowd_high": F.col("high")})
     )
+    widened = _with_largest_crowd(known, crowds)
+    return materialize(widened.withColumnsRenamed({"low": "any_low", "high": "any_high"}))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.durations import DAY, HOUR, MINUTE, Duration, to_seconds
-from trendlens.functions.times import floor_to, shift_time, utc_date
+from trendlens.functions.times import floor_to, shift_time, time_bucket, utc_date
 from trendlens.functions.windows import DEFAULT_DELAY, MINUTE_WINDOWS, Windows
 from trendlens.operators.cleaning import with_values
 from trendlens.operators.ordered import with_earlier_max
@@ -20,6 +20,9 @@ from trendlens.operators.totals import AGE, TOTALS, group_by_window, pane_totals
 
 CANDIDATE_DELAYS = (0, 10, MINUTE, 5 * MINUTE, 30 * MINUTE, HOUR, DAY)
 
+# Arrivals are put in order within stretches of this many seconds.
+_CHUNK_SECONDS = 10
+
 # An estimated percentile is off by at most one part in this many of a day's rows.
 _PERCENTILE_ACCURACY = 5_000
 
@@ -38,7 +41,7 @@ def delay_tradeoff(
     first_start = windows.first_start(F.col("pane"))
     own_windows = (windows.last_start(F.col("pane")) - first_start) / windows.slide + 1
     overdue = (
-        _arrivals(observations, windows, [])
+        arrival_totals(observations, windows, used=["rows"])
         .groupBy(
             (F.col("frontier") - first_start - windows.length).alias("overdue"),
             own_windows.cast("bigint").alias("windows"),
@@ -77,7 +80,7 @@ def watermark_bias(
         return F.sum(F.when(~lost, F.col(total)))
 
     panes = (
-        _arrivals(observations, windows, ["nationality"])
+        arrival_totals(observations, windows, ["nationality"])
         .groupBy("nationality", pane, lost_up_to.alias("lost_up_to"))
         .agg(*(F.sum(total).alias(total) for total in TOTALS))
     )
@@ -134,13 +137,24 @@ def faulty_clocks(observations: DataFrame, longest_delay: Duration = "30 days")
     )
 
 
-def _arrivals(observations: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
-    """Return the pane totals of each instant of arrival, with its frontier in epoch seconds."""
-    instants = (
-        with_values(observations, "event_time", "received_at")
-        .groupBy("received_at")
-        .agg(F.unix_seconds(F.max("event_time")).alias("latest"))
-    )
-    frontiers = with_earlier_max(instants, "frontier", F.col("latest"), [], "received_at", HOUR)
-    totals = pane_totals(observations, windows.pane, ["received_at", *keys], AGE.totals())
-    return totals.join(frontiers, "received_at", "left")
+def arrival_totals(
+    observations: DataFrame,
+    windows: Windows,
+    keys: Sequence[str] = (),
+    used: Sequence[str] = TOTALS,
+) -> DataFrame:
+    """Return the pane totals of each instant of arrival, with its frontier in epoch seconds.
+
+    The frontier comes from earlier rows of the same short chunk and from one carried value for all
+    chunks before it, so a busy hour is shared among tasks. ``used`` names the totals needed.
+    """
+    aggregates = [*AGE.totals(), F.unix_seconds(F.max("event_time")).alias("latest")]
+    totals = pane_totals(observations, windows.pane, ["received_at", *keys], aggregates)
+    totals = totals.withColumn("chunk", time_bucket("received_at", _CHUNK_SECONDS))
+    # Asking for the same totals as the caller does lets both branches share one scan and shuffle.
+    chunks = totals.groupBy("chunk").agg(F.max(F.struct("latest", *used)).alias("newest"))
+    carries = with_earlier_max(chunks, "carry", F.col("newest.latest"), [], "chunk", HOUR)
+    in_chunk = Window.partitionBy("chunk").orderBy(F.unix_micros("received_at"))
+    earlier = F.max("latest").over(in_chunk.rangeBetween(Window.unboundedPreceding, -1))
+    carried = totals.join(carries.drop("newest"), "chunk", "left")
+    return carried.withColumn("frontier", F.greatest("carry", earlier))

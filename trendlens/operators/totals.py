@@ -71,10 +71,12 @@ def pane_totals(
     time: str = "event_time",
 ) -> DataFrame:
     """Aggregate the rows that have a time by ``keys`` and ``pane``, its start in epoch seconds."""
+    # A filter on the time would be pushed below the expression that computes it, and repeat that.
     return (
-        rows.where(F.col(time).isNotNull())
-        .groupBy(*keys, bucket_seconds(time, pane).alias("pane"))
-        .agg(*aggregates)
+        rows.groupBy(*keys, bucket_seconds(time, pane).alias("pane"))
+        .agg(*aggregates, F.count(time).alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
 
 
