@@ -12,7 +12,8 @@ from trendlens.operators.averages import as_changes
 from trendlens.operators.cleaning import distinct_changes, with_values
 from trendlens.operators.totals import AGE, measure_panes, paired_totals
 from trendlens.sources import schemas
-from trendlens.sources.tables import append_once, read_stored, write_partitioned
+from trendlens.sources.scratch import materialize
+from trendlens.sources.tables import read_stored, write_partitioned
 from trendlens.sources.versioned import VersionedTable
 
 _ROW_KEY = ["nationality", "start_time"]
@@ -26,15 +27,15 @@ _TOLERANCE = 1e-9
 class CorrectableChanges:
     """A change table, split by day, that can be repaired when late observations turn up.
 
-    The pane totals behind it are stored too, so a repair never reads the earlier observations.
-    Its ``action`` column tells whether late rows ``inserted`` or ``updated`` a row, or left it
-    ``unchanged``.
+    The pane totals behind it are stored by day too, so a repair reads no earlier observation and
+    only the days within its reach. The ``action`` column tells whether late rows ``inserted`` or
+    ``updated`` a row, or left it ``unchanged``.
     """
 
     def __init__(self, spark: SparkSession, path: str, windows: Windows = MINUTE_WINDOWS) -> None:
         self.spark = spark
         self.windows = windows
-        self.panes_dir = f"{path}/panes"
+        self.panes = VersionedTable(spark, f"{path}/panes", _PANES, _day_of(F.col("pane")))
         self.table = VersionedTable(
             spark, f"{path}/changes", f"{schemas.CHANGES}, action string", utc_date("start_time")
         )
@@ -44,9 +45,9 @@ class CorrectableChanges:
         return self.table.read()
 
     def create(self, observations: DataFrame) -> None:
-        """Fill a new table from the observations known so far."""
-        self._panes(observations).write.parquet(f"{self.panes_dir}/batch={_INITIAL}")
-        self.table.replace(self._changes(self._pairs(self._stored_panes()), F.lit("unchanged")))
+        """Fill the table from the observations known so far; after a crash, call this again."""
+        self.panes.replace(self._panes(observations, _INITIAL))
+        self.table.replace(self._changes(self._pairs(self.panes.read()), F.lit("unchanged")))
 
     def merge_late(self, late: DataFrame, label: str) -> None:
         """Upsert the changes that a delivery of ``late`` observations touches.
@@ -54,16 +55,19 @@ class CorrectableChanges:
         ``label`` names the delivery. Merging it again, say after a crash, changes nothing more.
         """
         batch = f"late-{label}"
-        append_once(self._panes(late), self.panes_dir, batch)
-        panes, is_new = self._stored_panes(), F.col("batch") == batch
+        new_panes, is_new = materialize(self._panes(late, batch)), F.col("batch") == batch
+        self.panes.upsert(new_panes, lambda old, new: old.where(~is_new).unionByName(new), batch)
 
         # Panes that share a change with a new pane lie in its stretch of time or next to it.
         reach = self.windows.length + self.windows.slide
         stretch = floor_to(F.col("pane"), reach)
         neighbours = F.explode(F.array(stretch - reach, stretch, stretch + reach))
-        affected = panes.where(is_new).select("nationality", neighbours.alias("stretch"))
+        affected = new_panes.select("nationality", neighbours.alias("stretch")).distinct()
+        within_reach = F.sequence(_day_of(F.col("pane") - reach), _day_of(F.col("pane") + reach))
+        days = F.explode(within_reach.cast("array<string>"))
         nearby = (
-            panes.withColumn("stretch", stretch)
+            self.panes.read(day for (day,) in new_panes.select(days).distinct().collect())
+            .withColumn("stretch", stretch)
             .join(affected, ["nationality", "stretch"], "left_semi")
             .drop("stretch")
             .withColumn("new", is_new.cast("int"))
@@ -74,11 +78,9 @@ class CorrectableChanges:
         corrections = self._changes(touched, F.when(was_there, "updated").otherwise("inserted"))
         self.table.upsert(corrections, _replace_rows, batch)
 
-    def _panes(self, observations: DataFrame) -> DataFrame:
-        return measure_panes(with_values(observations, "nationality"), self.windows.pane)
-
-    def _stored_panes(self) -> DataFrame:
-        return read_stored(self.spark, self.panes_dir, _PANES)
+    def _panes(self, observations: DataFrame, batch: str) -> DataFrame:
+        panes = measure_panes(with_values(observations, "nationality"), self.windows.pane)
+        return panes.withColumn("batch", F.lit(batch))
 
     def _pairs(self, panes: DataFrame) -> DataFrame:
         return paired_totals(panes.drop("batch"), self.windows, ["nationality"], self.windows.slide)
@@ -87,6 +89,10 @@ class CorrectableChanges:
         return as_changes(pairs, self.windows, AGE, self.windows.slide, action.alias("action"))
 
 
+def _day_of(second: Column) -> Column:
+    return utc_date(F.timestamp_seconds(second))
+
+
 def _replace_rows(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     return stored.join(corrections, _ROW_KEY, "left_anti").unionByName(corrections)
 

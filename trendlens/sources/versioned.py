@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from trendlens.sources import folders
 from trendlens.sources.tables import Schema, empty_table, write_partitioned
+from trendlens.sources.versions import Version, VersionLog
 
 _PART = "part"
-_MANIFEST = "_manifest.json"
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    label: str | None = None
-    parts: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -37,14 +28,17 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self.partition = partition
+        self._log = VersionLog(spark, path)
 
-    def read(self) -> DataFrame:
-        """Return the current rows. Later writes do not affect the result."""
-        return self._read(self._latest().parts.values())
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """Return the current rows, or those of some partitions, unaffected by later writes."""
+        parts = self._log.latest().parts
+        names = parts.keys() if partitions is None else parts.keys() & map(str, partitions)
+        return self._read(parts[name] for name in names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, _Version(self._latest().number + 1))
+        self._commit(rows, Version(self._log.latest().number + 1))
 
     def upsert(
         self,
@@ -59,7 +53,7 @@ class VersionedTable:
         """
         if self.partition is None:
             raise ValueError("Only a partitioned table can be upserted")
-        latest = self._latest()
+        latest = self._log.latest()
         if label is not None and label == latest.label:
             return
         updates = updates.persist()
@@ -69,42 +63,33 @@ class VersionedTable:
             if touched:
                 stored = self._read(latest.parts[name] for name in touched & latest.parts.keys())
                 kept = {name: path for name, path in latest.parts.items() if name not in touched}
-                self._commit(merge(stored, updates), _Version(latest.number + 1, label, kept))
+                self._commit(merge(stored, updates), Version(latest.number + 1, label, kept))
         finally:
             updates.unpersist()
 
     def unused_folders(self) -> list[str]:
         """List the folders that the table no longer reads, for a retention job to remove."""
-        latest = self._latest()
+        latest = self._log.latest()
         used = {f"{self.path}/{part}" for part in latest.parts.values()}
         unused = []
-        for number, version in folders.partition_folders(self.spark, self.path, "version").items():
-            if int(number) < latest.number:
+        for number, version in self._log.listed().items():
+            if number < latest.number:
                 parts = set(folders.partition_folders(self.spark, version, _PART).values())
                 unused += sorted(parts - used) if parts & used else [version]
         return unused
 
-    def _latest(self) -> _Version:
-        versions = folders.partition_folders(self.spark, self.path, "version")
-        if not versions:
-            return _Version()
-        manifest = folders.read_text(self.spark, f"{versions[max(versions)]}/{_MANIFEST}")
-        return _Version(**json.loads(manifest))
-
     def _read(self, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{part}" for part in parts]
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, version: _Version) -> None:
-        name = f"version={version.number:010d}"
-        with folders.publishing(self.spark, self.path, name) as draft:
+    def _commit(self, rows: DataFrame, version: Version) -> None:
+        with self._log.committing(version) as draft:
             if self.partition is None:
                 rows.write.parquet(draft)
-                version.parts[""] = name
+                version.parts[""] = version.name
             else:
                 write_partitioned(rows.withColumn(_PART, self.partition), draft, _PART)
                 for value in folders.partition_folders(self.spark, draft, _PART):
-                    version.parts[value] = f"{name}/{_PART}={value}"
-            folders.write_text(self.spark, f"{draft}/{_MANIFEST}", json.dumps(asdict(version)))
+                    version.parts[value] = f"{version.name}/{_PART}={value}"
