@@ -19,24 +19,32 @@ def top_movers(
     size: int = BOARD_SIZE,
     key: str = "nationality",
     bucket: Duration | None = None,
+    may_repeat: bool = False,
 ) -> DataFrame:
     """Keep the ``size`` highest changes of each window, or of each ``bucket`` of start times.
 
     Adds ``rank``. Null changes come last, and ties go by key and then by time, so the result is
-    repeatable. Each task trims its own rows to the board before the shuffle.
+    repeatable. Each task trims its own rows to the board before the shuffle. If rows
+    ``may_repeat``, copies tie for one place, and only those that reach a board are then dropped.
     """
     if size < 1:
         raise ValueError("A leaderboard needs at least one place")
     period = F.col("start_time") if bucket is None else time_bucket("start_time", bucket)
-    order = Window.partitionBy(period).orderBy(
+    order = Window.partitionBy("_period").orderBy(
         F.desc_nulls_last("percentage_increase"), key, "start_time"
     )
-    return changes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+    rank = (F.dense_rank() if may_repeat else F.row_number()).over(order)
+    boards = changes.withColumn("_period", period).withColumn("rank", rank)
+    boards = boards.where(F.col("rank") <= size)
+    return (boards.dropDuplicates(["_period", "rank"]) if may_repeat else boards).drop("_period")
 
 
-def leaderboard(changes: DataFrame, size: int = BOARD_SIZE, key: str = "nationality") -> DataFrame:
+def leaderboard(
+    changes: DataFrame, size: int = BOARD_SIZE, key: str = "nationality", may_repeat: bool = False
+) -> DataFrame:
     """Return each window's board: both windows' bounds, key, rank and change."""
-    return top_movers(changes, size, key).select(*WINDOW_BOUNDS, key, "rank", "percentage_increase")
+    boards = top_movers(changes, size, key, may_repeat=may_repeat)
+    return boards.select(*WINDOW_BOUNDS, key, "rank", "percentage_increase")
 
 
 def risers_and_fallers(changes: DataFrame, size: int = BOARD_SIZE) -> DataFrame:

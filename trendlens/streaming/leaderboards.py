@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.functions.times import utc_week
-from trendlens.operators.cleaning import distinct_changes
 from trendlens.operators.ranking import BOARD_SIZE, leaderboard
 from trendlens.sources.tables import append_once
 from trendlens.sources.versioned import VersionedTable
@@ -46,7 +45,7 @@ def upsert_leaderboards(
     """
 
     def rank(rows: DataFrame) -> DataFrame:
-        return leaderboard(distinct_changes(rows), size)
+        return leaderboard(rows, size, may_repeat=True)
 
     def upsert(batch: DataFrame, label: str) -> None:
         table.upsert(rank(batch), lambda stored, new: rank(stored.unionByName(new)), label)
