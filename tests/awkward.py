@@ -40,7 +40,7 @@ EPOCH = -ORIGIN.timestamp()
 
 def _time(rng: random.Random) -> float:
     if rng.random() < 0.02:
-        return EPOCH + rng.choice([0, 5, 70])
+        return EPOCH + rng.choice([-7200, -5, 0, 5, 70])
     hour = rng.choice([0, 0, 0, 5, 6]) * 3600
     return rng.choice(MOMENTS) + hour + rng.randrange(-40, 40) * 10 + rng.choice([0, 0, 3, 9.999])
 
@@ -167,6 +167,7 @@ def write_tables(folder: Path, seed: int = 7) -> None:
             (8, "1 hour", "1 hour", "-1 hour", "parquet"),
             (9, "1 hour", "1 hour", "1 hour", "Parquet"),
             (10, None, None, None, None),
+            (11, "1 day", "1 day", "600000 weeks", "parquet"),
         ],
     }
     for name, records in tables.items():

@@ -52,6 +52,11 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, bodies, capsys):
     shutil.copytree(tmp_path / "copy", tmp_path / "output" / "older")
     assert (reported("moving-average"), reported("moving-average", "--all-files")) == (9, 18)
     assert reported("top") == reported("top", "--all-files") == 7
+    period = ["--since", "2024-01-01 00:00:10", "--until", "2024-01-01T01:01:00+01:00"]
+    assert (reported("moving-average", *period), reported("top", "--all-files", *period)) == (4, 3)
+
+    main(["archive", "--older-than", "0 seconds", *deployment])
+    assert "Archived 6 messages" in capsys.readouterr().out
 
 
 def test_bodies_can_be_received_ranked_and_compacted_continuously(spark, tmp_path, bodies):

@@ -6,9 +6,13 @@ import re
 
 import pytest
 
-from trendlens import moving_average, top_movers, window_changes
-from trendlens.operators import devices, series, shares
-from trendlens.sources.tables import read_table
+from tests.builders import at, changes
+from trendlens import moving_average, reports, top_movers, window_changes
+from trendlens.operators import devices, lateness, series, shares
+from trendlens.plans import averages, stored
+from trendlens.sources.tables import read_period, read_table, with_day, write_partitioned
+
+TRIMMED_AT_THE_SCAN = r"WindowGroupLimit.*Partial\n(.*(Sort|Project).*\n)*.*FileScan"
 
 
 @pytest.fixture
@@ -42,9 +46,29 @@ def test_a_filter_on_the_key_reaches_the_scan(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize("bucket", [None, "1 day"])
-def test_boards_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of, bucket):
-    plan = plan_of(top_movers(read_table(spark, sample_dir, "stored_changes"), bucket=bucket))
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+@pytest.mark.parametrize("may_repeat", [False, True])
+def test_boards_are_trimmed_before_their_only_shuffle(
+    spark, sample_dir, plan_of, bucket, may_repeat
+):
+    table = read_table(spark, sample_dir, "stored_changes")
+    plan = plan_of(top_movers(table, bucket=bucket, may_repeat=may_repeat))
+    assert re.search(TRIMMED_AT_THE_SCAN, plan) and plan.count("Exchange") == 1
+
+
+def test_the_top_report_itself_trims_at_the_scan(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(reports, "materialize", lambda rows: rows)
+    for job in (stored.top_nationalities_report, stored.leaderboard_rank_moves):
+        assert re.search(TRIMMED_AT_THE_SCAN, plan_of(job(spark, sample_dir)))
+
+
+def test_a_period_becomes_a_partition_filter(spark, tmp_path, plan_of):
+    write_partitioned(with_day(changes(spark, [("A", 0, 1.0)])), str(tmp_path / "table"), "day")
+    plan = plan_of(read_period(spark, str(tmp_path / "table"), at(0), at(86_400)))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-01[^]]*<= 2024-01-01", plan)
+
+
+def test_a_time_is_parsed_once_for_each_message(spark, sample_dir, plan_of):
+    assert plan_of(averages.group_membership_average(spark, sample_dir)).count("try_cast") == 1
 
 
 @pytest.mark.parametrize(
@@ -61,3 +85,12 @@ def test_an_operator_that_uses_its_totals_twice_scans_once(spark, sample_dir, pl
     result = operator(read_table(spark, sample_dir, "observations"))
     result.toArrow()
     assert "ReusedExchange" in plan_of(result)
+
+
+@pytest.mark.parametrize("analysis", [lateness.delay_tradeoff, lateness.watermark_bias])
+def test_frontiers_take_one_scan_and_no_join_on_the_instant(spark, sample_dir, plan_of, analysis):
+    result = analysis(read_table(spark, sample_dir, "observations"))
+    result.toArrow()
+    plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and plan.count("FileScan") == 1
+    assert not re.search(r"Join \[received_at", plan)

@@ -18,10 +18,16 @@ from trendlens import Windows, window_changes
 from trendlens.functions.durations import DAY
 from trendlens.operators.maintenance import CorrectableChanges, audit, compact
 from trendlens.reports import write_moving_average_report, write_top_nationalities_report
-from trendlens.sources import schemas
+from trendlens.sources import layered, schemas
 from trendlens.sources.exports import read_report
 from trendlens.sources.scratch import materialize, shared_folder
-from trendlens.sources.tables import read_file_tree, read_stored, read_table, stream_table
+from trendlens.sources.tables import (
+    append_once,
+    read_file_tree,
+    read_stored,
+    read_table,
+    stream_table,
+)
 from trendlens.sources.versioned import VersionedTable
 from trendlens.streaming.sinks import to_parquet
 
@@ -149,6 +155,58 @@ def test_late_deliveries_add_up_and_repeating_one_changes_nothing(spark, tmp_pat
     assert other_day and other_day <= set(table.read().inputFiles())
 
 
+def test_a_late_row_reads_only_the_panes_of_the_days_within_its_reach(spark, tmp_path):
+    punctual = [(day * DAY + 5, 1, "A", 20) for day in range(5)]
+    late = [(3 * DAY - 5, 2, "A", 60)]
+    table = CorrectableChanges(spark, str(tmp_path))
+    table.create(observations(spark, punctual))
+    for day in ("01", "02", "05"):
+        (file,) = (tmp_path / "panes").rglob(f"part=2024-01-{day}/*.parquet")
+        file.write_bytes(b"made-up damage")
+    table.merge_late(observations(spark, late), "late")
+    expected = window_changes(observations(spark, punctual + late))
+    assert rows(table.read().drop("action")) == rows(expected)
+
+
+def test_creating_a_change_table_can_be_repeated_after_a_crash(spark, tmp_path, monkeypatch):
+    def crash(rows):
+        raise RuntimeError("made-up crash")
+
+    seen = observations(spark, [(5, 1, "A", 20)])
+    interrupted, again = (CorrectableChanges(spark, str(tmp_path)) for _ in range(2))
+    monkeypatch.setattr(interrupted.table, "replace", crash)
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        interrupted.create(seen)
+    again.create(seen)
+    assert rows(again.read().drop("action")) == rows(window_changes(seen))
+    assert rows(again.panes.read(), "rows") == [(1,)]
+
+
+def test_small_layers_are_folded_together_without_rewriting_a_large_one(
+    spark, tmp_path, monkeypatch
+):
+    def add_up(counts):
+        return counts.groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(layered, "LOOSE_LAYERS", 2)
+    table = layered.LayeredTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
+    for label, size in [("a", 50), ("b", 2), ("c", 2), ("c", 2), ("d", 0), ("e", 2)]:
+        table.add(spark.range(size).withColumn("n", F.lit(1)), label)
+    assert rows(table.read()) == [(key, 4 if key < 2 else 1) for key in range(50)]
+    layers = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(layers) == 2 and "version=0000000001" in layers
+    assert table.unused_folders() and not layers & {Path(f).name for f in table.unused_folders()}
+
+    table.add(spark.range(60).withColumn("n", F.lit(1)), "f")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
+def test_an_empty_batch_leaves_no_folder(spark, tmp_path):
+    append_once(spark.range(0), str(tmp_path), "empty")
+    append_once(spark.range(1), str(tmp_path), "full")
+    assert {file.parent.name for file in tmp_path.rglob("*.parquet")} == {"batch=full"}
+
+
 def test_compaction_keeps_each_row_once_in_one_file_a_day(spark, sample_dir, tmp_path):
     source = read_table(spark, sample_dir, "stored_changes")
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -20,11 +21,22 @@ from tests.builders import (
     payloads,
     rows,
 )
-from trendlens import Windows, closed_averages, closed_changes, flatten, leaderboard, window_changes
+from trendlens import (
+    Windows,
+    closed_averages,
+    closed_changes,
+    flatten,
+    leaderboard,
+    moving_average,
+    window_changes,
+)
 from trendlens.functions.durations import DAY, HOUR
 from trendlens.sources import folders, schemas
 from trendlens.sources.tables import read_stored
 from trendlens.streaming import devices, ingest, leaderboards, replay, resends
+from trendlens.streaming.fan_out import TrendTables, fan_out
+from trendlens.streaming.revisions import REVISIONS, append_revisions
+from trendlens.streaming.windows import closed_averages_with_changes
 
 
 @pytest.fixture
@@ -178,20 +190,98 @@ def test_a_replayed_batch_is_not_counted_twice_and_old_rows_do_not_overwrite(
     ]
 
 
-def test_a_device_table_keeps_its_buckets_when_reopened(spark, tmp_path):
-    for buckets in (3, 7):
-        feed = replay.Replay(replay.by_week(observations(spark, [(0, 5, "A", 30)])))
-        table = devices.device_table(spark, str(tmp_path / "devices"), buckets)
-        feed.play(devices.upsert_last_seen(feed.stream(), table, str(tmp_path / f"run-{buckets}")))
-    assert rows(table.read(), "device_id", "observations") == [(5, 2)]
-    assert (tmp_path / "devices" / "_buckets").read_text() == "3"
+def test_a_small_batch_writes_only_its_own_devices(spark, tmp_path):
+    def upsert(run, count):
+        seen = observations(spark, [(0, device, "A", 30) for device in range(count)])
+        feed = replay.Replay(replay.by_week(seen))
+        table = devices.device_table(spark, str(tmp_path / "devices"))
+        feed.play(devices.upsert_last_seen(feed.stream(), table, str(tmp_path / run)))
+        return table
+
+    upsert("first", 5000)
+    table = upsert("second", 30)
+    files = (tmp_path / "devices").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 5030
+    assert rows(table.read().groupBy("observations").count()) == [(1, 4970), (2, 30)]
+
+
+def test_streams_keep_rows_from_before_1970(spark, tmp_path):
+    early = [(EPOCH + second, 1, "A", age, 0) for second, age in ((-7200, 10), (-5, 20), (5, 60))]
+    feed = replay.Replay(replay.by_week(observations(spark, [*early, (0, 2, "A", 30, 0)])))
+    complete, uneven = observations(spark, early), Windows.of(50, 11)
+
+    averages = rows(replay.record(closed_averages(feed.stream()), feed.play))
+    assert averages == rows(moving_average(complete)) and len(averages) == 13
+    streamed = replay.record(closed_changes(feed.stream(), uneven))
+    assert rows(streamed) == rows(window_changes(complete, uneven)) != []
+    counts = rows(replay.record(devices.head_counts(feed.stream())), "start_time", "observations")
+    assert [count for _, count in counts] == [1] * 7 + [2] * 5 + [1]
+
+    path = str(tmp_path / "visits")
+    devices.append_visits(feed.stream(), path, str(tmp_path / "checkpoint")).catch_up()
+    assert rows(read_stored(spark, path, devices.VISITS), "first_seen", "observations") == [
+        (EPOCH - 7200, 1),
+        (EPOCH - 5, 2),
+    ]
+
+
+def test_a_visit_that_ends_within_the_latest_millisecond_waits_for_the_next(spark, tmp_path):
+    seen = observations(spark, [(0.0005, 1, "A", 1), (900.0005, 2, "A", 1), (900.001, 2, "A", 1)])
+    feed = replay.Replay(replay.by_week(seen.where(F.col("event_time") < at(900.001))))
+    path = str(tmp_path / "visits")
+    job = devices.append_visits(feed.stream(), path, str(tmp_path / "checkpoint"))
+    feed.play(job)
+    assert read_stored(spark, path, devices.VISITS).isEmpty()
+
+    seen.where(F.col("event_time") == at(900.001)).write.parquet(f"{feed.inbox}/next")
+    resumed = job.catch_up()
+    assert rows(read_stored(spark, path, devices.VISITS)) == [(1, 0.0005, 0.0005, 1)]
+    assert "rocksdbPutCount" in resumed.lastProgress.stateOperators[0].customMetrics
 
 
-def test_windows_that_end_by_1970_are_closed_from_the_start(spark):
-    seen = observations(spark, [(EPOCH - 5, 1, "A", 30, 0), (0, 1, "A", 30, 0)])
-    feed = replay.Replay(replay.by_week(seen))
-    stored = replay.record(closed_averages(feed.stream(), Windows.of(20, 10)), feed.play)
-    assert rows(stored, "end_time") == [(EPOCH + 10,)]
+def test_a_message_too_far_out_of_order_to_judge_is_kept(spark, tmp_path):
+    received = messages(spark, [(n, [], day * DAY) for n, day in enumerate([9, 10, 1, 11])])
+    feed = replay.Replay(received.withColumn(replay.DELIVERY, F.least("message_id", F.lit(2))))
+    kept = str(tmp_path / "kept")
+    query = feed.play(resends.drop_resends(feed.stream(), kept, str(tmp_path / "checkpoint")))
+    assert rows(read_stored(spark, kept, schemas.TABLES["messages"])) == rows(received)
+    (state,) = [batch for batch in query.recentProgress if batch.numInputRows][-1].stateOperators
+    assert state.numRowsDroppedByWatermark > 0 and "rocksdbPutCount" in state.customMetrics
+
+
+@pytest.mark.parametrize("tables_reached", [1, 2, 3])
+def test_three_tables_agree_wherever_a_batch_was_interrupted(
+    spark, tmp_path, crash_after_publishing, capsys, tables_reached
+):
+    windows = Windows.of(20, 10)
+    seen = flatten(messages(spark, [*FIVE_MESSAGES, MUCH_LATER]))
+    feed, tables = replay.Replay(replay.by_week(seen)), TrendTables(spark, str(tmp_path))
+    closed = closed_averages_with_changes(feed.stream(), windows)
+    crash_after_publishing(tables_reached)
+    play_through_a_crash(feed, fan_out(closed, tables.outputs(), str(tmp_path / "checkpoint")))
+
+    done, stored = seen.where("nationality != 'ZZ'"), tables.side_by_side()
+    key, expected = ("nationality", "start_time"), window_changes(done, windows)
+    assert rows(stored, *key, "avg_age") == rows(moving_average(done, windows), *key, "avg_age")
+    assert rows(read_stored(spark, str(tmp_path / "changes"))) == rows(expected)
+    assert rows(stored.where("rank > 0"), *key, "rank") == rows(leaderboard(expected), *key, "rank")
+    assert sum(" | 2023" in line for line in capsys.readouterr().out.splitlines()) == 7
+
+
+def test_revisions_stop_and_state_goes_once_a_window_has_closed(spark, tmp_path):
+    seen = [(5, 1, "A", 10, 5), (6, 1, "A", 30, DAY), (3 * DAY, 1, None, None, DAY)]
+    seen += [(7, 1, "A", 99, 2 * DAY), (3 * DAY, 1, None, 4, 2 * DAY)]
+    feed = replay.Replay(replay.by_period(observations(spark, seen), "1 day"))
+    path, checkpoint = str(tmp_path / "revisions"), str(tmp_path / "checkpoint")
+    query = feed.play(append_revisions(feed.stream(), path, checkpoint, Windows.of("1 day")))
+    revisions = read_stored(spark, path, REVISIONS).withColumn("delivery", F.day("delivery"))
+    assert rows(revisions.drop("end_time")) == [
+        (None, 3 * DAY, 2, 1, None),
+        (None, 3 * DAY, 3, 2, 4),
+        ("A", 0, 1, 1, 10),
+        ("A", 0, 2, 2, 20),
+    ]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_visit_across_batches(spark, tmp_path):

@@ -8,11 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import FIVE_MESSAGES, MUCH_LATER, messages, report_lines, rows
+from tests.builders import FIVE_MESSAGES, MUCH_LATER, at, messages, report_lines, rows
 from trendlens import Settings, Tracker
+from trendlens.functions.durations import DAY
 from trendlens.sources.folders import publishing
 from trendlens.sources.message_files import land_messages
-from trendlens.streaming.progress import batch_log
+from trendlens.streaming import console
+from trendlens.streaming.progress import BatchLog
 from trendlens.tracker import CheckpointMismatch
 
 
@@ -30,6 +32,11 @@ def step(tracker, records):
     return tracker.job().catch_up()
 
 
+def logged_step(tracker, records):
+    with BatchLog(tracker.spark) as log:
+        return log.table(step(tracker, records))
+
+
 def increases(tracker, nationality):
     changes = tracker.changes().where(f"nationality = '{nationality}'")
     return rows(changes, "start_time", "percentage_increase")
@@ -51,20 +58,20 @@ def test_a_late_row_counts_only_in_windows_that_are_still_open(spark, settings):
     step(tracker, [(3, [(11, "US", 80)])])
     assert tracker.changes().isEmpty()
 
-    last_run = step(tracker, [MUCH_LATER])
+    last_run = logged_step(tracker, [MUCH_LATER])
     assert tracker.changes().count() == 9
     assert increases(tracker, "US") == [(0, 150), (10, 0)]
     assert increases(tracker, "DE") == [(0, 100), (10, 50)]
     assert increases(tracker, "JP") == [(20, 0)]
     # Only the two open windows of the last message are still held.
-    assert rows(batch_log(spark, last_run), "batch_id", "rows_in_state")[-1][1] == 2
+    assert rows(last_run, "batch_id", "rows_in_state")[-1][1] == 2
 
 
 def test_a_restart_rereads_no_file_and_rewrites_no_row(spark, settings):
     tracker = Tracker(spark, settings)
     step(tracker, FIVE_MESSAGES)
-    written = {file: file.read_bytes() for file in Path(settings.output_dir).glob("*.parquet")}
-    assert tracker.changes().count() == 8
+    written = {file: file.read_bytes() for file in Path(settings.output_dir).rglob("*.parquet")}
+    assert written and tracker.changes().count() == 8
 
     resumed = step(Tracker(spark, settings), [MUCH_LATER])
     assert sum(batch.numInputRows for batch in resumed.recentProgress) == 1
@@ -149,12 +156,12 @@ def test_a_running_tracker_picks_up_files_as_they_land(spark, settings):
 def test_the_console_shows_whole_cells_and_stores_nothing(spark, settings, capsys):
     tracker = Tracker(spark, replace(settings, output_format="console"))
     name = "a rather long made-up nationality " * 3
-    query = step(tracker, [(1, [(1, name, 20)]), MUCH_LATER])
+    batches = logged_step(tracker, [(1, [(1, name, 20)]), MUCH_LATER])
     assert name in capsys.readouterr().out
     assert not Path(settings.output_dir).exists()
-    assert rows(batch_log(spark, query), "batch_id", "rows_read", "rows_emitted") == [
-        (0, 2, 0),
-        (1, 0, 1),
+    assert rows(batches, "batch_id", "rows_read", "rows_emitted", "watermark") == [
+        (0, 2, 0, None),
+        (1, 0, 1, 590),
     ]
 
     stored = Tracker(spark, settings)
@@ -162,6 +169,49 @@ def test_the_console_shows_whole_cells_and_stores_nothing(spark, settings, capsy
     assert stored.changes().count() == 1
 
 
+def test_the_console_prints_every_row_of_a_large_batch_once(spark, settings, capsys, monkeypatch):
+    monkeypatch.setattr(console, "PAGE_ROWS", 40)
+    monkeypatch.setattr(console, "PAGES_PER_FETCH", 3)
+    names = [f"N{number}" for number in range(700)]
+    tracker = Tracker(spark, replace(settings, output_format="console"))
+    step(tracker, [(1, [(1, name, 20) for name in [*names, "two\nlines"]]), MUCH_LATER])
+    printed = [line.split(" | ") for line in capsys.readouterr().out.splitlines() if "20.0" in line]
+    assert sorted(cells[0] for cells in printed) == sorted([*names, r"two\nlines"])
+    assert {len(cells) for cells in printed} == {8}
+
+
+def test_the_log_keeps_more_batches_than_spark_remembers(spark, settings, session_option):
+    session_option("spark.sql.streaming.numRecentProgressUpdates", "2")
+    tracker = Tracker(spark, settings)
+    for message in FIVE_MESSAGES[:4]:
+        land(tracker, [message])
+    with BatchLog(spark) as log:
+        batches = log.table(tracker.job(max_files=1).catch_up())
+    assert rows(batches, "batch_id", "rows_read")[:4] == [(number, 1) for number in range(4)]
+
+
+def test_a_report_for_a_period_opens_only_its_days(spark, settings):
+    tracker = Tracker(spark, settings)
+    step(tracker, [(day * DAY + 15, [(1, "A", 20)]) for day in range(4)])
+    for day in ("2024-01-01", "2024-01-03"):
+        (file,) = Path(settings.output_dir, f"day={day}").glob("*.parquet")
+        file.write_bytes(b"made-up damage")
+    report = tracker.moving_average_report(tracker.changes(at(DAY), at(2 * DAY)))
+    assert rows(report.rows, "start_time") == [(DAY + 10,)]
+    assert tracker.changes(at(DAY), at(DAY + 10)).isEmpty()
+    with pytest.raises(ValueError, match="time zone"):
+        tracker.changes(at(DAY).replace(tzinfo=None))
+
+
+def test_a_backfill_reads_archived_messages_too(spark, settings, tmp_path):
+    tracker = Tracker(spark, settings)
+    land(tracker, FIVE_MESSAGES[:4])
+    assert tracker.archive_input() == 0
+    assert tracker.archive_input(older_than=0) == 4
+    land(tracker, FIVE_MESSAGES[4:])
+    assert tracker.backfill(str(tmp_path / "backfill")).count() == 9
+
+
 def test_a_checkpoint_is_not_resumed_with_other_windows(spark, settings):
     Tracker(spark, settings).job()
     Tracker(spark, replace(settings, delay="1 hour")).job()

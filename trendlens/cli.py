@@ -6,6 +6,7 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from trendlens.plans.catalog import JOBS
 from trendlens.reports import Report
 from trendlens.settings import Settings
 from trendlens.sources import schemas
-from trendlens.sources.tables import read_file_tree
+from trendlens.sources.tables import in_period, read_file_tree
 from trendlens.sources.versioned import VersionedTable
 from trendlens.streaming.sinks import StreamJob
 from trendlens.tracker import CheckpointMismatch, Tracker
@@ -83,11 +84,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, deployment, bodies)
     command("receive", _receive, deployment, bodies, stream)
-    track = command("track", _track, deployment, stream)
-    track.add_argument("--console-rows", type=int, default=20, help="rows to print of each batch")
+    command("track", _track, deployment, stream)
     command("rank", _rank, deployment, stream, board)
     report = command("report", _report, deployment, board)
     report.add_argument("kind", choices=("moving-average", "top"))
+    report.add_argument("--since", type=_instant, help="first window start; UTC unless offset")
+    report.add_argument("--until", type=_instant, help="first window start to leave out")
     source = report.add_mutually_exclusive_group()
     source.add_argument("--backfill", metavar="TABLE", help="report on a backfilled table instead")
     source.add_argument(
@@ -96,6 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, deployment, bodies)
     command("backfill", _backfill, deployment).add_argument("table", help="folder for the result")
     command("compact", _compact, deployment).add_argument("table", help="new folder for the result")
+    command("archive", _archive, deployment).add_argument(
+        "--older-than", type=to_seconds, default="1 day", help="least age of the files to take"
+    )
     command("jobs", _list_jobs)
     job = command("job", _job)
     job.add_argument("name", choices=JOBS, metavar="name")
@@ -104,6 +109,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     given = {name: getattr(args, name) for name in _SETTINGS if getattr(args, name) is not None}
     if args.root:
@@ -161,7 +171,7 @@ def _receive(args: argparse.Namespace) -> None:
 
 def _track(args: argparse.Namespace) -> None:
     """Stream the input folder into the change table, until stopped."""
-    _run_stream(args, _tracker(args).job(args.max_files, args.console_rows))
+    _run_stream(args, _tracker(args).job(args.max_files))
 
 
 def _rank(args: argparse.Namespace) -> None:
@@ -174,6 +184,11 @@ def _compact(args: argparse.Namespace) -> None:
     print(f"Stored {compact(_tracker(args).changes(), args.table).count()} days in {args.table}")
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Transfer old message files from the input folder to an archive split by day."""
+    print(f"Archived {_tracker(args).archive_input(args.older_than)} messages")
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Rebuild the changes in batch from every landed file."""
     print(f"Stored {_tracker(args).backfill(args.table).count()} changes in {args.table}")
@@ -181,11 +196,14 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Write a report on the change table."""
-    tracker, changes = _tracker(args), None
+    tracker = _tracker(args)
     if args.backfill:
         changes = VersionedTable(tracker.spark, args.backfill, schemas.CHANGES).read()
     elif args.all_files:
         changes = read_file_tree(tracker.spark, args.settings.output_dir)
+    else:
+        changes = tracker.changes(args.since, args.until)
+    changes = in_period(changes, args.since, args.until)
     if args.kind == "top":
         _announce(tracker.top_nationalities_report(args.places, changes))
     else:

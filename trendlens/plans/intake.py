@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators import messages, payloads
 from trendlens.plans import sql
 from trendlens.sources import schemas
+from trendlens.sources.archive import MessageArchive
+from trendlens.sources.message_files import land_by_hour
 from trendlens.sources.scratch import work_folder
 from trendlens.sources.tables import read_stored, read_table
 from trendlens.streaming import ingest, replay, resends
 
+FIRST_ARCHIVING = datetime(2024, 3, 8, tzinfo=timezone.utc)
+
 # DuckDB's parser also takes trailing commas, NaN and Infinity, so these are looked for separately.
 _CHECKED = rf"""(
     SELECT payload_id, {sql.utc("received_at")} AS received_at, body,
@@ -154,3 +160,22 @@ STREAM_DROP_RESENT_MESSAGES_SQL = f"""
     FROM {sql.MESSAGES}
     QUALIFY coalesce(received_at - INTERVAL 24 HOUR > lag(received_at) OVER (
         PARTITION BY time_text, to_json(participants) ORDER BY received_at, message_id), true)"""
+
+
+def archive_landed_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the messages hour by hour, and twice empty the input folder into a daily archive."""
+    folder = work_folder(spark, "archive")
+    archive = MessageArchive(spark, f"{folder}/archive")
+    received = read_table(spark, sf_dir, "messages")
+    is_early = F.col("received_at") < FIRST_ARCHIVING
+    for label, has_landed in (("early", is_early), ("rest", ~is_early)):
+        land_by_hour(received.where(has_landed), f"{folder}/input", label)
+        archive.take_from(f"{folder}/input")
+    members = F.array_size("participants").alias("members")
+    return archive.read().select("message_id", "received_at", "time_text", members, "day")
+
+
+ARCHIVE_LANDED_MESSAGES_SQL = f"""
+    SELECT message_id, received_at, time_text, len(participants)::INT AS members,
+           event_time::DATE AS day
+    FROM {sql.MESSAGES}"""

@@ -85,15 +85,15 @@ def windowed(rows: str, length: int | str = 60, slide: int | str = 10) -> str:
     WHERE epoch(event_time) < s + {length})"""
 
 
-def in_open_windows(rows: str, delivery: str) -> str:
+def in_open_windows(rows: str, delivery: str, length: int = 60, slide: int = 10) -> str:
     """Copy each row to those of its windows that earlier deliveries have not closed."""
     delivered = f"(SELECT *, {delivery} AS delivery FROM {rows})"
     return f"""(
-    SELECT * FROM {windowed(delivered)}
+    SELECT * FROM {windowed(delivered, length, slide)}
     JOIN (SELECT delivery, max(max(epoch(event_time))) OVER (
               ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 300 AS mark
           FROM {delivered} GROUP BY delivery) USING (delivery)
-    WHERE mark IS NULL OR s + 60 > mark)"""
+    WHERE mark IS NULL OR s + {length} > mark)"""
 
 
 def averages(windowed_rows: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,22 @@ from trendlens.operators.cleaning import distinct_changes
 from trendlens.operators.lateness import is_late
 from trendlens.plans import sql
 from trendlens.sources.scratch import work_folder
-from trendlens.sources.tables import read_file_tree, read_table
+from trendlens.sources.tables import read_file_tree, read_period, read_table, stream_table
+from trendlens.streaming.sinks import to_daily_table
+
+REPORT_SINCE = datetime(2024, 1, 29, 3, 13, tzinfo=timezone.utc)
+REPORT_UNTIL = datetime(2024, 1, 31, 0, 1, tzinfo=timezone.utc)
 
 
 def _changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return distinct_changes(read_table(spark, sf_dir, "stored_changes"))
 
 
+def _boards(spark: SparkSession, sf_dir: str, bucket: str | None = None) -> DataFrame:
+    changes = read_table(spark, sf_dir, "stored_changes")
+    return ranking.top_movers(changes, bucket=bucket, may_repeat=True)
+
+
 def moving_average_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the changes by year and month, and export the whole archive in time order."""
     folder = work_folder(spark, "report")
@@ -46,9 +57,39 @@ TOP_NATIONALITIES_REPORT_SQL = f"""
     FROM {sql.top_three(sql.DISTINCT_CHANGES, "floor(epoch(start_time) / 10)")}"""
 
 
+def time_range_reports(
+    spark: SparkSession, sf_dir: str, since: datetime = REPORT_SINCE, until: datetime = REPORT_UNTIL
+) -> DataFrame:
+    """Stream the changes into a table split by day, and write both reports for one period.
+
+    Returns the lines of the chronological report, each with its rank in the other report.
+    """
+    folder = work_folder(spark, "period")
+    table, results = f"{folder}/table", f"{folder}/results"
+    stream = stream_table(spark, sf_dir, "stored_changes")
+    to_daily_table(stream, table, f"{folder}/checkpoint").catch_up()
+    changes = read_period(spark, table, since, until)
+    lines = reports.write_moving_average_report(changes, results, numbered=True).rows
+    row_key = ["nationality", "start_time"]
+    ranks = reports.write_top_nationalities_report(changes, results).rows.select(*row_key, "rank")
+    return lines.join(ranks, row_key, "left").select(*lines.columns, "rank")
+
+
+TIME_RANGE_REPORTS_SQL = f"""
+    WITH chosen AS (
+        SELECT * FROM {sql.STORED_CHANGES}
+        WHERE start_time >= '{REPORT_SINCE:%F %T}' AND start_time < '{REPORT_UNTIL:%F %T}'),
+    ranks AS (
+        SELECT nationality, start_time, rank
+        FROM {sql.top_three("(SELECT DISTINCT * FROM chosen)", "floor(epoch(start_time) / 10)")})
+    SELECT row_number() OVER (ORDER BY prev_start_time, start_time, nationality) AS line_no,
+           chosen.*, rank
+    FROM chosen LEFT JOIN ranks USING (nationality, start_time)"""
+
+
 def daily_top_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pick the three steepest stored rises of each UTC day."""
-    return ranking.top_movers(_changes(spark, sf_dir), bucket="1 day").select(
+    return _boards(spark, sf_dir, bucket="1 day").select(
         utc_date("start_time").alias("day"),
         "rank",
         "nationality",
@@ -79,7 +120,7 @@ TOP_RISERS_AND_FALLERS_SQL = f"""
 
 def leaderboard_rank_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how each top-three board differs from the one ten seconds before."""
-    return ranking.rank_moves(ranking.top_movers(_changes(spark, sf_dir)))
+    return ranking.rank_moves(_boards(spark, sf_dir))
 
 
 LEADERBOARD_RANK_MOVES_SQL = f"""
@@ -97,7 +138,7 @@ LEADERBOARD_RANK_MOVES_SQL = f"""
 
 def leaderboard_standings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sum up each month's boards: every nationality's placings and longest unbroken stay."""
-    return ranking.monthly_standings(ranking.top_movers(_changes(spark, sf_dir)))
+    return ranking.monthly_standings(_boards(spark, sf_dir))
 
 
 def _runs_sql(rows: str, keys: str) -> str:

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlens.functions.durations import DAY, WEEK
+from trendlens.operators.cleaning import with_values
 from trendlens.operators.messages import GROUP_AGE, group_memberships
 from trendlens.plans import sql
 from trendlens.plans.averages import GROUP_MEMBERSHIP_AVERAGE_SQL, SPECIFIED_TOP_MOVERS_SQL
 from trendlens.sources.scratch import work_folder
 from trendlens.sources.tables import read_stored, read_table, stream_table
 from trendlens.streaming import leaderboards, replay
-from trendlens.streaming.windows import closed_averages, closed_changes
+from trendlens.streaming.fan_out import TrendTables, fan_out
+from trendlens.streaming.revisions import REVISIONS, append_revisions
+from trendlens.streaming.windows import (
+    closed_averages,
+    closed_averages_with_changes,
+    closed_changes,
+)
 
 
 def _stored_boards(changes: DataFrame) -> DataFrame:
@@ -102,3 +111,55 @@ def stream_leaderboard_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 STREAM_LEADERBOARD_UPSERT_SQL = f"""
     SELECT {sql.BOUNDS}, nationality, rank, percentage_increase
     FROM {sql.top_three(sql.DISTINCT_CHANGES)}"""
+
+
+def stream_to_tables_and_console(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Feed averages, changes, boards and the console from one stream, rehearsing a crash.
+
+    The stream is stopped once when a batch has reached only the first table, and then resumed.
+    """
+    folder = work_folder(spark, "trends")
+    sighted = read_table(spark, sf_dir, "observations").drop("device_id", "received_at")
+    feed = replay.Replay(replay.by_quantiles(with_values(sighted, "event_time"), 3, "event_time"))
+    closed, checkpoint = closed_averages_with_changes(feed.stream()), f"{folder}/checkpoint"
+    tables, stopped = TrendTables(spark, folder), []
+
+    def stop(batch: DataFrame, label: str) -> None:
+        stopped.append(label)
+        raise InterruptedError("Stopped on purpose, to rehearse a recovery")
+
+    try:
+        feed.play(fan_out(closed, [tables.outputs()[0], stop], checkpoint))
+    except StreamingQueryException:
+        if not stopped:
+            raise
+    feed.play(fan_out(closed, tables.outputs(), checkpoint))
+    return tables.side_by_side()
+
+
+STREAM_TO_TABLES_AND_CONSOLE_SQL = f"""
+    WITH spread AS {sql.windowed(sql.OBSERVATIONS)}, changes AS {sql.changes("spread")}
+    SELECT nationality, start_time, a.end_time, a.avg_age, c.end_time IS NOT NULL AS paired,
+           c.percentage_increase, rank
+    FROM {sql.closed(sql.averages("spread"), sql.OBSERVATIONS)} a
+    LEFT JOIN changes c USING (nationality, start_time)
+    LEFT JOIN {sql.top_three("changes")} b USING (nationality, start_time)
+    WHERE nationality IS NOT NULL"""
+
+
+def stream_provisional_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the open 7-day averages after each day's arrivals, keeping every revision."""
+    folder = work_folder(spark, "revisions")
+    observations = read_table(spark, sf_dir, "observations").drop("device_id")
+    feed = replay.Replay(replay.by_period(observations, "1 day"))
+    feed.play(append_revisions(feed.stream(), f"{folder}/table", f"{folder}/checkpoint"))
+    return read_stored(spark, f"{folder}/table", REVISIONS)
+
+
+STREAM_PROVISIONAL_AVERAGES_SQL = f"""
+    SELECT nationality, {sql.bounds(WEEK)}, delivery,
+           (sum(count(*)) OVER so_far)::BIGINT AS observations,
+           (sum(sum(age)) OVER so_far)::DOUBLE / nullif(sum(count(age)) OVER so_far, 0) AS avg_age
+    FROM {sql.in_open_windows(sql.OBSERVATIONS, "received_at::DATE", WEEK, DAY)}
+    GROUP BY nationality, s, delivery
+    WINDOW so_far AS (PARTITION BY nationality, s ORDER BY delivery)"""

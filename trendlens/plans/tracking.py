@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.functions.durations import Duration
 from trendlens.plans import sql
 from trendlens.plans.intake import PARSE_PAYLOAD_OBSERVATIONS_SQL
 from trendlens.settings import Settings
@@ -14,9 +16,11 @@ from trendlens.sources.message_files import land_messages, wire_fields
 from trendlens.sources.scratch import work_folder
 from trendlens.sources.tables import read_table
 from trendlens.streaming import replay
-from trendlens.streaming.progress import batch_log
+from trendlens.streaming.progress import BatchLog
 from trendlens.tracker import Tracker
 
+logger = logging.getLogger(__name__)
+
 RESTART_AT = datetime(2024, 3, 8, tzinfo=timezone.utc)
 
 
@@ -55,16 +59,25 @@ STREAM_AGE_CHANGES_RESTART_SQL = sql.closed(
 )
 
 
-def stream_age_changes_live(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep the tracker running while each week's message files land, dropping what is too late."""
+def stream_age_changes_live(
+    spark: SparkSession, sf_dir: str, delivery: Duration = "1 day"
+) -> DataFrame:
+    """Keep the tracker running while each day's message files land, dropping what is too late.
+
+    Messages that land together cannot be late for each other, so a shorter ``delivery`` comes
+    closer to a live feed. The number of late window totals is logged.
+    """
     tracker = _new_tracker(spark)
-    deliveries = replay.by_week(read_table(spark, sf_dir, "messages"))
-    _message_feed(deliveries, tracker).play(tracker.job())
+    deliveries = replay.by_period(read_table(spark, sf_dir, "messages"), delivery)
+    with BatchLog(spark) as log:
+        batches = log.table(_message_feed(deliveries, tracker).play(tracker.job()))
+    if dropped := batches.agg(F.sum("late_rows_dropped")).first()[0]:
+        logger.warning("The watermark dropped %d late window totals", dropped)
     return tracker.changes()
 
 
 STREAM_AGE_CHANGES_LIVE_SQL = sql.closed(
-    sql.changes(sql.in_open_windows(sql.MEMBERS, "date_trunc('week', received_at)")), sql.MEMBERS
+    sql.changes(sql.in_open_windows(sql.MEMBERS, "date_trunc('day', received_at)")), sql.MEMBERS
 )
 
 
@@ -72,7 +85,8 @@ def stream_age_changes_console(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Print the changes instead of storing them, and return what each batch read and emitted."""
     tracker = _new_tracker(spark, "console")
     land_messages(read_table(spark, sf_dir, "messages"), tracker.settings.input_dir)
-    return batch_log(spark, tracker.job().catch_up())
+    with BatchLog(spark) as log:
+        return log.table(tracker.job().catch_up())
 
 
 def backfill_age_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from trendlens.functions.durations import Duration
 from trendlens.functions.windows import MINUTE_WINDOWS
-from trendlens.operators.cleaning import distinct_changes
 from trendlens.operators.ordered import with_line_number
 from trendlens.operators.ranking import BOARD_SIZE, WINDOW_BOUNDS, top_movers
 from trendlens.sources.exports import export_report
@@ -51,12 +50,11 @@ def write_top_nationalities_report(
     results_dir: str,
     bucket: Duration = MINUTE_WINDOWS.slide,
     size: int = BOARD_SIZE,
-    may_repeat: bool = True,
 ) -> Report:
     """Export the nationalities with the highest change in each ``bucket`` of start times.
 
-    A repeated row counts once. Looking for repeats takes a shuffle, which ``may_repeat`` can spare.
+    A repeated row counts once.
     """
-    boards = top_movers(distinct_changes(changes) if may_repeat else changes, size, bucket=bucket)
+    boards = top_movers(changes, size, bucket=bucket, may_repeat=True)
     rows = materialize(boards.select(*WINDOW_BOUNDS, "nationality", "rank"))
     return Report(rows, export_report(rows, results_dir, "top_nationalities"))

@@ -1,16 +1,21 @@
-"""Folder operations on any file system that Spark can reach. Nothing here deletes."""
+"""Folder operations on any file system that Spark can reach. No published file is deleted."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 
+class NothingToPublish(Exception):
+    """Ends a :func:`publishing` block whose draft turned out to be empty."""
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,10 +43,25 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """Return a path from the root of its file system, without scheme or escapes."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """Return the bytes in a file, named as ``DataFrame.inputFiles`` names it."""
-    file_system, location = _locate(spark, spark._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(location).getLen()
+    return _status(spark, uri).getLen()
+
+
+def modified_at(spark: SparkSession, uri: str) -> datetime:
+    """Return when a file, named as ``DataFrame.inputFiles`` names it, was last written."""
+    return datetime.fromtimestamp(_status(spark, uri).getModificationTime() / 1000, timezone.utc)
+
+
+def _status(spark: SparkSession, uri: str):
+    file_system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    return file_system.getFileStatus(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -81,7 +101,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is still free."""
+    """Rename a folder or file to a path that is still free."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if file_system.exists(destination):
@@ -95,11 +115,17 @@ def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a hidden path to write to, and reveal it as ``parent/name`` if the block succeeds.
 
     Readers see all of the folder or none of it, provided that the file system renames folders
-    atomically. A failed attempt stays under ``_staging``, which Spark's readers skip.
+    atomically. A failed attempt stays under ``_staging``, which Spark's readers skip. If the block
+    raises :class:`NothingToPublish`, the draft that it has just made is discarded.
     """
     draft = f"{parent}/_staging/{uuid.uuid4().hex}"
-    yield draft
-    move_folder(spark, draft, f"{parent}/{name}")
+    try:
+        yield draft
+    except NothingToPublish:
+        file_system, location = _locate(spark, draft)
+        file_system.delete(location, True)
+    else:
+        move_folder(spark, draft, f"{parent}/{name}")
 
 
 def remember(spark: SparkSession, parent: str, name: str, text: str) -> str:

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendlens.functions.times import utc_date
 from trendlens.sources import folders, schemas
 
 Schema = StructType | str
 
+DAY_COLUMN = "day"
+
+_INSTANT = timedelta(microseconds=1)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
@@ -44,6 +50,36 @@ def read_stored(spark: SparkSession, path: str, schema: Schema = schemas.CHANGES
     return spark.read.schema(nothing.schema).parquet(path).select(*nothing.columns)
 
 
+def with_day(changes: DataFrame) -> DataFrame:
+    """Add the column by which change tables are split: the UTC date of ``start_time``."""
+    return changes.withColumn(DAY_COLUMN, utc_date("start_time"))
+
+
+def in_period(changes: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """Keep the changes that start from ``since`` up to, but not at, ``until``.
+
+    Either bound may be missing; one that is given must have a time zone.
+    """
+    if any(bound is not None and bound.tzinfo is None for bound in (since, until)):
+        raise ValueError("The bounds of a period need a time zone")
+    if since is not None:
+        changes = changes.where(F.col("start_time") >= since)
+    return changes if until is None else changes.where(F.col("start_time") < until)
+
+
+def read_period(
+    spark: SparkSession, path: str, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """Read a period of a change table that is split by day, opening only the days it touches."""
+    changes = read_stored(spark, path, f"{schemas.CHANGES}, {DAY_COLUMN} date")
+    day = F.col(DAY_COLUMN)
+    if since is not None:
+        changes = changes.where(day.isNull() | (day >= utc_date(F.lit(since))))
+    if until is not None:
+        changes = changes.where(day.isNull() | (day <= utc_date(F.lit(until - _INSTANT))))
+    return in_period(changes, since, until).drop(DAY_COLUMN)
+
+
 def read_file_tree(spark: SparkSession, path: str, schema: Schema = schemas.CHANGES) -> DataFrame:
     """Read every ``*.parquet`` file at any depth under ``path``, whoever wrote it."""
     if not folders.exists(spark, path):
@@ -66,7 +102,7 @@ def write_partitioned(rows: DataFrame, path: str, column: str, mode: str = "erro
 
 
 def append_once(rows: DataFrame, path: str, label: str, file_format: str = "parquet") -> None:
-    """Add ``rows`` to a table as the folder ``batch=<label>``, unless it is already there."""
+    """Add ``rows`` to a table as the folder ``batch=<label>``, unless it exists or is empty."""
     if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
         raise ValueError(f"A label takes letters, digits, '.', '_' and '-', unlike {label!r}")
     spark, name = rows.sparkSession, f"batch={label}"
@@ -76,3 +112,5 @@ def append_once(rows: DataFrame, path: str, label: str, file_format: str = "parq
         return
     with folders.publishing(spark, path, name) as draft:
         rows.write.format(file_format).save(draft)
+        if spark.read.format(file_format).schema(rows.schema).load(draft).isEmpty():
+            raise folders.NothingToPublish

@@ -11,10 +11,10 @@ from trendlens.functions.durations import Duration, interval_text
 from trendlens.functions.windows import DEFAULT_DELAY, HOUR_WINDOWS, Windows
 from trendlens.operators.cleaning import with_values
 from trendlens.operators.devices import device_sketch
-from trendlens.sources import folders
-from trendlens.sources.versioned import VersionedTable
-from trendlens.streaming.sinks import StreamJob, to_function, to_parquet
-from trendlens.streaming.windows import closed_windows, sliding_window
+from trendlens.sources.layered import LayeredTable
+from trendlens.streaming.clock import STREAM_TIME, real_time, sliding_window, watermarked
+from trendlens.streaming.sinks import STATE_ON_DISK, StreamJob, to_function, to_parquet
+from trendlens.streaming.windows import closed_windows
 
 VISITS = "device_id bigint, first_seen timestamp, last_seen timestamp, observations bigint"
 DEVICES = f"{VISITS}, nationality string, age int, received_at timestamp"
@@ -38,13 +38,14 @@ def head_counts(
         [],
         [F.count("*").alias("observations"), device_sketch().alias("sketch")],
     )
+    start = F.unix_seconds(real_time("window.start"))
     return (
         panes.groupBy(sliding_window("window", windows))
         .agg(
             F.sum("observations").alias("observations"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"),
         )
-        .select(*windows.bounds(F.unix_seconds("window.start")), "observations", "devices")
+        .select(*windows.bounds(start), "observations", "devices")
     )
 
 
@@ -55,11 +56,14 @@ def append_visits(
     gap: Duration = "10 minutes",
     delay: Duration = DEFAULT_DELAY,
 ) -> StreamJob:
-    """Append each finished visit: a device's sightings with no pause longer than ``gap``."""
+    """Append each finished visit: a device's sightings with no pause longer than ``gap``.
+
+    A visit is finished once the latest event time, in whole milliseconds, is ``gap`` and ``delay``
+    past its last sighting. Open visits are kept on disk.
+    """
     visits = (
-        with_values(observations, "event_time", "device_id")
-        .withWatermark("event_time", interval_text(delay))
-        .groupBy("device_id", F.session_window("event_time", interval_text(gap)))
+        watermarked(with_values(observations, "event_time", "device_id"), "event_time", delay)
+        .groupBy("device_id", F.session_window(STREAM_TIME, interval_text(gap)))
         .agg(
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
@@ -67,20 +71,15 @@ def append_visits(
         )
         .drop("session_window")
     )
-    return replace(to_parquet(visits, path, checkpoint), options=_MERGE_EARLY)
-
+    return replace(to_parquet(visits, path, checkpoint), options=_MERGE_EARLY | STATE_ON_DISK)
 
-def device_table(spark: SparkSession, path: str, buckets: int | None = None) -> VersionedTable:
-    """Open a table with one row for each device. An upsert rewrites the buckets it touches.
 
-    A new table gets ``buckets``, by default one for each core, and keeps that number for good.
-    """
-    wanted = buckets or spark.sparkContext.defaultParallelism
-    buckets = int(folders.remember(spark, path, "_buckets", str(wanted)))
-    return VersionedTable(spark, path, DEVICES, F.pmod(F.xxhash64("device_id"), F.lit(buckets)))
+def device_table(spark: SparkSession, path: str) -> LayeredTable:
+    """Open a table that reads as one row for each device."""
+    return LayeredTable(spark, path, DEVICES, _combine)
 
 
-def upsert_last_seen(observations: DataFrame, table: VersionedTable, checkpoint: str) -> StreamJob:
+def upsert_last_seen(observations: DataFrame, table: LayeredTable, checkpoint: str) -> StreamJob:
     """Keep every device's first and latest sighting current, however late its rows arrive."""
     sightings = with_values(observations, "event_time", "device_id").withColumns(
         {
@@ -89,11 +88,7 @@ def upsert_last_seen(observations: DataFrame, table: VersionedTable, checkpoint:
             "observations": F.lit(1),
         }
     )
-
-    def upsert(batch: DataFrame, label: str) -> None:
-        table.upsert(_combine(batch), lambda stored, new: _combine(stored.unionByName(new)), label)
-
-    return to_function(sightings, upsert, checkpoint)
+    return to_function(sightings, table.add, checkpoint)
 
 
 def _combine(summaries: DataFrame) -> DataFrame:

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+
+from trendlens.streaming.clock import real_time
 
 _OUTPUT = "output"
+_PATIENCE_SECONDS = 120
 _LOG = pa.schema(
     {
         "batch_id": pa.int64(),
         "rows_read": pa.int64(),
         "rows_emitted": pa.int64(),
         "rows_in_state": pa.int64(),
+        "late_rows_dropped": pa.int64(),
         "watermark": pa.string(),
     }
 )
@@ -24,17 +31,53 @@ def count_output(rows: DataFrame) -> DataFrame:
     return rows.observe(_OUTPUT, F.count("*").alias("rows"))
 
 
-def batch_log(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Tabulate a query's recent batches. ``rows_emitted`` needs :func:`count_output`."""
-    batches = [
-        {
-            "batch_id": batch.batchId,
-            "rows_read": batch.numInputRows,
-            "rows_emitted": batch.observedMetrics.get(_OUTPUT, {"rows": None})["rows"],
-            "rows_in_state": sum(state.numRowsTotal for state in batch.stateOperators),
-            "watermark": batch.eventTime.get("watermark"),
-        }
-        for batch in query.recentProgress
-    ]
-    log = spark.createDataFrame(pa.Table.from_pylist(batches, _LOG))
-    return log.withColumn("watermark", F.col("watermark").cast("timestamp"))
+class BatchLog(StreamingQueryListener):
+    """Within its ``with`` block, notes the figures of every batch as it ends.
+
+    ``rows_emitted`` needs :func:`count_output`. ``late_rows_dropped`` is Spark's count of the
+    partial window totals that came after their window had closed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._batches = defaultdict(list)
+        self._ended = set()
+        self._news = threading.Condition()
+
+    def __enter__(self) -> BatchLog:
+        self._spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._spark.streams.removeListener(self)
+
+    def table(self, query: StreamingQuery) -> DataFrame:
+        """Tabulate all batches of a query that has stopped. Call this within the block."""
+        with self._news:
+            if not self._news.wait_for(lambda: query.runId in self._ended, _PATIENCE_SECONDS):
+                raise TimeoutError("The end of the query was not reported, so its log may be short")
+        log = self._spark.createDataFrame(pa.Table.from_pylist(self._batches[query.runId], _LOG))
+        return log.withColumn("watermark", real_time(F.col("watermark").cast("timestamp")))
+
+    def onQueryStarted(self, event) -> None:
+        """A start has no figures."""
+
+    def onQueryProgress(self, event) -> None:
+        batch, states = event.progress, event.progress.stateOperators
+        watermark = batch.eventTime.get("watermark", "1970")
+        self._batches[str(batch.runId)].append(
+            {
+                "batch_id": batch.batchId,
+                "rows_read": batch.numInputRows,
+                "rows_emitted": batch.observedMetrics.get(_OUTPUT, {"rows": None})["rows"],
+                "rows_in_state": sum(state.numRowsTotal for state in states),
+                "late_rows_dropped": sum(state.numRowsDroppedByWatermark for state in states),
+                # Until a row has set the watermark, Spark reports the epoch.
+                "watermark": None if watermark.startswith("1970") else watermark,
+            }
+        )
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlens.functions.times import utc_week
+from trendlens.functions.durations import Duration
+from trendlens.functions.times import bucket_seconds, utc_week
 from trendlens.sources import folders
 from trendlens.sources.scratch import work_folder
 from trendlens.sources.tables import read_stored
@@ -41,9 +42,11 @@ class Replay:
         return reader.format(self._file_format).load(self.inbox)
 
     def play(self, job: StreamJob) -> StreamingQuery:
-        """Make every delivery while ``job`` keeps running, then stop it."""
+        """Make every remaining delivery while ``job`` keeps running, then stop it."""
         query = job.start()
         try:
+            if folders.has_entries(self.spark, self.inbox):
+                query.processAllAvailable()
             for _ in self._deliveries():
                 query.processAllAvailable()
         finally:
@@ -74,6 +77,18 @@ def by_week(rows: DataFrame, time: str = "received_at") -> DataFrame:
     return rows.withColumn(DELIVERY, F.unix_date(utc_week(time)))
 
 
+def by_period(rows: DataFrame, length: Duration, time: str = "received_at") -> DataFrame:
+    """Assign rows to one delivery for each epoch-aligned period, such as each UTC day."""
+    return rows.withColumn(DELIVERY, bucket_seconds(time, length))
+
+
+def by_quantiles(rows: DataFrame, deliveries: int, time: str) -> DataFrame:
+    """Assign rows, in order of ``time``, to two or more deliveries of about equal size."""
+    second, shares = F.unix_seconds(time), [n / deliveries for n in range(1, deliveries)]
+    cuts = rows.select(F.percentile_approx(second, shares, 100)).first()[0] or []
+    return rows.withColumn(DELIVERY, sum(((second > cut).cast("int") for cut in cuts), F.lit(0)))
+
+
 def by_cutoff(rows: DataFrame, cutoff: Column, time: str = "received_at") -> DataFrame:
     """Assign rows to two deliveries: before ``cutoff``, and from then on."""
     return rows.withColumn(DELIVERY, (F.col(time) >= cutoff).cast("int"))

@@ -14,12 +14,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions.durations import Duration, interval_text, to_seconds
+from trendlens.functions.durations import Duration, to_seconds
 from trendlens.functions.times import shift_time
 from trendlens.functions.windows import Windows
 from trendlens.sources.tables import append_once
-from trendlens.streaming.sinks import StreamJob, to_function
-from trendlens.streaming.windows import sliding_window
+from trendlens.streaming.clock import STREAM_TIME, real_time, sliding_window, watermarked
+from trendlens.streaming.sinks import STATE_ON_DISK, StreamJob, to_function
 
 # No output waits for the watermark, so old state can be released with the next real batch.
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -30,40 +30,50 @@ def drop_resends(
 ) -> StreamJob:
     """Append to ``path`` the messages that repeat none received ``within`` that long before them.
 
-    Batches must come in order of ``received_at`` and ``message_id``. A message that is out of
-    order by more than ``within`` may be dropped as late.
+    Batches must come in order of ``received_at`` and ``message_id``. A message that comes so
+    far out of order that its span has been released can no longer be judged, and is kept. The
+    history is held on disk.
     """
 
     def append_originals(batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
+            judged_from = batch.agg(F.unix_micros(F.min("judged"))).first()[0]
+            is_judged = (F.unix_micros("received_at") >= F.lit(judged_from)).eqNullSafe(True)
             ids = batch.where(F.col("original").isNotNull()).select("original").toDF("message_id")
-            arrived = batch.where(F.col("original").isNull()).drop("original")
-            append_once(arrived.join(ids, "message_id", "left_semi"), path, label)
+            arrived = batch.where(F.col("judged").isNull()).drop("judged", "original")
+            originals = arrived.where(is_judged).join(ids, "message_id", "left_semi")
+            append_once(originals.unionByName(arrived.where(~is_judged)), path, label)
         finally:
             batch.unpersist()
 
     # The messages travel beside the verdicts on them, so that the state need not hold any.
     both = messages.unionByName(_originals(messages, to_seconds(within)), allowMissingColumns=True)
     job = to_function(both, append_originals, checkpoint, output_mode="update")
-    return replace(job, options=_NO_IDLE_BATCHES)
+    return replace(job, options=_NO_IDLE_BATCHES | STATE_ON_DISK)
 
 
 def _originals(messages: DataFrame, span: int) -> DataFrame:
-    """Stream the ids of the messages that are no resends; an id may come again later."""
-    received = F.col("received_at")
+    """Stream the start of each ``judged`` span, with the id of any ``original`` of a content there.
+
+    An id may come again later.
+    """
+    received = F.col(STREAM_TIME)
     content = F.unhex(F.sha2(F.to_json(F.struct("time_text", "participants")), 256))
     in_later_span = received >= shift_time("window.start", span)
+    is_original = F.coalesce(F.col("first")[STREAM_TIME] > F.col("covered_until"), F.lit(True))
+    digests = messages.select(content.alias("content"), "received_at", "message_id")
     return (
-        messages.select(content.alias("content"), received, "message_id")
-        .withWatermark("received_at", interval_text(span))
-        .withColumn("window", sliding_window("received_at", Windows(2 * span, span)))
+        watermarked(digests, "received_at", span)
+        .withColumn("window", sliding_window(STREAM_TIME, Windows(2 * span, span)))
         .groupBy("window", "content")
         .agg(
             F.min(F.when(in_later_span, F.struct(received, "message_id"))).alias("first"),
             F.max(F.when(~in_later_span, shift_time(received, span))).alias("covered_until"),
         )
-        .where(F.coalesce(F.col("first.received_at") > F.col("covered_until"), F.lit(True)))
-        .select(F.col("first.message_id").alias("original"))
-        .where(F.col("original").isNotNull())
+        .where(F.col("first").isNotNull())
+        .select(
+            shift_time(real_time("window.start"), span).alias("judged"),
+            F.when(is_original, F.col("first.message_id")).alias("original"),
+        )
     )

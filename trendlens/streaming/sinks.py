@@ -13,11 +13,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trendlens.functions.durations import Duration, interval_text
 from trendlens.sources import folders
 from trendlens.sources.scratch import is_local
+from trendlens.sources.tables import DAY_COLUMN, with_day
+from trendlens.streaming.console import print_rows
 from trendlens.streaming.progress import count_output
 
 # Unlike Spark's default encoding, this one lets readers skip Parquet row groups by time.
 _COMPACT_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# For streams whose state grows with their rows: keep it on disk instead of on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # A stream copies the session's options as it starts, so streams must start one at a time.
 _STARTING = threading.Lock()
 
@@ -76,16 +86,16 @@ def to_parquet(
     return StreamJob(rows.sparkSession, writer, checkpoint)
 
 
-def to_console(rows: DataFrame, checkpoint: str, shown: int = 20) -> StreamJob:
-    """Print the first ``shown`` rows of each batch, with whole cells.
+def to_daily_table(changes: DataFrame, path: str, checkpoint: str) -> StreamJob:
+    """Append a stream to a Parquet table that is split by the UTC day of ``start_time``."""
+    return to_parquet(with_day(changes), path, checkpoint, [DAY_COLUMN])
 
-    Spark's own console sink gathers an entire batch in one process to print its first rows. Here
-    each task sends only its own first rows.
-    """
+
+def to_console(rows: DataFrame, checkpoint: str) -> StreamJob:
+    """Print every row of each batch, with whole cells."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"Batch: {batch_id}")
-        batch.orderBy(*batch.columns).show(shown, truncate=False)
+        print_rows(batch, f"Batch: {batch_id}")
 
     writer = count_output(rows).writeStream.foreachBatch(show)
     return StreamJob(rows.sparkSession, writer, checkpoint)

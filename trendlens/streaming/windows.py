@@ -12,16 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions.durations import Duration, interval_text, to_seconds
+from trendlens.functions.durations import Duration, to_seconds
 from trendlens.functions.times import shift_time
 from trendlens.functions.windows import DEFAULT_DELAY, MINUTE_WINDOWS, Windows
 from trendlens.operators.averages import as_averages, change_columns
 from trendlens.operators.totals import AGE, Measure, mean
-
-
-def sliding_window(time: str, windows: Windows, shift: int = 0) -> Column:
-    """Return Spark's grouping column for ``windows``, moved ``shift`` seconds off the epoch."""
-    return F.window(time, *map(interval_text, (windows.length, windows.slide, shift)))
+from trendlens.streaming.clock import STREAM_TIME, real_time, sliding_window, watermarked
 
 
 def closed_windows(
@@ -34,10 +30,10 @@ def closed_windows(
 ) -> DataFrame:
     """Aggregate a stream by ``keys`` and ``window``, adding its ``start`` in epoch seconds."""
     return (
-        rows.withWatermark(time, interval_text(delay))
-        .groupBy(sliding_window(time, windows), *keys)
+        watermarked(rows, time, delay)
+        .groupBy(sliding_window(STREAM_TIME, windows), *keys)
         .agg(*aggregates)
-        .withColumn("start", F.unix_seconds("window.start"))
+        .withColumn("start", F.unix_seconds(real_time("window.start")))
     )
 
 
@@ -66,7 +62,7 @@ def closed_changes(
     """
     seconds = windows.offset(offset)
     if seconds == windows.slide:
-        pairs = _pair_adjacent(rows, windows, delay, measure)
+        pairs = _pair_adjacent(rows, windows, delay, measure).where(F.col("sides") == 2)
     else:
         pairs = _pair_distant(rows, windows, delay, measure, seconds)
     return pairs.select(
@@ -74,6 +70,23 @@ def closed_changes(
     )
 
 
+def closed_averages_with_changes(
+    rows: DataFrame,
+    windows: Windows = MINUTE_WINDOWS,
+    delay: Duration = DEFAULT_DELAY,
+    measure: Measure = AGE,
+) -> DataFrame:
+    """Stream every window of a non-null key as a change row, ``paired`` if it really is one."""
+    paired = F.col("sides") == 2
+    is_later_side = F.col("start") + windows.length == F.unix_seconds(real_time("window.end"))
+    averages = F.col("current"), F.when(paired, F.col("previous"))
+    return (
+        _pair_adjacent(rows, windows, delay, measure)
+        .where((F.col("sides") > 0) & is_later_side)
+        .select(*change_columns(windows, measure, windows.slide, *averages), paired.alias("paired"))
+    )
+
+
 def _pair_adjacent(
     rows: DataFrame, windows: Windows, delay: Duration, measure: Measure
 ) -> DataFrame:
@@ -81,15 +94,11 @@ def _pair_adjacent(
     totals = closed_windows(rows, windows, delay, [measure.key], measure.totals(), measure.time)
     two_slides = Windows(2 * windows.slide, windows.slide)
     two_ends = sliding_window("window", two_slides, shift=windows.length % windows.slide)
-    return (
-        totals.groupBy(two_ends, measure.key)
-        .agg(
-            F.count(measure.key).alias("sides"),
-            F.max("start").alias("start"),
-            F.min_by(mean(), "start").alias("previous"),
-            F.max_by(mean(), "start").alias("current"),
-        )
-        .where(F.col("sides") == 2)
+    return totals.groupBy(two_ends, measure.key).agg(
+        F.count(measure.key).alias("sides"),
+        F.max("start").alias("start"),
+        F.min_by(mean(), "start").alias("previous"),
+        F.max_by(mean(), "start").alias("current"),
     )
 
 

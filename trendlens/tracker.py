@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlens.functions.durations import Duration
 from trendlens.operators.averages import window_changes
 from trendlens.operators.messages import GROUP_AGE, flatten, group_memberships
 from trendlens.operators.payloads import land_payloads, validate_payloads
@@ -12,12 +15,14 @@ from trendlens.operators.totals import AGE, Measure
 from trendlens.reports import Report, write_moving_average_report, write_top_nationalities_report
 from trendlens.settings import Settings
 from trendlens.sources import folders, schemas
+from trendlens.sources.archive import MessageArchive
 from trendlens.sources.message_files import read_messages, stream_messages
-from trendlens.sources.tables import read_stored
+from trendlens.sources.tables import read_period
 from trendlens.sources.versioned import VersionedTable
+from trendlens.streaming.clock import CLOCK_LEAD
 from trendlens.streaming.ingest import land_stream
 from trendlens.streaming.leaderboards import append_leaderboards
-from trendlens.streaming.sinks import StreamJob, to_console, to_parquet
+from trendlens.streaming.sinks import StreamJob, to_console, to_daily_table
 from trendlens.streaming.windows import closed_changes
 
 
@@ -31,6 +36,7 @@ class Tracker:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
+        self.archive = MessageArchive(spark, f"{settings.results_dir}/archive")
 
     def ingest(self, payloads: DataFrame) -> DataFrame:
         """Land the valid ``body`` values in the input folder, and return each payload's outcome."""
@@ -42,15 +48,15 @@ class Tracker:
         log_dir, checkpoint = f"{settings.results_dir}/intake", f"{settings.checkpoint_dir}/intake"
         return land_stream(payloads, settings.input_dir, log_dir, checkpoint)
 
-    def job(self, max_files: int | None = None, console_rows: int = 20) -> StreamJob:
+    def job(self, max_files: int | None = None) -> StreamJob:
         """Return the stream from the input folder to the change table or the console.
 
-        A batch takes at most ``max_files`` files, and the console shows its first ``console_rows``.
+        A batch takes at most ``max_files`` files. The table is split by UTC day.
         """
         changes, output_dir = self._closed_changes(max_files), self.settings.output_dir
         if self.settings.output_format == "console":
-            return to_console(changes, self._checkpoint("console"), console_rows)
-        return to_parquet(changes, output_dir, self._checkpoint("parquet", output_dir))
+            return to_console(changes, self._checkpoint("console"))
+        return to_daily_table(changes, output_dir, self._checkpoint("parquet", output_dir))
 
     def ranking_job(self, size: int = BOARD_SIZE, max_files: int | None = None) -> StreamJob:
         """Return the stream from the input folder to ``leaderboards`` among the results."""
@@ -58,17 +64,27 @@ class Tracker:
         checkpoint = self._checkpoint("leaderboards", path)
         return append_leaderboards(self._closed_changes(max_files), path, checkpoint, size)
 
-    def changes(self) -> DataFrame:
-        """Read the changes that the stream has committed."""
-        return read_stored(self.spark, self.settings.output_dir)
+    def changes(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """Read the changes that the stream has committed, or only those that start in a period."""
+        return read_period(self.spark, self.settings.output_dir, since, until)
+
+    def archive_input(self, older_than: Duration = "1 day") -> int:
+        """Transfer old files from the input folder to the archive, and count their messages.
+
+        The streams no longer see these files, so ``older_than`` must exceed their longest lag.
+        """
+        return self.archive.take_from(self.settings.input_dir, older_than)
 
     def backfill(self, path: str) -> DataFrame:
-        """Recompute the changes from all landed files, late ones too, into a table of their own.
+        """Recompute the changes from all messages, late and archived too, into another table.
 
         The result replaces any earlier backfill at ``path`` and is read back from there.
         """
         settings = self.settings
-        rows, measure = self._measured(read_messages(self.spark, settings.input_dir))
+        landed = read_messages(self.spark, settings.input_dir)
+        if folders.exists(self.spark, self.archive.path):
+            landed = landed.union(self.archive.read().select(*landed.columns))
+        rows, measure = self._measured(landed)
         table = VersionedTable(self.spark, path, schemas.CHANGES)
         table.replace(window_changes(rows, settings.windows, measure, settings.offset))
         return table.read()
@@ -83,9 +99,7 @@ class Tracker:
     ) -> Report:
         """Export the highest changes at each slide of the table, or of other stored ``changes``."""
         settings, rows = self.settings, self.changes() if changes is None else changes
-        return write_top_nationalities_report(
-            rows, settings.results_dir, settings.slide, size, may_repeat=changes is not None
-        )
+        return write_top_nationalities_report(rows, settings.results_dir, settings.slide, size)
 
     def run(self, payloads: DataFrame) -> tuple[Report, Report]:
         """Ingest payloads, bring the change table up to date, and write both reports."""
@@ -111,7 +125,8 @@ class Tracker:
 
         wanted = (
             f"window {windows.length} s, slide {windows.slide} s, "
-            f"offset {windows.offset(settings.offset)} s, whole groups {settings.whole_groups}"
+            f"offset {windows.offset(settings.offset)} s, whole groups {settings.whole_groups}, "
+            f"clock lead {CLOCK_LEAD} s"
         )
         found = folders.remember(spark, settings.checkpoint_dir, f"{sink}.settings", wanted)
         if found != wanted:
