@@ -59,7 +59,7 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark, monkeypa
 
 
 def test_every_fault_is_named_and_nothing_is_dropped(spark):
-    answer = ("tool", result("a"))
+    answer, without_n = ("tool", result("a")), call("a", arguments={})
     cases = [
         (["call_without_result"], 1, [("assistant", call("a"))]),
         (["result_without_call"], 1, [answer]),
@@ -68,7 +68,7 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
         (["repeated_result"], 3, [("assistant", call("a")), answer, answer]),
         (["repeated_call_id"], 3, [("assistant", call("a") * 2), answer]),
         (["unknown_tool"], 2, [("assistant", call("a", name="x")), answer]),
-        (["invalid_arguments:add:$.n:required"], 2, [("assistant", call("a", arguments={})), answer]),
+        (["invalid_arguments:add:$.n:required"], 2, [("assistant", without_n), answer]),
         (["dependency_cycle"], 2, [("assistant", call("a", "a")), answer]),
         (["unmet_dependency"], 2, [("assistant", call("a", "z")), answer]),
         (["malformed_tool_call"], 1, [("assistant", call("a", arguments='{"n": NaN}'))]),

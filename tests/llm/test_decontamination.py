@@ -49,7 +49,8 @@ def test_every_shared_window_is_found_and_nothing_else(spark, monkeypatch, gram_
 
     quoted = prose(rng, 30)
     benchmark = [(n, babble(size)) for n, size in enumerate([0, 7, 9, 10, 11, 25, 40])]
-    benchmark += [(10, quoted), (10, quoted), (11, None), (12, "Lone"), (None, "É b"), (13, "z " * 30)]
+    benchmark += [(10, quoted), (10, quoted), (11, None), (12, "Lone")]
+    benchmark += [(None, "É b"), (13, "z " * 30)]
     docs = [(n, babble(rng.randrange(60))) for n in range(150)]
     docs += [(200, None), (201, ""), (202, "?!"), (203, "alone, LONE"), (None, "é b É b"), docs[5]]
     docs += [(5, quoted), (204, "z " * 500), (205, f"{prose(rng, 80_000)} {quoted}")]

@@ -57,11 +57,12 @@ def test_classes_equal_those_of_all_pairs(spark):
     for _ in range(20):
         texts.append(edited(rng, texts[-1], 2))
     docs = shuffled_ids(rng, texts)
-    assert rows(near_duplicates(documents(spark, docs), Similarity(3, 85))) == brute_force(docs, 3, 85)
+    found = rows(near_duplicates(documents(spark, docs), Similarity(3, 85)))
+    assert found == brute_force(docs, 3, 85)
 
 
 def test_no_link_is_lost_in_a_bucket_whose_hubs_are_like_nobody(spark, monkeypatch):
-    monkeypatch.setattr(Similarity, "buckets", lambda self, sets: np.zeros((len(sets), 1), np.int64))
+    monkeypatch.setattr(Similarity, "buckets", lambda self, sets: np.zeros((len(sets), 1), int))
     monkeypatch.setattr(minhash, "BLOCK_WEIGHT", 4000)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rng = random.Random(2)

@@ -59,7 +59,8 @@ def test_any_ids_are_decoded_as_the_library_does(codec, library, ids):
 
 def test_every_row_of_a_table_is_encoded_whole_and_decoded(spark, tokenizer, library):
     long = prose(random.Random(1), 300_000)
-    texts = [None, "", " ", "  two  spaces ", "a" * 30_000, " " * 1000, "ᚠ🏳\0", long, "same", "same"]
+    texts = [None, "", " ", "  two  spaces ", "a" * 30_000, " " * 1000, "ᚠ🏳\0", long]
+    texts += ["same", "same"]
     records = [*enumerate(texts), (9, "same"), (None, "no id")]
     docs = documents(spark, records)
     found = rows(tokenizer.round_trip(docs), "doc_id", "ids", "decoded", "result")

@@ -50,7 +50,8 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, detector):
     found = rows(detector.detect(documents(spark, enumerate(texts))), "doc_id", "spans")
     assert sum(len(spans) for _, spans in found) > 1000
     for text, (_, spans) in zip(texts, found, strict=True):
-        assert [(s["kind"], s["start"], s["end"]) for s in spans if s["is_base"]] == base_spans(text)
+        base = [(s["kind"], s["start"], s["end"]) for s in spans if s["is_base"]]
+        assert base == base_spans(text)
 
 
 def test_the_model_weighs_format_and_context(spark, detector):
@@ -86,7 +87,9 @@ def test_the_model_weighs_format_and_context(spark, detector):
 def test_examples_that_were_not_trained_on_are_judged_well(spark, detector):
     unseen = starter_examples(spark, 10_000).subtract(starter_examples(spark))
     judged = detector.detect(unseen, "found").select("spans", "found").collect()
-    outcomes = [(bool(true), bool(found)) for true, found in judged if not any(s.is_base for s in found)]
+    outcomes = [
+        (bool(true), bool(found)) for true, found in judged if not any(s.is_base for s in found)
+    ]
     assert len(outcomes) > 1000
     assert np.mean([true == found for true, found in outcomes]) > 0.96
 

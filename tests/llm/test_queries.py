@@ -72,6 +72,6 @@ def test_clean_sample_documents_are_told_from_junk_and_toxic_ones(spark, sample_
     labels.where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     graded = queries.quality_grades(spark, str(tmp_path))
-    held_out = rows(graded.join(labels.where("doc_id % 4 = 0"), "doc_id"), "quality", "toxic", "kept")
-    right = [kept == (quality > toxic) for quality, toxic, kept in held_out]
+    held_out = graded.join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
+    right = [row.kept == (row.quality > row.toxic) for row in held_out]
     assert sum(right) > 0.9 * len(right)

@@ -30,7 +30,8 @@ def test_fingerprints_are_equal_exactly_when_the_signatures_are(spark, chain, di
     story = "The rally at a campaign in the state was loud"
     texts = [None, "", "?!", "of the", "solo", "no common words here", story, story.upper()]
     texts += [f"{story} and long", "Der Hund und die Katze", prose(random.Random(1), 3000)]
-    signed = SpotSigs(chain=chain, distance=distance).fingerprint(documents(spark, enumerate(texts)))
+    docs = documents(spark, enumerate(texts))
+    signed = SpotSigs(chain=chain, distance=distance).fingerprint(docs)
     found = rows(signed, "doc_id", "signatures", "fingerprint")
     expected = [spots(text, chain, distance) for text in texts]
     assert [len(signatures) for _, signatures, _ in found] == list(map(len, expected))
@@ -76,5 +77,5 @@ def test_matching_finds_every_link_between_classes(spark, threshold):
 def test_no_documents_give_no_rows_and_no_python_runs(spark, capsys):
     members, links = SpotSigs().match(documents(spark, []))
     assert rows(members) == rows(links) == []
-    SpotSigs().fingerprint(spark.range(1).select(F.col("id").cast("string").alias("text"))).explain()
+    SpotSigs().fingerprint(spark.range(1).selectExpr("string(id) AS text")).explain()
     assert not re.search("Exchange|Python|Arrow|Pandas", capsys.readouterr().out)

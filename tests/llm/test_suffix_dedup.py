@@ -57,7 +57,8 @@ def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, window, limits
     texts = [None, "", "short", "short", exact, exact, exact[1:], f"<{exact[:-1]}>", f"<{exact}>"]
     texts += [original, original, *(edited(rng, original, edits) for edits in (1, 5, 20, 60))]
     texts += [f"{prose(rng, 3)} {line} {prose(rng, 3)}" for _ in range(150)]
-    texts += ["a" * 3000, "ab" * 400, "\0" * 150, "\0" * 99 + "x", "梦" * 70, long, long[48_000:51_000]]
+    texts += ["a" * 3000, "ab" * 400, "\0" * 150, "\0" * 99 + "x", "梦" * 70]
+    texts += [long, long[48_000:51_000]]
     texts += ["".join(rng.choices("a\0", [15, 1], k=900)) for _ in range(4)]
     docs = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     found = rows(remove_repeats(documents(spark, docs), window, limits))

@@ -69,7 +69,8 @@ def test_a_template_is_rejected_on_enough_evidence_but_never_against_a_rule(spar
     urls = [(f"http://many.com/en/{n}", True) for n in range(30)] + [("http://few.com/en/1", True)]
     urls += [("http://many.com/en/99", None), ("http://many.com/fr/1", True)]
     records = [(n, *page) for n, page in enumerate(urls)]
-    verdicts = rows(filter_urls(pages(spark, records), URL_RULES, F.col("junk")), "page_id", "verdict")
+    judged = filter_urls(pages(spark, records), URL_RULES, F.col("junk"))
+    verdicts = rows(judged, "page_id", "verdict")
     assert [verdict for _, verdict in verdicts] == ["block"] * 30 + ["allow", "block", "allow"]
 
 

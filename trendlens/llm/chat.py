@@ -112,8 +112,8 @@ def _with_record(events: DataFrame, turns: DataFrame, size: int) -> DataFrame:
         .where(F.col("pieces") > 1)
     )
     place, pieces = F.col("place"), F.col("pieces")
-    events = look_up(events.withColumn("stretch", stretch(place.turn)), crowded, ["stretch"], ["place"])
-    return events.withColumns(
+    events = events.withColumn("stretch", stretch(place.turn))
+    return look_up(events, crowded, ["stretch"], spread_by=["place"]).withColumns(
         {
             "first_turn": F.when(pieces.isNull(), F.col("stretch.start")).otherwise(place.turn),
             "piece": F.coalesce(F.floor(place.tie / 2.0**63 * pieces), F.lit(0)),
@@ -128,6 +128,7 @@ def _assemble(events: DataFrame) -> DataFrame:
     # At one place, "call" sorts before "result".
     gathered = F.sort_array(F.collect_set(F.struct("place", "kind", "json", "problems")))
     messages = F.array_compact("events.json")
+    serialised = F.concat(F.lit('{"messages":['), F.array_join(messages, ","), F.lit("]}"))
     problems = F.sort_array(F.array_distinct(F.flatten("events.problems")))
     return (
         events.groupBy("conv_id", "first_turn", "piece")
@@ -141,6 +142,6 @@ def _assemble(events: DataFrame) -> DataFrame:
             count(RESULT).alias("n_results"),
             problems.alias("problems"),
             (F.size(problems) == 0).alias("valid"),
-            F.concat(F.lit('{"messages":['), F.array_join(messages, ","), F.lit("]}")).alias("json"),
+            serialised.alias("json"),
         )
     )

@@ -73,7 +73,7 @@ class LanguageFilters:
         by_language = counts.groupBy("lang").agg(F.sum("count").alias("total"))
         totals = dict(by_language.orderBy(F.desc("total"), "lang").take(most + 1))
         if len(totals) > most:
-            raise ValueError(f"Filters of {shape.cell_bits} cell bits hold {most} languages at most")
+            raise ValueError(f"Filters of this size hold {most} languages at most")
 
         def fill(group: pa.Table) -> pa.Table:
             bits = np.zeros(1 << shape.cell_bits, bool)

@@ -59,7 +59,8 @@ class Merges:
             columns, joining = np.arange(width), starts[lengths == width]
             fresh = symbols[joining[:, None] + columns]
             homes, rows = np.concatenate([homes, joining]), np.concatenate([rows, fresh])
-            agendas = np.concatenate([agendas, self._ranks[self._find(fresh[:, :-1], fresh[:, 1:])]])
+            fresh_agendas = self._ranks[self._find(fresh[:, :-1], fresh[:, 1:])]
+            agendas = np.concatenate([agendas, fresh_agendas])
 
             best = agendas.argmin(axis=1)
             live = agendas[np.arange(len(rows)), best] != _NEVER

@@ -70,7 +70,8 @@ class Encoder:
         bounds = offsets // symbols.itemsize
         merged = self._merges.apply(np.frombuffer(content, symbols.dtype), bounds)
         stays = merged != ABSORBED
-        return pa.ListArray.from_arrays(boundaries(stays)[bounds], merged[stays]).take(coded.indices)
+        distinct = pa.ListArray.from_arrays(boundaries(stays)[bounds], merged[stays])
+        return distinct.take(coded.indices)
 
 
 class Decoder:

@@ -17,9 +17,10 @@ def unite_spans(ranges: DataFrame, keys: Sequence[str], *summaries: Column) -> D
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("reached").isNull() | (F.col("start") > F.col("reached"))
     starts = F.sort_array(F.collect_list(F.when(opens, F.col("start"))))
-    ends = F.array_append(F.sort_array(F.collect_list(F.when(opens, F.col("reached")))), F.max("end"))
-    spans = F.arrays_zip(starts, ends).cast("array<struct<start:int,end:int>>")
-    return ranges.withColumn("reached", reached).groupBy(*keys).agg(spans.alias("spans"), *summaries)
+    earlier_ends = F.sort_array(F.collect_list(F.when(opens, F.col("reached"))))
+    ends = F.array_append(earlier_ends, F.max("end"))
+    spans = F.arrays_zip(starts, ends).cast("array<struct<start:int,end:int>>").alias("spans")
+    return ranges.withColumn("reached", reached).groupBy(*keys).agg(spans, *summaries)
 
 
 def total_length(spans: Column) -> Column:

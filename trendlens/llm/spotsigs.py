@@ -35,7 +35,7 @@ _ROUNDING = 1e-9
 
 
 class Matches(NamedTuple):
-    """Each ``doc_id`` with its ``class_id``, and the ``likeness`` of classes ``left``, ``right``."""
+    """Rows of ``doc_id`` and ``class_id``; rows of classes ``left``, ``right``, ``likeness``."""
 
     members: DataFrame
     links: DataFrame
@@ -60,9 +60,10 @@ class SpotSigs:
         def chains(words: Column, content: Column) -> Column:
             def spot(place: Column, at: Column) -> Column:
                 is_anchored = (at == 0) | (place - F.get(content, at - 1) > 1)
+                is_anchored |= F.size(content) == F.size(words)
                 later = (F.get(content, at + n * self.distance) for n in range(1, self.chain))
                 chained = (F.get(words, where) for where in (place - 1, place, *later))
-                return F.when(is_anchored | (F.size(content) == F.size(words)), F.xxhash64(*chained))
+                return F.when(is_anchored, F.xxhash64(*chained))
 
             spots = F.sort_array(F.array_distinct(F.array_compact(F.transform(content, spot))))
             return F.when(F.size(content) > 0, spots).otherwise(F.array(F.xxhash64(text)))
@@ -92,7 +93,8 @@ class SpotSigs:
         link is missed. Rows that share a ``doc_id`` are one document, with the greatest of their
         texts. Rows without an id are in no class. Other columns are ignored.
         """
-        signed = materialize(self.fingerprint(one_per_id(docs.select("doc_id", "text"))).drop("text"))
+        docs = one_per_id(docs.select("doc_id", "text"))
+        signed = materialize(self.fingerprint(docs).drop("text"))
         classes = materialize(
             signed.where(F.col("doc_id").isNotNull())
             .groupBy("fingerprint")
@@ -156,9 +158,8 @@ def _candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
     )
     short, long, partition = F.col("short"), F.col("long"), F.col("partition")
     index = prefixes.where(short.remaining >= 2 * bound / (1 + bound) * short.size)
-    probes = prefixes.select(
-        "signature", F.explode(F.array(partition, partition - 1)).alias("partition"), short.alias("long")
-    )
+    reachable = F.explode(F.array(partition, partition - 1)).alias("partition")
+    probes = prefixes.select("signature", reachable, short.alias("long"))
     needed = bound / (1 + bound) * (short.size + long.size)
     ids = short.class_id, long.class_id
     return (

@@ -165,7 +165,8 @@ class _Sort:
             shards, starts = np.unique(targets[order], return_index=True)
             parts = (rows[order[start:end]] for start, end in pairwise([*starts, len(rows)]))
             coded = [front_code(run.take(part)) for part in parts]
-            yield pa.record_batch([[cohort] * len(coded), shards, coded, [[]] * len(coded)], _MESSAGE)
+            cohorts, no_ranges = [cohort] * len(coded), [[]] * len(coded)
+            yield pa.record_batch([cohorts, shards, coded, no_ranges], _MESSAGE)
 
     def _ranges_message(self, ranges: pa.StructArray, cohort: int, level: int) -> pa.RecordBatch:
         """Address known repeats to some merge of the next level, which only hands them on."""

@@ -111,7 +111,8 @@ def front_code(run: Suffixes) -> bytes:
         run.leads[_first_columns(entries["lead"], run.leads.shape[1])].tobytes(),
     )
     packer = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, sections)))
-    blocks = [packer.compress(s) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for s in sections]
+    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    blocks = [packer.compress(section) + packer.flush(end_block) for section in sections]
     return b"".join(blocks) + packer.flush()
 
 
@@ -160,8 +161,8 @@ def find_repeats(run: Suffixes) -> tuple[list[np.ndarray], np.ndarray]:
         repeats[later] += 1
 
     hit = repeats > 0
-    anchors = entries["anchor"][hit]
-    ranges = _unite(entries["doc_id"][hit], anchors - farthest[hit], anchors - nearest[hit] + window)
+    doc_ids, anchors = entries["doc_id"][hit], entries["anchor"][hit]
+    ranges = _unite(doc_ids, anchors - farthest[hit], anchors - nearest[hit] + window)
     settled = rows[head_rank[repeats > most - least]]
     return ranges, np.delete(np.arange(len(run.entries)), settled)
 

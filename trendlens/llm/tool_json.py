@@ -72,7 +72,8 @@ def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterat
         for at, element in enumerate(value):
             yield from violations(element, schema.get("items", True), f"{path}[{at}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key}:required" for key in schema.get("required", ()) if key not in value)
+        required = schema.get("required", ())
+        yield from (f"{path}.{key}:required" for key in required if key not in value)
         for key, member in value.items():
             inner = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(member, inner, f"{path}.{key}")

@@ -98,7 +98,8 @@ def _call_events(calls: list[dict], tools: Mapping[str, Mapping]) -> Iterator[Ev
             problems.append("unknown_tool")
         message = canonical({"role": "assistant", "tool_call": call})
         yield Event(CALL, message, problems, call["id"], canonical(call["name"]))
-        yield from (Event(NEED, None, [], need) for need in call["depends_on"] if need not in places)
+        elsewhere = (need for need in call["depends_on"] if need not in places)
+        yield from (Event(NEED, None, [], need) for need in elsewhere)
 
 
 def _topological_order(needs: list[list[int]]) -> list[int]:

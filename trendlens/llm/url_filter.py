@@ -71,7 +71,8 @@ def filter_urls(
 def looks_like_spam(url: Column, html: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
     """A weak label: whether a page's URL or title has one of the words; null without a page."""
     title = F.regexp_extract(html, r"(?i)<title[^<>]*>([^<]*)", 1)
-    return F.concat(url, F.lit(" "), title).rlike(rf"(?i)(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})")
+    any_word = rf"(?i)(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})"
+    return F.concat(url, F.lit(" "), title).rlike(any_word)
 
 
 def _ruling(rules: Sequence[Rule], host: Column, path: Column) -> Column:
