@@ -53,7 +53,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row's text into piece ``ids``, none for null, and tell whether they decode to it."""
+    """Turn each row's text into piece ``ids``, none for null, and tell if they decode to it."""
     return PieceTokenizer().round_trip(docs).select(
         "doc_id",
         "lang",
