@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.builders import ORIGIN, arrow_table, at, change_row, time_text
+from trendlens.plans.stored import REPORT_SINCE, REPORT_UNTIL
 
 DAY = 86_400
 NATIONALITIES = ["AAA"] * 8 + ["BBB", "CCC"] * 3 + [
@@ -36,6 +37,7 @@ MISFIT_MEMBERS = [
 # Midnights around a month's end, a week's end and the change to daylight saving, and the epoch.
 MOMENTS = [day * DAY for day in (59, 60, 66, 67, 68, 69, 70, 71)]
 EPOCH = -ORIGIN.timestamp()
+REPORT_BOUNDS = [(bound - ORIGIN).total_seconds() for bound in (REPORT_SINCE, REPORT_UNTIL)]
 
 
 def _time(rng: random.Random) -> float:
@@ -129,7 +131,7 @@ def _stored_changes(rng: random.Random) -> list[tuple]:
             rng.choice([None, 0.0, 20.0, 33.5]),
             rng.choice([None, 21.0, 50.25]),
         )
-        for moment in MOMENTS[:3]
+        for moment in [*MOMENTS[:3], *REPORT_BOUNDS]
         for step in range(-30, 30)
         for nationality in sorted(set(NATIONALITIES) - {None})
         if step != 7 and rng.random() < (0.95 if nationality == "AAA" else 0.4)
