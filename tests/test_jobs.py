@@ -10,11 +10,20 @@ import pytest
 from tests.builders import SCHEMAS, arrow_table
 from tests.compare import assert_matches_sql
 from trendlens.plans.catalog import JOBS
+from trendlens.streaming import console
 
 WITH_SQL = [name for name, job in JOBS.items() if job.sql]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def silent_console():
+    """Keep the jobs that run in the background from printing into other tests' output."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(console, "print", lambda *texts, **options: None, raising=False)
+        yield
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
