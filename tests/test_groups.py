@@ -57,6 +57,9 @@ def test_circles_do_not_depend_on_what_counts_as_a_crowd(
     monkeypatch.setattr(circles, "TILE", 3)
     if not broadcast:
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    stored = []
+    for module in (circles, joins):
+        monkeypatch.setattr(module, "materialize", lambda t: stored.append(t) or materialize(t))
     rng = random.Random(5)
     sent = [("t", None), ("t", []), ("t", [None, (1, "A", 1)])]
     for _ in range(170):
@@ -69,6 +72,7 @@ def test_circles_do_not_depend_on_what_counts_as_a_crowd(
     expected = brute_force_circles(table)
     assert len({circle for _, circle, *_ in expected}) > 5
     assert rows(circles.find_circles(table, largest_group)) == expected
+    assert sum({"device_id", "other", "low"} <= set(pairs.columns) for pairs in stored) == 1
 
 
 def test_a_huge_crowd_seen_twice_is_counted_without_listing_its_pairs(spark):

@@ -24,6 +24,26 @@ def silent_console():
         yield
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan and not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes(spark):
+    """Check the plan of every table that a job stores on its way, not only of its result."""
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def checked(rows):
+        assert_scalable(rows)
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(checked))
+        yield
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
@@ -49,11 +69,8 @@ def comparisons(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql_with_a_scalable_plan(comparisons, name, capsys):
-    comparisons[name].result().explain()
-    plan = capsys.readouterr().out
-    assert "Physical Plan" in plan
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_job_matches_its_sql_with_a_scalable_plan(comparisons, name):
+    assert_scalable(comparisons[name].result())
 
 
 def test_every_job_copes_with_empty_tables(spark, tmp_path):
