@@ -60,6 +60,7 @@ def test_the_model_weighs_format_and_context(spark, detector):
         "Reach us on (202) 555-0143.": "Reach us on <PHONE>.",
         "+1 (202) 555-0143 4111111111111111 ok": "<PHONE> <CARD> ok",
         "🏳 jo [at] example [dot] org\nor jo@example.org": "🏳 <EMAIL>\nor <EMAIL>",
+        "Mail me at jo.doe@example.org": "Mail me at <EMAIL>",
         "My SSN is 900-12-3456": "My SSN is <SSN>",
         "Pay to GB82 WEST 1234 5698 7654 32 today": "Pay to <IBAN> today",
         "from 2001:db8::8a2e:7334 again": "from <IP> again",

@@ -27,7 +27,7 @@ LOOSE_PATTERNS = (
     (
         "email",
         r"(?<![\w.%+-])[\w.%+-]++(?: ?[\[(]at[\])] ?| at | @ )"
-        r"[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
+        r"[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++(?!@)",
     ),
     ("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     ("card", r"(?<!\d)\d{13,19}(?!\d)"),
