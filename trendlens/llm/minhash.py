@@ -192,8 +192,7 @@ def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             yield pa.record_batch(list(zip(*bundle)), names=["node", "component"])
 
     return materialize(
-        seats.repartition("node")
-        .groupBy("node", "tile", "component")
+        seats.groupBy("node", "tile", "component")
         .agg(F.max("is_hub").alias("is_hub"))
         .join(texts, "node")
         .select("tile", "is_hub", "component", "text")
