@@ -61,7 +61,7 @@ class SortLimits:
     ``fan_in`` runs at most. Crowded anchors are looked for in one of ``probe_every`` documents.
     """
 
-    run_suffixes: int = 150_000
+    run_suffixes: int = 100_000
     fan_in: int = 1024
     probe_every: int = 64
 
