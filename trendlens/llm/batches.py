@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,19 @@ Item = TypeVar("Item")
 SLICE_BYTES = 256 * 1024
 _ROW_OVERHEAD = 64
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python about ``BATCH_BYTES`` at a time, unless it names a size itself.
+
+    A task holds several copies of a batch outside the heap, in the JVM and in its worker. With
+    Spark's default size, those of long texts add up to hundreds of megabytes. No row is split.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def text_bytes(column: str = "text") -> Column:
     """Return a text's UTF-8 bytes, none for null."""
@@ -60,6 +73,7 @@ def add_columns(
     ``compute`` takes a slice of the non-null ``source`` values and returns a sequence for each
     new column. Only ``source`` leaves the JVM.
     """
+    limit_arrow_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.llm.batches import add_columns, slices, text_bytes
+from trendlens.llm.batches import add_columns, limit_arrow_batches, slices, text_bytes
 from trendlens.llm.corpus import unused_name
 from trendlens.llm.hashing import boundaries, gram_hashes, mix
 from trendlens.sources.scratch import materialize
@@ -146,6 +146,7 @@ class LanguageFilters:
 
 
 def _count_grams(docs: DataFrame, orders: tuple[int, ...]) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     alphabet = _alphabet()
 
     def tallies(texts: pa.Array) -> Iterator[pa.RecordBatch]:
