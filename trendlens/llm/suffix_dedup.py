@@ -19,11 +19,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trendlens.llm.batches import bundles, text_bytes
+from trendlens.functions.arrays import let
+from trendlens.llm.batches import bundles, limit_arrow_batches, text_bytes
 from trendlens.llm.corpus import one_per_id
 from trendlens.llm.hashing import mix
 from trendlens.llm.spans import total_length, unite_spans
@@ -94,21 +95,26 @@ def remove_repeats(
         F.length("text").cast("long").alias("n_bytes"),
         total_length(spans).alias("n_removed"),
         spans.alias("spans"),
-        F.arrow_udf(_cut_out, "binary")("text", spans).alias("kept"),
+        _cut_out(F.col("text"), spans).alias("kept"),
     )
 
 
-def _cut_out(texts: pa.Array, removals: pa.Array) -> pa.Array:
-    def kept(text: bytes, spans: list[dict]) -> bytes:
-        starts = [0, *(span["end"] for span in spans)]
-        ends = [*(span["start"] for span in spans), len(text)]
-        return b"".join(text[start:end] for start, end in zip(starts, ends))
+def _cut_out(text: Column, spans: Column) -> Column:
+    """Join the bytes between the spans, as hex digits since Spark joins only lists of strings."""
 
-    pairs = zip(texts, removals.to_pylist())
-    return pa.array((kept(text.as_py(), spans) for text, spans in pairs), pa.binary())
+    def between(content: Column) -> Column:
+        def digits(start: Column, end: Column) -> Column:
+            return F.hex(F.substring(content, start + 1, end - start))
+
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.length(content))
+        return F.unhex(F.array_join(F.zip_with(starts, ends, digits), ""))
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(text, between))
 
 
 def _repeated_ranges(texts: DataFrame, window: int, limits: SortLimits) -> DataFrame:
+    limit_arrow_batches(texts.sparkSession)
     plan = _Sort.of(texts, window, limits)
     schema = from_arrow_schema(_MESSAGE)
     # In a fixed order, a task that is run again sends the same messages.
