@@ -48,7 +48,12 @@ def test_the_loser_tree_merges_and_gives_common_prefix_lengths(runs):
 
 @pytest.mark.parametrize(
     "window, limits",
-    [(100, SortLimits()), (100, SortLimits(30, fan_in=4, probe_every=1)), (33, SortLimits())],
+    [
+        (100, SortLimits()),
+        (100, SortLimits(30, merge_suffixes=30, fan_out=4, probe_every=1)),
+        (100, SortLimits(10, fan_out=8, probe_every=1)),
+        (33, SortLimits()),
+    ],
 )
 def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, window, limits):
     rng = random.Random(window)
@@ -65,6 +70,31 @@ def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, window, limits
     assert found == list(brute_force(docs, window))
 
 
+@pytest.mark.parametrize("size", [1, 25, 10_000])
+def test_a_merge_yields_the_same_sorted_stretches_in_any_order_of_arrival(size):
+    rng = random.Random(5)
+    passage = prose(rng, 40)
+    pieces = [(n, 0, f"{prose(rng, 200)} {passage}".encode()) for n in range(12)]
+    runs = [suffix_runs.sort([suffix_runs.sample([piece], 100, NONE_CROWDED)]) for piece in pieces]
+
+    def contents(run):
+        places = run.entries[["doc_id", "anchor"]].tolist()
+        return sorted(zip(map(bytes, run.heads), map(bytes, run.leads), places))
+
+    def stretches(arriving):
+        merge = suffix_runs.Merge(100)
+        for run in arriving:
+            merge.add(suffix_runs.front_code(run))
+        return [contents(stretch) for stretch in merge.stretches(size)]
+
+    found = stretches(runs)
+    assert found == stretches(runs[::-1]) and stretches([]) == []
+    assert [suffix for stretch in found for suffix in stretch] == contents(suffix_runs.sort(runs))
+    assert max(map(len, found)) <= size + len(runs)
+    anchors = [{head[: suffix_runs.ANCHOR_BYTES] for head, *_ in stretch} for stretch in found]
+    assert all(ours.isdisjoint(theirs) for ours, theirs in pairwise(anchors))
+
+
 def test_the_windows_of_a_crowded_anchor_are_sent_apart():
     rng = random.Random(3)
     line = prose(rng, 12)

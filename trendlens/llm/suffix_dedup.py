@@ -6,8 +6,9 @@ which yields a sparse suffix array with its common-prefix lengths, and the repea
 those. Hashes only choose and route suffixes: every removal rests on compared bytes.
 
 No task's memory grows with the corpus. Repeats are settled within each run before it is sent, so
-copies travel once per run. Beyond ``fan_in`` runs the merge takes further levels. Anchors that
-occur in very many surroundings, as in a common line, are found first and routed by whole windows.
+copies travel once per run. By default one exchange sorts 50 GB of text, and each further level a
+thousand times more. Anchors that occur in very many surroundings, as in a common line, are found
+first and routed by whole windows.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ from trendlens.llm.spans import total_length, unite_spans
 from trendlens.llm.suffix_runs import (
     ANCHOR_BYTES,
     LONGEST_WINDOW,
+    Merge,
     Suffixes,
     anchor_keys,
     find_repeats,
     front_code,
-    merge,
     routes,
     sample,
     sort,
@@ -58,12 +59,14 @@ _MESSAGE = pa.schema(
 class SortLimits:
     """Sizes that shape the sort. None of them changes the result.
 
-    A run, and the input of a merge, hold about ``run_suffixes`` suffixes. A merge takes about
-    ``fan_in`` runs at most. Crowded anchors are looked for in one of ``probe_every`` documents.
+    A run holds about ``run_suffixes`` suffixes and is split into ``fan_out`` parts at most. A
+    level is added where a merge would otherwise take over ``merge_suffixes``, of about 200 bytes
+    each. Crowded anchors are looked for in one of ``probe_every`` documents.
     """
 
     run_suffixes: int = 100_000
-    fan_in: int = 1024
+    merge_suffixes: int = 1_500_000
+    fan_out: int = 1024
     probe_every: int = 64
 
 
@@ -137,11 +140,15 @@ class _Sort:
     @classmethod
     def of(cls, texts: DataFrame, window: int, limits: SortLimits) -> _Sort:
         total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-        runs = 2 * total_bytes / (window - ANCHOR_BYTES + 2) / limits.run_suffixes
-        shards = max(runs, 4 * texts.sparkSession.sparkContext.defaultParallelism)
-        levels = math.ceil(math.log(shards, limits.fan_in))
+        suffixes = 2 * total_bytes / (window - ANCHOR_BYTES + 2)
+        tasks = 4 * texts.sparkSession.sparkContext.defaultParallelism
+        fewest_merges = max(suffixes / limits.merge_suffixes, tasks)
+        levels = math.ceil(math.log(fewest_merges, limits.fan_out))
+        # Within those levels, merges are kept as near to the size of a run as the fan-out allows.
+        merges = max(suffixes / limits.run_suffixes, fewest_merges)
+        fan = min(math.ceil(merges ** (1 / levels)), limits.fan_out)
         crowded = _crowded_anchors(texts, window, limits)
-        return cls(window, limits.run_suffixes, levels, math.ceil(shards ** (1 / levels)), crowded)
+        return cls(window, limits.run_suffixes, levels, fan, crowded)
 
     def first_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _sorted_runs(batches, self.window, self.run_suffixes, self.crowded):
@@ -150,13 +157,17 @@ class _Sort:
             yield from self._messages(run, cohort, level=0)
 
     def merger(self, level: int):
-        def merge_group(group: pa.Table) -> pa.Table:
-            cohort = group["cohort"][0].as_py() // self.fan
-            known = group["ranges"].combine_chunks().flatten()
-            messages = [self._ranges_message(known, cohort, level)]
-            if coded := group["run"].drop_null().to_pylist():
-                messages += self._messages(merge(coded, self.window), cohort, level)
-            return pa.Table.from_batches(messages)
+        def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merge, known = Merge(self.window), pa.array([], _RANGE)
+            for batch in batches:
+                cohort = batch["cohort"][0].as_py() // self.fan
+                known = pa.concat_arrays([known, batch["ranges"].flatten()])
+                for coded in batch["run"].drop_null().to_pylist():
+                    merge.add(coded)
+            # What goes where must not depend on the order of arrival, which a retry can change.
+            yield self._ranges_message(known, cohort, level)
+            for run in merge.stretches(self.run_suffixes):
+                yield from self._messages(run, cohort, level)
 
         return merge_group
 

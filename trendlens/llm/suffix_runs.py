@@ -8,8 +8,8 @@ chose it: its head runs to the end of the last, and its lead back to the start o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -116,22 +116,49 @@ def front_code(run: Suffixes) -> bytes:
     return b"".join(blocks) + packer.flush()
 
 
-def merge(coded_runs: Sequence[bytes], window: int) -> Suffixes:
-    """Merge front-coded runs into one run."""
-    entry_parts, tail_parts, lead_parts = zip(*map(_sections, coded_runs))
-    firsts = boundaries([len(entries) for entries in entry_parts]).tolist()
-    runs = [_read_run(*parts) for parts in zip(entry_parts, tail_parts, firsts)]
-    layout = [("shared", "i2"), ("head", f"S{window}"), ("row", "i8")]
-    merged = np.fromiter(merge_runs(runs), layout, firsts[-1])
+class Merge:
+    """Takes front-coded runs one by one, and then yields their suffixes in order.
+
+    The runs stay front-coded. Only the stretch of the output that is being read is expanded to
+    rows, so a merge can be many times as large as a run.
+    """
 
-    entries = np.concatenate(entry_parts)
-    leads = np.zeros((len(entries), window - ANCHOR_BYTES), np.uint8)
-    filled = _first_columns(entries["lead"], leads.shape[1])
-    leads[filled] = np.frombuffer(b"".join(lead_parts), np.uint8)
-    entries = entries.take(merged["row"])
-    entries["shared"] = merged["shared"]
-    heads = merged["head"].copy().view(np.uint8).reshape(-1, window)
-    return Suffixes(entries, heads, leads.take(merged["row"], axis=0))
+    def __init__(self, window: int) -> None:
+        self._window = window
+        self._entries, self._tails, self._leads = bytearray(), bytearray(), bytearray()
+        self._firsts = [0]
+
+    def add(self, coded: bytes) -> None:
+        """Take a run that ``front_code`` has made."""
+        entries, tails, leads = _sections(coded)
+        self._entries += entries.tobytes()
+        self._tails += tails
+        self._leads += leads
+        self._firsts.append(self._firsts[-1] + len(entries))
+
+    def stretches(self, size: int) -> Iterator[Suffixes]:
+        """Yield runs of about ``size`` suffixes. Suffixes with equal anchors stay together."""
+        reach = self._window - ANCHOR_BYTES
+        self._leads += bytes(reach)
+        stored = np.frombuffer(self._entries, _ENTRY)
+        lead_starts = boundaries(stored["lead"])
+        lead_rows = sliding_window_view(np.frombuffer(self._leads, np.uint8), reach)
+        for merged in _between_anchors(self._in_order(stored), self._window, size):
+            entries = stored.take(merged["row"])
+            entries["shared"] = merged["shared"]
+            heads = merged["head"].copy().view(np.uint8).reshape(-1, self._window)
+            leads = lead_rows[lead_starts[merged["row"]]] * _first_columns(entries["lead"], reach)
+            yield Suffixes(entries, heads, leads)
+
+    def _in_order(self, stored: np.ndarray) -> Iterator[tuple[int, bytes, int]]:
+        tails, shared = self._tails, memoryview(stored["shared"].copy())
+        bounds = memoryview(boundaries(stored["head"] - stored["shared"]))
+
+        def read(first: int, last: int) -> zip:
+            pieces = (tails[start:end] for start, end in pairwise(bounds[first : last + 1]))
+            return zip(shared[first:last], pieces, range(first, last))
+
+        return merge_runs([read(first, last) for first, last in pairwise(self._firsts)])
 
 
 def find_repeats(run: Suffixes) -> tuple[list[np.ndarray], np.ndarray]:
@@ -198,10 +225,16 @@ def _sections(coded: bytes) -> tuple[np.ndarray, bytes, bytes]:
     return entries, content[tails_at:leads_at], content[leads_at:]
 
 
-def _read_run(entries: np.ndarray, tails: bytes, first_row: int) -> zip:
-    bounds = boundaries(entries["head"] - entries["shared"]).tolist()
-    pieces = (tails[start:end] for start, end in pairwise(bounds))
-    return zip(entries["shared"].tolist(), pieces, range(first_row, first_row + len(entries)))
+def _between_anchors(merged: Iterator[tuple], window: int, size: int) -> Iterator[np.ndarray]:
+    """Gather ``size`` suffixes at a time, holding those of the last anchor back for the next."""
+    layout = [("shared", "i2"), ("head", f"S{window}"), ("row", "i8")]
+    held = np.fromiter(islice(merged, size), layout)
+    while len(fresh := np.fromiter(islice(merged, size), layout)):
+        if cut := np.flatnonzero(held["shared"] < ANCHOR_BYTES)[-1]:
+            yield held[:cut]
+        held = np.concatenate([held[cut:], fresh])
+    if len(held):
+        yield held
 
 
 def _shared_with_previous(run: Suffixes) -> np.ndarray:
