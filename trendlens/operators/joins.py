@@ -30,14 +30,28 @@ def look_up(
 ) -> DataFrame:
     """Left-join a stored ``table`` that has few rows for each key.
 
-    The table is broadcast if its files are small. Otherwise the rows of hot keys are salted by
-    the ``spread_by`` columns, the table's rows for those keys are copied to each salt, and the
-    join follows the hint ``strategy``. Either way no task receives all the rows of a hot key.
-    Salting reads ``rows`` twice, so they are stored first unless ``rows_stored`` says they are.
+    The table is broadcast if its files are small, and goes through :func:`salted_join` otherwise.
+    Either way no task receives all the rows of a hot key.
     """
     if is_stored_within(table, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_join(rows, table, keys, spread_by, strategy, rows_stored)
 
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    strategy: str = "merge",
+    rows_stored: bool = False,
+) -> DataFrame:
+    """Left-join a ``table`` of any size that has few rows for each key.
+
+    The rows of hot keys are salted by the ``spread_by`` columns, the table's rows for those keys
+    are copied to each salt, and the join follows the hint ``strategy``. Salting reads ``rows``
+    twice, so they are stored first unless ``rows_stored`` says they are.
+    """
     rows = rows if rows_stored else materialize(rows)
     key = F.xxhash64(*keys)
     hot = materialize(
