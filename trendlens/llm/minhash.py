@@ -23,7 +23,7 @@ from trendlens.llm.batches import add_columns, bundles, text_bytes
 from trendlens.llm.corpus import one_per_id
 from trendlens.llm.shingles import Similarity
 from trendlens.operators.graph import connected_components
-from trendlens.operators.joins import broadcast_if_small, look_up
+from trendlens.operators.joins import broadcast_if_small, look_up, salted_join
 from trendlens.sources.scratch import materialize
 
 # A node weighs its shingles plus a constant, so a block is bounded in shingles and in nodes.
@@ -191,10 +191,10 @@ def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         for bundle in bundles(links, lambda link: 1, 10_000):
             yield pa.record_batch(list(zip(*bundle)), names=["node", "component"])
 
+    seats = seats.groupBy("node", "tile", "component").agg(F.max("is_hub").alias("is_hub"))
+    # The hub of a very large star has so many seats that no one task should copy its text to all.
     return materialize(
-        seats.groupBy("node", "tile", "component")
-        .agg(F.max("is_hub").alias("is_hub"))
-        .join(texts, "node")
+        salted_join(seats, texts, ["node"], spread_by=["tile"])
         .select("tile", "is_hub", "component", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", F.desc("is_hub"))
