@@ -67,6 +67,13 @@ def test_filtering_keeps_known_languages_and_fills_missing_labels(spark, filters
     assert rows(kept, "lang", "score") == [("de", "extra"), ("old", "extra")]
 
 
+def test_an_unlabelled_corpus_loses_only_its_letterless_texts(spark):
+    docs = labelled(spark, [(text, None) for text in ("words", "梦", "12 ?!", "", None)])
+    kept = LanguageFilters.learn(docs).keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert rows(kept, "text", "lang") == [("words", None), ("梦", None)]
+
+
 def test_empty_tables(spark, filters):
     assert rows(filters.identify(documents(spark, []))) == []
     untaught = LanguageFilters.learn(labelled(spark, []))

@@ -113,7 +113,12 @@ class LanguageFilters:
         return add_columns(docs, text_bytes(), columns, lambda texts: self._decide(texts, alphabet))
 
     def keep_identified(self, docs: DataFrame, least_score: float = 0.4) -> DataFrame:
-        """Keep the rows that score enough in a learned language, which fills a null ``lang``."""
+        """Keep the rows that score enough in a learned language, which fills a null ``lang``.
+
+        If no language was learned there is nothing to judge by, so every text with a letter stays.
+        """
+        if not self.languages:
+            return docs.where(F.col("text").rlike(r"\p{L}"))
         language, score = unused_name(docs, "lang_pred"), unused_name(docs, "score")
         return (
             self.identify(docs, language, score)
