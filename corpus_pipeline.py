@@ -22,7 +22,8 @@ from trendlens.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, letterless, or unlike every language named in ``lang``.
 
-    A kept document without a ``lang`` gets the predicted one. Repeated rows are judged alike.
+    A kept document without a ``lang`` gets the predicted one. Repeated rows are judged alike. If
+    no document has a ``lang``, only the null and letterless texts go.
     """
     return LanguageFilters.learn(docs).keep_identified(docs)
 
