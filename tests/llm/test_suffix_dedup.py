@@ -95,6 +95,13 @@ def test_a_merge_yields_the_same_sorted_stretches_in_any_order_of_arrival(size):
     assert all(ours.isdisjoint(theirs) for ours, theirs in pairwise(anchors))
 
 
+def test_few_suffixes_stand_for_every_window_once():
+    text = random.Random(6).randbytes(200_000)
+    entries = suffix_runs.sample([(1, 0, text)], 100, NONE_CROWDED).entries
+    assert (entries["lead"] + entries["head"] - 99).sum() == len(text) - 99
+    assert len(entries) < len(text) / 41
+
+
 def test_the_windows_of_a_crowded_anchor_are_sent_apart():
     rng = random.Random(3)
     line = prose(rng, 12)

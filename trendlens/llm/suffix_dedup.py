@@ -140,6 +140,7 @@ class _Sort:
     @classmethod
     def of(cls, texts: DataFrame, window: int, limits: SortLimits) -> _Sort:
         total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+        # This is the density of anchors under a plain hash, so it errs on the high side.
         suffixes = 2 * total_bytes / (window - ANCHOR_BYTES + 2)
         tasks = 4 * texts.sparkSession.sparkContext.defaultParallelism
         fewest_merges = max(suffixes / limits.merge_suffixes, tasks)

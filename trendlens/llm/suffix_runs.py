@@ -1,7 +1,7 @@
 """Sorted runs of sampled suffixes: how they are drawn, front-coded, merged and read.
 
 A window is a string of the least length that counts as a repeat. Its anchor is the start of its
-32-byte substring of least hash, so equal windows have their anchors at the same distance from
+32-byte substring of least rank, so equal windows have their anchors at the same distance from
 their starts. Only the suffixes at anchors are sorted. Each stands for the consecutive windows that
 chose it: its head runs to the end of the last, and its lead back to the start of the first.
 """
@@ -51,7 +51,7 @@ def sample(pieces: Sequence[tuple[int, int, bytes]], window: int, crowded: np.nd
     data = np.frombuffer(b"".join([padding, *texts, padding]), np.uint8)
     bounds = boundaries([len(text) for text in texts]) + window
     starts = window_starts(bounds, window)
-    anchors = window_minima(_rolling_hashes(data), reach + 1)[starts]
+    anchors = window_minima(_ranks(data), reach + 1)[starts]
 
     opens = np.diff(anchors, prepend=-1) > 0
     if len(crowded):
@@ -203,16 +203,26 @@ def _unite(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np
     return [doc_ids[opens], starts[opens], ends[np.roll(opens, -1)]]
 
 
-def _rolling_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash the ``ANCHOR_BYTES`` at each position, doubling the covered length from four."""
-    hashes, covered = np.ndarray(len(data) - 3, "<u4", data, strides=1).copy(), 4
-    while True:
-        hashes *= np.uint32(0x9E3779B1)
-        hashes ^= hashes >> 15
-        if covered == ANCHOR_BYTES:
-            return hashes
-        hashes = hashes[:-covered] * np.uint32(0x85EBCA6B) + hashes[covered:]
+def _ranks(data: np.ndarray) -> np.ndarray:
+    """Rank the ``ANCHOR_BYTES`` at each position: open syncmers first, then the rest by a hash.
+
+    An open syncmer (Edgar, 2021) is a string whose middle four bytes have the least hash of any
+    four, and that hash is its rank. Such strings keep their distance from each other, so fewer
+    anchors serve all windows than with a plain hash.
+    """
+    quads = _scramble(np.ndarray(len(data) - 3, "<u4", data, strides=1))
+    hashes, covered = quads, 4
+    while covered < ANCHOR_BYTES:
+        hashes = _scramble(hashes[:-covered] * np.uint32(0x85EBCA6B) + hashes[covered:])
         covered *= 2
+    least = window_minima(quads, ANCHOR_BYTES - 3)
+    is_open = least - np.arange(len(least)) == (ANCHOR_BYTES - 4) // 2
+    return np.where(is_open, quads.take(least) >> 2, 1 << 30 | hashes >> 2)
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint32(0x9E3779B1)
+    return values ^ values >> 15
 
 
 def _sections(coded: bytes) -> tuple[np.ndarray, bytes, bytes]:
