@@ -71,6 +71,21 @@ def test_no_link_is_lost_in_a_bucket_whose_hubs_are_like_nobody(spark, monkeypat
     assert rows(near_duplicates(documents(spark, docs))) == brute_force(docs, 5, 80)
 
 
+def test_a_large_family_is_spread_over_small_tiles(spark, monkeypatch):
+    seated = []
+
+    def note_seats(seats, *others, **options):
+        seated.extend(count for _, count in rows(seats.groupBy("tile").count()))
+        return joins.salted_join(seats, *others, **options)
+
+    monkeypatch.setattr(minhash, "salted_join", note_seats)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 3)
+    original = prose(random.Random(4), 400)
+    docs = documents(spark, [(n, f"{original} w{n}") for n in range(600)])
+    assert rows(near_duplicates(docs), "component_id") == [(0,)] * 600
+    assert max(seated) < 80
+
+
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(3), 50)
     docs = documents(spark, [(2, text), (2, text), (7, text), (None, text), (3, None), (4, None)])

@@ -29,6 +29,7 @@ from trendlens.sources.scratch import materialize
 # A node weighs its shingles plus a constant, so a block is bounded in shingles and in nodes.
 BLOCK_WEIGHT = 1 << 19
 _NODE_WEIGHT = 512
+_FINEST_SPLIT = 16
 _LINKS_PER_TASK = 1_000_000
 _HUB_GROWTH = 8
 
@@ -145,8 +146,8 @@ def _open_buckets(labelled: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(
             F.max_by("component", "weight").alias("largest"),
-            _blocks(F.sum("weight")).alias("blocks"),
-            _blocks(strays).alias("stray_blocks"),
+            _member_blocks(F.sum("weight"), strays).alias("blocks"),
+            F.ceil(strays / BLOCK_WEIGHT).alias("stray_blocks"),
         )
         .where(F.col("stray_blocks") > 0)
     )
@@ -155,7 +156,8 @@ def _open_buckets(labelled: DataFrame) -> DataFrame:
 def _first_stars(members: DataFrame) -> DataFrame:
     """Seat each distinct pair of hub and member at a tile; a large star takes several tiles."""
     edges = members.where(F.col("node") != F.col("hub")).groupBy("hub", "node").max("load")
-    tile = F.xxhash64("hub", F.pmod(F.xxhash64("node"), _blocks(F.col("max(load)"))))
+    blocks = _member_blocks(F.col("max(load)"), F.lit(_NODE_WEIGHT))
+    tile = F.xxhash64("hub", F.pmod(F.xxhash64("node"), blocks))
     seats = edges.select(tile.alias("tile"), "hub", F.explode(F.array("hub", "node")).alias("node"))
     return seats.select("tile", "node", (F.col("node") == F.col("hub")).alias("is_hub")).withColumn(
         "component", F.col("node")
@@ -248,5 +250,7 @@ def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _blocks(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_WEIGHT)
+def _member_blocks(weight: Column, hub_weight: Column) -> Column:
+    """Count blocks about as heavy as the hubs that are copied to each: few hubs allow many."""
+    wanted = F.greatest(hub_weight, F.lit(BLOCK_WEIGHT // _FINEST_SPLIT))
+    return F.ceil(weight / F.least(wanted, F.lit(BLOCK_WEIGHT)))
