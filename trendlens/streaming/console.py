@@ -16,7 +16,7 @@ _SEPARATOR = " | "
 def print_rows(rows: DataFrame, title: str) -> None:
     """Print each row on one line, uncut, in pages that repeat the header.
 
-    Executors lay the pages out, and only one partition of them is fetched at a time. The rows of
+    Executors lay the pages out, and only two partitions of them are fetched at a time. The rows of
     a page are sorted; the pages are in no order.
     """
     cells = (F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns)
@@ -27,7 +27,7 @@ def print_rows(rows: DataFrame, title: str) -> None:
     try:
         print(title)
         if page_count := math.ceil(lines.count() / PAGE_ROWS):
-            for (page,) in _pages(lines, page_count).toLocalIterator():
+            for (page,) in _pages(lines, page_count).toLocalIterator(prefetchPartitions=True):
                 print(_SEPARATOR.join(rows.columns), page, sep="\n")
     finally:
         lines.unpersist()
