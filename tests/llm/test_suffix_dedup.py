@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 
 from tests.builders import rows
 from tests.llm.texts import documents, edited, prose
-from trendlens.llm import suffix_runs
+from trendlens.llm import suffix_dedup, suffix_runs
 from trendlens.llm.loser_tree import merge_runs
 from trendlens.llm.suffix_dedup import SortLimits, remove_repeats
+from trendlens.operators import joins
 
 NONE_CROWDED = np.empty(0, np.int64)
 
@@ -123,5 +124,16 @@ def test_repeated_ids_are_one_document_and_null_ids_stay_whole(spark):
     assert rows(remove_repeats(docs), "doc_id", "kept") == [(None, whole), (1, whole), (2, b"")]
 
 
+def test_removals_too_large_to_broadcast_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(suffix_dedup, "_SIEVE_CELLS", 2)
+    rng = random.Random(7)
+    passage = prose(rng, 30)
+    docs = [(n, prose(rng, 20) + passage * (n % 3 == 0)) for n in range(-100, 100)]
+    nameless, *found = rows(remove_repeats(documents(spark, [*docs, (None, passage)])))
+    assert found == list(brute_force(docs, 100))
+    assert nameless == (None, len(passage), 0, [], passage.encode())
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(remove_repeats(documents(spark, []))) == []

@@ -41,11 +41,12 @@ from trendlens.llm.suffix_runs import (
     sample,
     sort,
 )
-from trendlens.operators.joins import broadcast_if_small
+from trendlens.operators import joins
 from trendlens.sources.scratch import materialize
 
 _PIECE_BYTES = 48 * 1024
 _MOST_CROWDED_ANCHORS = 1_000_000
+_SIEVE_CELLS = 1 << 19
 
 # A message goes to the merge of one shard of the suffixes from one cohort of runs. It holds
 # either a run or ranges that are already known to be repeats.
@@ -93,7 +94,7 @@ def remove_repeats(
     removals = materialize(unite_spans(ranges, ["doc_id"]))
 
     spans = F.coalesce("spans", F.array())
-    return texts.join(broadcast_if_small(removals), "doc_id", "left").select(
+    return _with_spans(texts, removals).select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         total_length(spans).alias("n_removed"),
@@ -102,6 +103,22 @@ def remove_repeats(
     )
 
 
+def _with_spans(texts: DataFrame, removals: DataFrame) -> DataFrame:
+    """Left-join the stored removals, by broadcast if they are small.
+
+    Otherwise a bitmap of their ids, of 8 MiB at most, lets untouched texts pass by the shuffle.
+    The fuller the bitmap, the fewer of them it spares.
+    """
+    if joins.is_stored_within(removals, joins.BROADCAST_BYTES):
+        return texts.join(F.broadcast(removals), "doc_id", "left")
+    cell = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), F.lit(_SIEVE_CELLS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    sieve = materialize(removals.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
+    is_marked = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
+    marked, untouched = (texts.join(F.broadcast(sieve), is_marked, how) for how in ("semi", "anti"))
+    return marked.join(removals, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
+
+
 def _cut_out(text: Column, spans: Column) -> Column:
     """Join the bytes between the spans, as hex digits since Spark joins only lists of strings."""
 
