@@ -3,41 +3,74 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAGE_ROWS = 1_000
 PAGES_PER_FETCH = 100
 
 _SEPARATOR = " | "
+_CODEC, _LEVEL = "zstd", 9
 
 
 def print_rows(rows: DataFrame, title: str) -> None:
-    """Print each row on one line, uncut, in pages that repeat the header.
+    """Print each row on one line, uncut and sorted as text, in pages that repeat the header.
 
-    Executors lay the pages out, and only two partitions of them are fetched at a time. The rows of
-    a page are sorted; the pages are in no order.
+    Executors format, sort and compress the rows. The console's process fetches two partitions of
+    compressed blocks at a time, and unpacks one block at a time.
     """
-    cells = (F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns)
-    line = F.concat_ws(_SEPARATOR, *cells)
+    header, width = _SEPARATOR.join(rows.columns), len(rows.columns)
+    record = F.concat_ws("\n", *(_cell(rows[name]) for name in rows.columns)).cast("binary")
+    print(title)
+    with _computed(rows.select(record.alias("record"))) as (records, count):
+        if not count:
+            return
+        fetches = math.ceil(count / (PAGE_ROWS * PAGES_PER_FETCH))
+        in_order = records.repartitionByRange(fetches, "record").sortWithinPartitions("record")
+        with _computed(_pack(in_order, width)) as (blocks, _):
+            for size, block in blocks.toLocalIterator(prefetchPartitions=True):
+                lines = _unpack(size, block, width)
+                for first in range(0, len(lines), PAGE_ROWS):
+                    print(header, "\n".join(lines[first : first + PAGE_ROWS]), sep="\n")
+
+
+def _cell(value: Column) -> Column:
+    """Show a value without line breaks, which leaves them free to separate the cells."""
+    text = F.coalesce(value.cast("string"), F.lit("NULL"))
     for line_break, shown in (("\n", r"\n"), ("\r", r"\r")):
-        line = F.replace(line, F.lit(line_break), F.lit(shown))
-    lines = rows.select(line.alias("line")).persist()
-    try:
-        print(title)
-        if page_count := math.ceil(lines.count() / PAGE_ROWS):
-            for (page,) in _pages(lines, page_count).toLocalIterator(prefetchPartitions=True):
-                print(_SEPARATOR.join(rows.columns), page, sep="\n")
-    finally:
-        lines.unpersist()
+        text = F.replace(text, F.lit(line_break), F.lit(shown))
+    return text
+
+
+def _pack(records: DataFrame, width: int) -> DataFrame:
+    """Compress each Arrow batch column by column, as the cells of a column resemble each other."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec(_CODEC, _LEVEL)
+        for batch in batches:
+            cells = b"\n".join(batch["record"].to_numpy(zero_copy_only=False)).split(b"\n")
+            text = b"\n".join(b"\n".join(cells[column::width]) for column in range(width))
+            block = codec.compress(text, asbytes=True)
+            yield pa.RecordBatch.from_pydict({"size": [len(text)], "block": [block]})
 
-def _pages(lines: DataFrame, count: int) -> DataFrame:
-    return (
-        lines.withColumn("page", F.pmod(F.xxhash64("line"), F.lit(count)))
-        .repartition(math.ceil(count / PAGES_PER_FETCH), "page")
-        .groupBy("page")
-        .agg(F.array_join(F.sort_array(F.collect_list("line")), "\n"))
-        .drop("page")
-    )
+    return records.mapInArrow(pack, "size bigint, block binary")
+
+
+def _unpack(size: int, block: bytes, width: int) -> list[str]:
+    cells = pa.decompress(block, size, _CODEC, asbytes=True).decode(errors="replace").split("\n")
+    height = len(cells) // width
+    return [_SEPARATOR.join(cells[row::height]) for row in range(height)]
+
+
+@contextmanager
+def _computed(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Compute all partitions side by side, and yield the cached rows with their number."""
+    rows.persist()
+    try:
+        yield rows, rows.count()
+    finally:
+        rows.unpersist()
