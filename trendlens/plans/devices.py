@@ -110,8 +110,8 @@ DEVICE_ATTRIBUTE_HISTORY_SQL = f"""
 def stream_device_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each device's visits as they finish; a pause of over ten minutes ends one."""
     folder = work_folder(spark, "visits")
-    observations = stream_table(spark, sf_dir, "observations")
-    append_visits(observations, f"{folder}/table", f"{folder}/checkpoint").catch_up()
+    feed = replay.Backlog(spark, sf_dir, "observations")
+    feed.play(append_visits(feed.stream(), f"{folder}/table", f"{folder}/checkpoint"))
     return read_stored(spark, f"{folder}/table", VISITS)
 
 

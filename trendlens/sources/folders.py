@@ -54,6 +54,13 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return _status(spark, uri).getLen()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """Return the bytes in the files and folders that a path or pattern names, at any depth."""
+    file_system, location = _locate(spark, path)
+    found = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def modified_at(spark: SparkSession, uri: str) -> datetime:
     """Return when a file, named as ``DataFrame.inputFiles`` names it, was last written."""
     return datetime.fromtimestamp(_status(spark, uri).getModificationTime() / 1000, timezone.utc)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,10 @@ Schema = StructType | str
 
 DAY_COLUMN = "day"
 
+# Spark's 128 MiB of Parquet can be over ten million sightings, for one task to sort or aggregate.
+STREAM_SPLIT_BYTES = 8 * 2**20
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _INSTANT = timedelta(microseconds=1)
 
 
@@ -30,7 +35,30 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if folders.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(schemas.TABLES[name]).parquet(path)
+    return stream_files(spark, path, schemas.TABLES[name])
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet", **options
+) -> DataFrame:
+    """Read files as a stream, in splits of at most ``STREAM_SPLIT_BYTES`` however large a batch is.
+
+    For every batch, a stream looks the split size up in the session that opened its source. So the
+    source gets a session of its own, and a view hands it to ``spark``, whose settings stay as is.
+    """
+    source = spark.newSession()
+    for name, value in spark.conf.getAll.items() - source.conf.getAll.items():
+        source.conf.set(name, value)
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    split = sizes.byteStringAsBytes(source.conf.get(_SPLIT_SETTING))
+    source.conf.set(_SPLIT_SETTING, min(split, STREAM_SPLIT_BYTES))
+
+    view = f"stream_{uuid.uuid4().hex}"
+    source.readStream.load(path, file_format, schema, **options).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -12,12 +12,31 @@ from trendlens.functions.durations import Duration
 from trendlens.functions.times import bucket_seconds, utc_week
 from trendlens.sources import folders
 from trendlens.sources.scratch import work_folder
-from trendlens.sources.tables import read_stored
+from trendlens.sources.tables import read_stored, stream_files, stream_table
 from trendlens.streaming.sinks import StreamJob, to_parquet
+from trendlens.streaming.sizing import for_backlog
 
 DELIVERY = "delivery"
 
 
+class Backlog:
+    """An input table that is all waiting when its stream starts, so that no row of it is late."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str) -> None:
+        self.spark = spark
+        self._data_dir = data_dir
+        self._name = name
+
+    def stream(self) -> DataFrame:
+        """Read the table as a stream."""
+        return stream_table(self.spark, self._data_dir, self._name)
+
+    def play(self, job: StreamJob) -> StreamingQuery:
+        """Run ``job`` over the whole table, in tasks whose size does not depend on the table's."""
+        size = folders.total_size(self.spark, f"{self._data_dir}/{self._name}.parquet")
+        return for_backlog(job, size).catch_up()
+
+
 class Replay:
     """Hands ``rows`` to a stream's inbox folder in the order of their integer ``delivery`` column.
 
@@ -38,8 +57,9 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """Read the inbox as a stream of the original rows."""
-        reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.format(self._file_format).load(self.inbox)
+        return stream_files(
+            self.spark, self.inbox, self._schema, self._file_format, recursiveFileLookup=True
+        )
 
     def play(self, job: StreamJob) -> StreamingQuery:
         """Make every remaining delivery while ``job`` keeps running, then stop it."""

@@ -17,6 +17,8 @@ from trendlens.sources.tables import DAY_COLUMN, with_day
 from trendlens.streaming.console import print_rows
 from trendlens.streaming.progress import count_output
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Unlike Spark's default encoding, this one lets readers skip Parquet row groups by time.
 _COMPACT_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -36,13 +38,15 @@ _STARTING = threading.Lock()
 class StreamJob:
     """A stream with its sink and checkpoint. It can be started any number of times.
 
-    ``options`` are session settings for this stream alone. They yield to any the user has made.
+    ``options`` are session settings for this stream alone. They yield to any the user has made,
+    which ``overrides`` do not.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     checkpoint: str
     options: Mapping[str, str] = field(default_factory=dict)
+    overrides: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: Duration = 0) -> StreamingQuery:
         """Run in the background until stopped, looking for new input at most ``every`` so often."""
@@ -57,19 +61,28 @@ class StreamJob:
             query.stop()
         return query
 
+    def partitions(self) -> int:
+        """Return the number of state partitions that a new checkpoint would get."""
+        conf = self.spark.conf
+        with _STARTING:
+            default = self._defaults().get(PARTITIONS, conf.get(PARTITIONS))
+            return int(self.overrides.get(PARTITIONS, conf.get(PARTITIONS, default)))
+
     def _launch(self, **trigger) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", self.checkpoint)
-        options = {**_COMPACT_TIMES, **self._local_options(), **self.options}
-        with _STARTING, _session_defaults(self.spark, options):
+        with _STARTING, _session_options(self.spark, self._defaults(), self.overrides):
             return writer.trigger(**trigger).start()
 
+    def _defaults(self) -> dict[str, str]:
+        return {**_COMPACT_TIMES, **self._local_options(), **self.options}
+
     def _local_options(self) -> dict[str, str]:
         """Replace two defaults that suit a cluster but make each batch slow on one machine."""
         if not (is_local(self.spark) and folders.is_on_local_disk(self.spark, self.checkpoint)):
             return {}
         return {
             # State partitions are never coalesced, and by default there are 200.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            PARTITIONS: str(self.spark.sparkContext.defaultParallelism),
             # On a local disk, the default manager starts several processes for every rename.
             "spark.sql.streaming.checkpointFileManagerClass": (
                 "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -122,12 +135,18 @@ def to_function(
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
+def _session_options(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in (*defaults, *overrides)}
+    changes = {name: defaults[name] for name in defaults if before[name] is None} | dict(overrides)
     try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in changes:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
