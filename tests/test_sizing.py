@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import rows
+from tests.builders import FIVE_MESSAGES, MUCH_LATER, messages, rows
 from tests.compare import assert_matches_sql
+from trendlens import Settings, Tracker
 from trendlens.plans.catalog import JOBS
+from trendlens.sources.message_files import land_messages
 from trendlens.sources.tables import stream_table
 from trendlens.streaming import replay, sinks, sizing
 
@@ -63,3 +65,16 @@ def test_a_large_file_is_streamed_in_small_splits(spark, tmp_path, session_optio
 
 def test_the_visits_of_a_large_table_are_spread_over_more_tasks(assert_state_is_spread):
     assert_state_is_spread("stream_device_visits", "observations")
+
+
+def test_the_windows_of_a_large_table_are_spread_over_more_tasks(assert_state_is_spread):
+    assert_state_is_spread("stream_moving_average", "observations")
+
+
+def test_a_tracker_catches_up_in_as_many_tasks_as_its_input_needs(spark, tmp_path, monkeypatch):
+    tracker = Tracker(spark, Settings.under(str(tmp_path), window="20 seconds"))
+    land_messages(messages(spark, [*FIVE_MESSAGES, MUCH_LATER]), tracker.settings.input_dir)
+    size = sum(file.stat().st_size for file in (tmp_path / "input").glob("part-*"))
+    monkeypatch.setattr(sizing, "TEXT_BYTES", math.ceil(size / 11))
+    assert tracker.catch_up().lastProgress.stateOperators[0].numShufflePartitions == 11
+    assert tracker.changes().count() == 9

@@ -8,7 +8,7 @@ from trendlens.operators import devices
 from trendlens.operators.ranking import top_movers
 from trendlens.plans import sql
 from trendlens.sources.scratch import work_folder
-from trendlens.sources.tables import read_stored, read_table, stream_table
+from trendlens.sources.tables import read_stored, read_table
 from trendlens.streaming import replay
 from trendlens.streaming.devices import (
     VISITS,
@@ -150,4 +150,5 @@ STREAM_DEVICE_LAST_SEEN_SQL = f"""
 
 def stream_approx_head_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store, every ten minutes, an estimate of the devices seen in the hour that just closed."""
-    return replay.record(head_counts(stream_table(spark, sf_dir, "observations")))
+    feed = replay.Backlog(spark, sf_dir, "observations")
+    return replay.record(head_counts(feed.stream()), feed.play)

@@ -31,8 +31,8 @@ def _stored_boards(changes: DataFrame) -> DataFrame:
 
 def stream_moving_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each nationality's 1-minute average age as its window closes."""
-    averages = closed_averages(stream_table(spark, sf_dir, "observations"))
-    return replay.record(averages.drop("values"))
+    feed = replay.Backlog(spark, sf_dir, "observations")
+    return replay.record(closed_averages(feed.stream()).drop("values"), feed.play)
 
 
 STREAM_MOVING_AVERAGE_SQL = sql.closed(
@@ -55,9 +55,9 @@ STREAM_LATE_OBSERVATIONS_SQL = sql.closed(
 
 def stream_group_membership_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store, as each window closes, the average age of the groups that hold each nationality."""
-    memberships = group_memberships(stream_table(spark, sf_dir, "messages"))
-    averages = closed_averages(memberships, measure=GROUP_AGE)
-    return replay.record(averages.withColumnRenamed("observations", "messages").drop("values"))
+    feed = replay.Backlog(spark, sf_dir, "messages")
+    averages = closed_averages(group_memberships(feed.stream()), measure=GROUP_AGE).drop("values")
+    return replay.record(averages.withColumnRenamed("observations", "messages"), feed.play)
 
 
 STREAM_GROUP_MEMBERSHIP_AVERAGE_SQL = sql.closed(
@@ -67,8 +67,8 @@ STREAM_GROUP_MEMBERSHIP_AVERAGE_SQL = sql.closed(
 
 def stream_day_over_day_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each closed window's change from the same window a day earlier."""
-    observations = stream_table(spark, sf_dir, "observations")
-    return replay.record(closed_changes(observations, offset="1 day"))
+    feed = replay.Backlog(spark, sf_dir, "observations")
+    return replay.record(closed_changes(feed.stream(), offset="1 day"), feed.play)
 
 
 STREAM_DAY_OVER_DAY_CHANGE_SQL = sql.closed(

@@ -38,7 +38,7 @@ def stream_age_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream waiting message files into the change table, and read its closed windows back."""
     tracker = _new_tracker(spark)
     land_messages(read_table(spark, sf_dir, "messages"), tracker.settings.input_dir)
-    tracker.job().catch_up()
+    tracker.catch_up()
     return tracker.changes()
 
 
@@ -86,7 +86,7 @@ def stream_age_changes_console(spark: SparkSession, sf_dir: str) -> DataFrame:
     tracker = _new_tracker(spark, "console")
     land_messages(read_table(spark, sf_dir, "messages"), tracker.settings.input_dir)
     with BatchLog(spark) as log:
-        return log.table(tracker.job().catch_up())
+        return log.table(tracker.catch_up())
 
 
 def backfill_age_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

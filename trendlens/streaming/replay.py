@@ -75,9 +75,14 @@ class Replay:
 
     def play_with_restarts(self, job: StreamJob) -> None:
         """Make every delivery while ``job`` is stopped, and resume it after each."""
+        job = for_backlog(job, self._largest_delivery(), self._file_format)
         for _ in self._deliveries():
             job.catch_up()
 
+    def _largest_delivery(self) -> int:
+        waiting = folders.partition_folders(self.spark, self._waiting, DELIVERY)
+        return max((folders.total_size(self.spark, path) for path in waiting.values()), default=0)
+
     def _deliveries(self) -> Iterator[str]:
         waiting = folders.partition_folders(self.spark, self._waiting, DELIVERY)
         for number in sorted(waiting, key=int):

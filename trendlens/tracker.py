@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from trendlens.functions.durations import Duration
 from trendlens.operators.averages import window_changes
@@ -23,6 +24,7 @@ from trendlens.streaming.clock import CLOCK_LEAD
 from trendlens.streaming.ingest import land_stream
 from trendlens.streaming.leaderboards import append_leaderboards
 from trendlens.streaming.sinks import StreamJob, to_console, to_daily_table
+from trendlens.streaming.sizing import for_backlog
 from trendlens.streaming.windows import closed_changes
 
 
@@ -58,6 +60,11 @@ class Tracker:
             return to_console(changes, self._checkpoint("console"))
         return to_daily_table(changes, output_dir, self._checkpoint("parquet", output_dir))
 
+    def catch_up(self) -> StreamingQuery:
+        """Run :meth:`job` over the waiting files, in as many tasks as the input folder needs."""
+        size = folders.total_size(self.spark, self.settings.input_dir)
+        return for_backlog(self.job(), size, "json").catch_up()
+
     def ranking_job(self, size: int = BOARD_SIZE, max_files: int | None = None) -> StreamJob:
         """Return the stream from the input folder to ``leaderboards`` among the results."""
         path = f"{self.settings.results_dir}/leaderboards"
@@ -104,7 +111,7 @@ class Tracker:
     def run(self, payloads: DataFrame) -> tuple[Report, Report]:
         """Ingest payloads, bring the change table up to date, and write both reports."""
         self.ingest(payloads)
-        self.job().catch_up()
+        self.catch_up()
         return self.moving_average_report(), self.top_nationalities_report()
 
     def _closed_changes(self, max_files: int | None) -> DataFrame:
