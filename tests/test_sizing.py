@@ -78,3 +78,17 @@ def test_a_tracker_catches_up_in_as_many_tasks_as_its_input_needs(spark, tmp_pat
     monkeypatch.setattr(sizing, "TEXT_BYTES", math.ceil(size / 11))
     assert tracker.catch_up().lastProgress.stateOperators[0].numShufflePartitions == 11
     assert tracker.changes().count() == 9
+
+
+def test_small_deliveries_commit_few_state_files_on_a_cluster(
+    spark, awkward_dir, started, monkeypatch
+):
+    monkeypatch.setattr(sinks, "is_local", lambda session: False)
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    job = JOBS["stream_age_changes_live"]
+    assert_matches_sql(job.run(session, awkward_dir), job.sql, awkward_dir, least_rows=1)
+    ((query, options),) = started
+    assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {cores}
+    assert "FileSystemBased" in options["spark.sql.streaming.checkpointFileManagerClass"]
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)

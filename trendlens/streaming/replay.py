@@ -14,7 +14,7 @@ from trendlens.sources import folders
 from trendlens.sources.scratch import work_folder
 from trendlens.sources.tables import read_stored, stream_files, stream_table
 from trendlens.streaming.sinks import StreamJob, to_parquet
-from trendlens.streaming.sizing import for_backlog
+from trendlens.streaming.sizing import for_backlog, for_deliveries
 
 DELIVERY = "delivery"
 
@@ -62,8 +62,12 @@ class Replay:
         )
 
     def play(self, job: StreamJob) -> StreamingQuery:
-        """Make every remaining delivery while ``job`` keeps running, then stop it."""
-        query = job.start()
+        """Make every remaining delivery while ``job`` keeps running, then stop it.
+
+        A new checkpoint gets the state partitions that the largest batch needs.
+        """
+        size = max(self._largest_delivery(), folders.total_size(self.spark, self.inbox))
+        query = for_deliveries(job, size, self._file_format).start()
         try:
             if folders.has_entries(self.spark, self.inbox):
                 query.processAllAvailable()

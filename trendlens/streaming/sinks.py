@@ -30,6 +30,14 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# In a local or mounted folder, the default manager starts several processes for every rename.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # A stream copies the session's options as it starts, so streams must start one at a time.
 _STARTING = threading.Lock()
 
@@ -77,18 +85,13 @@ class StreamJob:
         return {**_COMPACT_TIMES, **self._local_options(), **self.options}
 
     def _local_options(self) -> dict[str, str]:
-        """Replace two defaults that suit a cluster but make each batch slow on one machine."""
-        if not (is_local(self.spark) and folders.is_on_local_disk(self.spark, self.checkpoint)):
+        """Replace two defaults that make each batch slow in a mounted folder or on one machine."""
+        if not folders.is_on_local_disk(self.spark, self.checkpoint):
             return {}
-        return {
-            # State partitions are never coalesced, and by default there are 200.
-            PARTITIONS: str(self.spark.sparkContext.defaultParallelism),
-            # On a local disk, the default manager starts several processes for every rename.
-            "spark.sql.streaming.checkpointFileManagerClass": (
-                "org.apache.spark.sql.execution.streaming.checkpointing."
-                "FileSystemBasedCheckpointFileManager"
-            ),
-        }
+        if not is_local(self.spark):
+            return _PLAIN_RENAMES
+        # State partitions are never coalesced, and by default there are 200.
+        return {**_PLAIN_RENAMES, PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
 
 
 def to_parquet(

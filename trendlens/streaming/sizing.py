@@ -26,6 +26,16 @@ def for_backlog(job: StreamJob, size: int, file_format: str = "parquet") -> Stre
     return _with_partitions(job, max(needed, job.partitions()))
 
 
+def for_deliveries(job: StreamJob, size: int, file_format: str = "parquet") -> StreamJob:
+    """Prepare a job for many batches of up to ``size`` bytes.
+
+    Every batch commits a file for each state partition, however few rows it has. So there are only
+    as many as one batch needs or the cores can take at once, not as many as suit the whole table.
+    """
+    at_once = min(job.partitions(), job.spark.sparkContext.defaultParallelism)
+    return _with_partitions(job, max(_needed_partitions(size, file_format), at_once))
+
+
 def _needed_partitions(size: int, file_format: str) -> int:
     return math.ceil(size / (COLUMNAR_BYTES if file_format in ("parquet", "orc") else TEXT_BYTES))
 
