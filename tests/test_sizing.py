@@ -92,3 +92,7 @@ def test_small_deliveries_commit_few_state_files_on_a_cluster(
     assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {cores}
     assert "FileSystemBased" in options["spark.sql.streaming.checkpointFileManagerClass"]
     assert session.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+
+
+def test_the_changes_to_rank_are_spread_over_more_tasks(assert_state_is_spread):
+    assert_state_is_spread("stream_specified_top_movers", "messages")

@@ -11,7 +11,7 @@ from trendlens.operators.messages import GROUP_AGE, group_memberships
 from trendlens.plans import sql
 from trendlens.plans.averages import GROUP_MEMBERSHIP_AVERAGE_SQL, SPECIFIED_TOP_MOVERS_SQL
 from trendlens.sources.scratch import work_folder
-from trendlens.sources.tables import read_stored, read_table, stream_table
+from trendlens.sources.tables import read_stored, read_table
 from trendlens.streaming import leaderboards, replay
 from trendlens.streaming.fan_out import TrendTables, fan_out
 from trendlens.streaming.revisions import REVISIONS, append_revisions
@@ -22,10 +22,10 @@ from trendlens.streaming.windows import (
 )
 
 
-def _stored_boards(changes: DataFrame) -> DataFrame:
+def _stored_boards(changes: DataFrame, feed: replay.Backlog) -> DataFrame:
     spark = changes.sparkSession
     folder = work_folder(spark, "boards")
-    leaderboards.append_leaderboards(changes, f"{folder}/table", f"{folder}/checkpoint").catch_up()
+    feed.play(leaderboards.append_leaderboards(changes, f"{folder}/table", f"{folder}/checkpoint"))
     return read_stored(spark, f"{folder}/table", leaderboards.LEADERBOARD)
 
 
@@ -78,7 +78,8 @@ STREAM_DAY_OVER_DAY_CHANGE_SQL = sql.closed(
 
 def stream_top_movers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store, as each window closes, the three nationalities whose average age rose most."""
-    return _stored_boards(closed_changes(stream_table(spark, sf_dir, "observations")))
+    feed = replay.Backlog(spark, sf_dir, "observations")
+    return _stored_boards(closed_changes(feed.stream()), feed)
 
 
 STREAM_TOP_MOVERS_SQL = f"""
@@ -89,8 +90,9 @@ STREAM_TOP_MOVERS_SQL = f"""
 
 def stream_specified_top_movers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store, as each window closes, the three largest daily rises of the whole-group average."""
-    memberships = group_memberships(stream_table(spark, sf_dir, "messages"))
-    return _stored_boards(closed_changes(memberships, measure=GROUP_AGE, offset="1 day"))
+    feed = replay.Backlog(spark, sf_dir, "messages")
+    memberships = group_memberships(feed.stream())
+    return _stored_boards(closed_changes(memberships, measure=GROUP_AGE, offset="1 day"), feed)
 
 
 STREAM_SPECIFIED_TOP_MOVERS_SQL = sql.closed(f"({SPECIFIED_TOP_MOVERS_SQL})", sql.MEMBERS)
