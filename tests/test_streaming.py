@@ -268,6 +268,37 @@ def test_three_tables_agree_wherever_a_batch_was_interrupted(
     assert sum(" | 2023" in line for line in capsys.readouterr().out.splitlines()) == 7
 
 
+def test_boards_are_ranked_once_for_their_table_and_the_console(
+    spark, tmp_path, monkeypatch, capsys
+):
+    ranked = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            ranked.add(batch.num_rows)
+            yield batch
+
+    def counted_leaderboard(changed):
+        boards = leaderboard(changed)
+        return boards.mapInArrow(count, boards.schema)
+
+    monkeypatch.setattr("trendlens.streaming.fan_out.leaderboard", counted_leaderboard)
+    done = [(1, 1, "A", 20), (1, 1, "A", 20), (12, 1, "A", 50), (1, 2, "B", 0), (12, 2, "B", 9)]
+    done += [(1, 3, "", None), (1, 4, "C", 7), (12, 5, None, 30), (None, 6, "A", 99)]
+    feed = replay.Replay(replay.by_week(observations(spark, [*done, (600, 0, None, 1)])))
+    closed, tables = closed_averages_with_changes(feed.stream()), TrendTables(spark, str(tmp_path))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    feed.play(fan_out(closed, tables.outputs(), str(tmp_path / "checkpoint")))
+
+    stored = read_stored(spark, str(tmp_path / "boards"), leaderboards.LEADERBOARD)
+    assert rows(stored) == rows(leaderboard(window_changes(observations(spark, done))))
+    texts = stored.select(*(stored[name].cast("string") for name in stored.columns))
+    printed = [line for line in capsys.readouterr().out.splitlines() if " | 2023" in line]
+    assert printed == sorted(" | ".join(cells) for cells in texts.fillna("NULL").collect())
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert ranked.value == len(printed) > 0
+
+
 def test_revisions_stop_and_state_goes_once_a_window_has_closed(spark, tmp_path):
     seen = [(5, 1, "A", 10, 5), (6, 1, "A", 30, DAY), (3 * DAY, 1, None, None, DAY)]
     seen += [(7, 1, "A", 99, 2 * DAY), (3 * DAY, 1, None, 4, 2 * DAY)]

@@ -54,8 +54,7 @@ class TrendTables:
         return [
             store("averages", lambda batch: batch.select(*_ROW_KEY, "end_time", "avg_age")),
             store("changes", _changes),
-            store("boards", _boards),
-            lambda batch, label: print_rows(_boards(batch), f"Boards of batch {label}"),
+            self._store_and_print_boards,
         ]
 
     def side_by_side(self) -> DataFrame:
@@ -70,6 +69,15 @@ class TrendTables:
             .select(*averages.columns, paired, "percentage_increase", "rank")
         )
 
+    def _store_and_print_boards(self, batch: DataFrame, label: str) -> None:
+        """Rank a batch once for both outputs, caching only the few rows on each window's board."""
+        boards = _boards(batch).persist()
+        try:
+            append_once(boards, f"{self.folder}/boards", label)
+            print_rows(boards, f"Boards of batch {label}")
+        finally:
+            boards.unpersist()
+
 
 def _changes(batch: DataFrame) -> DataFrame:
     return batch.where("paired").drop("paired")
