@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +23,7 @@ from tests.builders import (
     rows,
 )
 from trendlens import (
+    Measure,
     Windows,
     closed_averages,
     closed_changes,
@@ -153,6 +155,42 @@ def test_baselines_are_released_once_no_window_needs_them(spark):
     assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_daily_changes_shuffle_one_time_and_four_totals_for_a_window(spark, capsys):
+    feed = replay.Replay(replay.by_week(observations(spark, [(0, 1, "A", 10)])))
+    stream = closed_changes(feed.stream(), offset="1 day")
+    replay.record(stream, lambda job: feed.play(job).explain())
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert re.findall(r"partial_(\w+)", plan) == ["sum"] * 4
+    assert re.search(r"\.end\b.* - 1\).* AS window#", plan)
+
+
+@pytest.mark.parametrize("measure", [Measure(), Measure(count="device_id", null_key=False)])
+def test_daily_changes_of_odd_rows_equal_those_in_batch(spark, measure):
+    earlier = [(1, "A", 20), (1, "A", 20), (2, "A", 50), (None, "B", None), (1, "C", 30)]
+    earlier += [(1, "", 0), (1, None, 40), (1, "gone", 9)]
+    later = [(1, "A", 45), (1, "B", 7), (None, "C", None), (1, "", 5), (1, None, 9), (1, "new", 9)]
+    done = [(EPOCH - 5, *row, 0) for row in earlier]
+    done += [(EPOCH + DAY + 10, *row, 1) for row in later] + [(None, 1, "A", 99, 1)]
+    seen = observations(spark, [*done, (0, 1, None, None, 1)])
+    feed = replay.Replay(replay.by_time_slices(seen, 2))
+    stream = closed_changes(feed.stream(), measure=measure, offset="1 day")
+    expected = rows(window_changes(observations(spark, done), measure=measure, offset="1 day"))
+    assert rows(replay.record(stream, feed.play)) == expected and len(expected) == 4 * 4
+
+
+def test_a_daily_change_closes_exactly_at_its_end_and_takes_late_rows_until_then(spark):
+    seen = [(15, 1, "A", 10, 0), (DAY + 15, 1, "A", 20, 0), (DAY + 320, 1, None, 1, 0)]
+    seen += [(DAY + 15, 1, "A", 40, 1), (DAY + 329.999, 1, None, 1, 1)]
+    seen += [(25, 1, "A", 30, 2), (DAY + 25, 1, "A", 90, 2), (DAY + 339.999, 1, None, 1, 2)]
+    feed = replay.Replay(replay.by_period(observations(spark, seen), 1))
+    stream = closed_changes(feed.stream(), Windows.of(20, 10), offset="1 day")
+    assert rows(replay.record(stream, feed.play), "start_time", "prev_avg_age", "avg_age") == [
+        (DAY, 10, 20),
+        (DAY + 10, 20, 50),
+    ]
+
+
 def test_a_later_row_pushes_an_earlier_one_off_a_stored_board(spark, tmp_path):
     deliveries = [
         [("A", 0, 1.0), ("B", 0, 2.0), ("C", 0, None), ("A", 30 * DAY, 4.0)],

stream_day_over_day_change: shuffle narrower rows

Symptom: Comparing each window with the day before shuffled six times the bytes that it read.
Evidence: On 6 million observations (0.06 GB), the only exchange carried 14.5 million partial totals, each with both bounds of its window and six counters.
Fix: Know a window by its last instant, and keep only a sum and a count for each day. Windows close and take late rows as before. The state has a new layout, so a stream whose offset exceeds one slide needs a new checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1484 -> 1547 s, shuffle 4.63 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 5573 -> 5371 s, shuffle 28.86 -> 17.50 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 185 MB; with hot keys, at 1 GB of input CPU 1538 -> 1283 s, shuffle 4.48 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -16,6 +16,7 @@ from trendlens.functions.durations import Duration, to_seconds
 from trendlens.functions.times import shift_time
 from trendlens.functions.windows import DEFAULT_DELAY, MINUTE_WINDOWS, Windows
 from trendlens.operators.averages import as_averages, change_columns
+from trendlens.operators.cleaning import with_values
 from trendlens.operators.totals import AGE, Measure, mean
 from trendlens.streaming.clock import STREAM_TIME, real_time, sliding_window, watermarked
 
@@ -27,14 +28,22 @@ def closed_windows(
     keys: Sequence[str],
     aggregates: Sequence[Column],
     time: str = "event_time",
+    with_bounds: bool = True,
 ) -> DataFrame:
-    """Aggregate a stream by ``keys`` and ``window``, adding its ``start`` in epoch seconds."""
-    return (
-        watermarked(rows, time, delay)
-        .groupBy(sliding_window(STREAM_TIME, windows), *keys)
-        .agg(*aggregates)
-        .withColumn("start", F.unix_seconds(real_time("window.start")))
-    )
+    """Aggregate a stream by ``keys`` and ``window``, adding its ``start`` in epoch seconds.
+
+    Unless ``with_bounds``, ``window`` is only the window's last instant. It closes at the same
+    watermark, and takes less room in every shuffled row and in the state.
+    """
+    rows, window = watermarked(rows, time, delay), sliding_window(STREAM_TIME, windows)
+    if with_bounds:
+        groups = rows.groupBy(window, *keys)
+        start = F.unix_seconds(real_time("window.start"))
+    else:
+        spread = rows.withColumn("window", window).withColumn("window", F.window_time("window"))
+        groups = spread.groupBy("window", *keys)
+        start = F.unix_seconds(real_time("window")) + 1 - windows.length
+    return groups.agg(*aggregates).withColumn("start", start)
 
 
 def closed_averages(
@@ -109,22 +118,24 @@ def _pair_distant(
 
     The watermark waits ``offset`` longer to make up for the copies that run ahead. So a row too
     late for its own windows can still count in the baseline of later ones.
+
+    Every window is shuffled once for each side, so its row is kept narrow: a side has only a sum
+    and a count, and that count is null unless the side has a row with a key.
     """
     times = F.array(measure.time, shift_time(measure.time, offset))
     copies = rows.select("*", F.posexplode(times).alias("_copy", "_time"))
-    count = F.col(measure.count) if measure.count else F.col(measure.value).isNotNull().cast("int")
-
-    def side(copy: int, name: str) -> list[Column]:
-        def only(value: Column) -> Column:
-            return F.when(F.col("_copy") == copy, value)
+    value = F.col(measure.value)
+    count = F.coalesce(measure.count, F.lit(0)) if measure.count else value.isNotNull().cast("int")
 
+    def side(copy: int, prefix: str) -> list[Column]:
+        belongs = (F.col("_copy") == copy) & F.col(measure.key).isNotNull()
         return [
-            F.count(only(F.col(measure.key))).alias(f"{name}_rows"),
-            F.try_divide(F.sum(only(F.col(measure.value))), F.sum(only(count))).alias(name),
+            F.sum(F.when(belongs, value)).alias(f"{prefix}sum"),
+            F.sum(F.when(belongs, count)).alias(f"{prefix}count"),
         ]
 
-    aggregates = [*side(0, "current"), *side(1, "previous")]
-    pairs = closed_windows(
-        copies, windows, to_seconds(delay) + offset, [measure.key], aggregates, "_time"
+    totals, wait = [*side(0, ""), *side(1, "prev_")], to_seconds(delay) + offset
+    pairs = closed_windows(copies, windows, wait, [measure.key], totals, "_time", with_bounds=False)
+    return with_values(pairs, "count", "prev_count").withColumns(
+        {"current": mean(), "previous": mean("prev_")}
     )
-    return pairs.where((F.col("current_rows") > 0) & (F.col("previous_rows") > 0))
