@@ -14,6 +14,7 @@ from tests.awkward import EPOCH
 from tests.builders import (
     FIVE_MESSAGES,
     MUCH_LATER,
+    arrow_table,
     at,
     changes,
     landed_lines,
@@ -34,7 +35,7 @@ from trendlens import (
 )
 from trendlens.functions.durations import DAY, HOUR
 from trendlens.sources import folders, schemas
-from trendlens.sources.tables import read_stored
+from trendlens.sources.tables import append_once, read_stored, stream_files
 from trendlens.streaming import devices, ingest, leaderboards, replay, resends
 from trendlens.streaming.fan_out import TrendTables, fan_out
 from trendlens.streaming.revisions import REVISIONS, append_revisions
@@ -119,6 +120,48 @@ def test_a_dropped_copy_extends_the_day_of_suppression(
     assert rows(read_stored(spark, kept, schemas.TABLES["messages"])) == rows(originals)
 
 
+def test_resends_are_dropped_with_one_scan_and_no_cache(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(
+        resends, "append_once", lambda kept, *target: (kept.explain(), append_once(kept, *target))
+    )
+    feed = replay.Replay(replay.by_week(messages(spark, [(n % 4, [], n) for n in range(10)])))
+    kept = str(tmp_path / "kept")
+    query = feed.play(resends.drop_resends(feed.stream(), kept, str(tmp_path / "checkpoint")))
+    assert rows(spark.read.parquet(kept), "message_id") == [(0,), (1,), (2,), (3,)]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 10
+    plan = capsys.readouterr().out
+    assert (plan.count("Scan"), plan.count("InMemory"), plan.count("Exchange")) == (1, 0, 0)
+
+
+@pytest.mark.parametrize("crash_at", [3, 4])
+def test_odd_ids_and_arrival_times_are_judged_alike_across_a_crash(
+    spark, tmp_path, crash_after_publishing, crash_at
+):
+    deliveries = [
+        [(1, 9, "a"), (1, 9, "a"), (2, 9, "a"), (None, 9, "b"), (3, 9, None), (4, 9, None)],
+        [(5, 10, "a"), (6, 12, "")],
+        [(7, 13, "c"), (7, 1, "d"), (8, 1, "d"), (9, 13, "c")],
+        [(10, None, "c"), (11, 13, "e")],
+        [(12, 2, "d")],
+        [],
+    ]
+    inbox, kept = tmp_path / "inbox", str(tmp_path / "kept")
+    inbox.mkdir()
+    stream = stream_files(spark, str(inbox), schemas.TABLES["messages"])
+    job, crashes = resends.drop_resends(stream, kept, str(tmp_path / "checkpoint")), 0
+    crash_after_publishing(crash_at)
+    for number, delivery in enumerate(deliveries):
+        records = [(key, at(day and day * DAY), text, None) for key, day, text in delivery]
+        pq.write_table(arrow_table("messages", records), inbox / f"{number}.parquet")
+        try:
+            job.catch_up()
+        except StreamingQueryException:
+            crashes += 1
+            job.catch_up()
+    stored = rows(read_stored(spark, kept, schemas.TABLES["messages"]), "message_id")
+    assert [key for (key,) in stored] == [1, 1, 3, 6, 7, 7, 8, 10, 11, 12] and crashes == 1
+
+
 def test_contents_are_forgotten_once_nothing_can_repeat_them(spark, tmp_path):
     hourly = messages(spark, [(hour, [], hour * HOUR) for hour in range(100)])
     feed = replay.Replay(replay.by_time_slices(hourly, 4))
