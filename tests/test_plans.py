@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from tests.builders import at, changes
+from tests.builders import at, changes, rows
 from trendlens import moving_average, reports, top_movers, window_changes
 from trendlens.operators import devices, lateness, series, shares
 from trendlens.plans import averages, stored
 from trendlens.sources.tables import read_period, read_table, with_day, write_partitioned
+from trendlens.streaming.fan_out import TrendTables
 
 TRIMMED_AT_THE_SCAN = r"WindowGroupLimit.*Partial\n(.*(Sort|Project).*\n)*.*FileScan"
 
@@ -67,6 +68,27 @@ def test_a_period_becomes_a_partition_filter(spark, tmp_path, plan_of):
     assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-01[^]]*<= 2024-01-01", plan)
 
 
+def test_trend_tables_are_joined_by_time_first_on_only_the_columns_shown(
+    spark, tmp_path, plan_of, session_option
+):
+    session_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    closed = changes(spark, [("A", 0, 1.0), ("", 0, None), ("A", 10, None), (None, 0, None)])
+    paired = (closed["start_time"] == at(0)) & closed["nationality"].isNotNull()
+    tables = TrendTables(spark, str(tmp_path))
+    assert rows(tables.side_by_side()) == []
+    for output in tables.outputs():
+        output(closed.withColumn("paired", paired), "only")
+    result = tables.side_by_side()
+    assert rows(result, "nationality", "start_time", "paired", "percentage_increase", "rank") == [
+        (None, 0, False, None, None),
+        ("", 0, True, None, 2),
+        ("A", 0, True, 1.0, 1),
+        ("A", 10, False, None, None),
+    ]
+    plan = plan_of(result)
+    assert plan.count("SortMergeJoin [start_time") == 2 and "prev_start_time" not in plan
+
+
 def test_a_time_is_parsed_once_for_each_message(spark, sample_dir, plan_of):
     assert plan_of(averages.group_membership_average(spark, sample_dir)).count("try_cast") == 1
 

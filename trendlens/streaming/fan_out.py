@@ -62,10 +62,13 @@ class TrendTables:
         averages = read_stored(self.spark, f"{self.folder}/averages", _AVERAGES)
         changes = read_stored(self.spark, f"{self.folder}/changes")
         boards = read_stored(self.spark, f"{self.folder}/boards", LEADERBOARD)
-        paired = F.col("prev_start_time").isNotNull().alias("paired")
+        # A join sorts fastest if its first key tells most rows apart, as a nationality does not.
+        key = ["start_time", "nationality"]
+        increases = changes.select(*key, "percentage_increase", F.lit(True).alias("paired"))
+        paired = F.col("paired").isNotNull().alias("paired")
         return (
-            averages.join(changes.drop("end_time", "avg_age"), _ROW_KEY, "left")
-            .join(boards.select(*_ROW_KEY, "rank"), _ROW_KEY, "left")
+            averages.join(increases, key, "left")
+            .join(boards.select(*key, "rank"), key, "left")
             .select(*averages.columns, paired, "percentage_increase", "rank")
         )
 
